@@ -1,0 +1,270 @@
+"""Independent SQL statements of what the core jobs compute.
+
+They run on DuckDB over the raw tables registered as views under their own
+names (pos_store, pos_employee, pos_product, pos_customer, pos_line) and use
+the default parameters: age year 2022, line threshold 1000, as-of date
+2022-05-01. Tests compare each job with its statement. They are written from
+the definitions, not from the Spark code, and number orders with a plain
+window, which is fine on one machine.
+"""
+
+# Shared common table expressions: cleaned lines, channels and numbered orders.
+SALES_CTES = """
+converted AS (
+    SELECT *,
+        strptime(transaction_date || ' ' ||
+            CASE WHEN length(transaction_time) - length(replace(transaction_time, ':', '')) = 1
+                 THEN transaction_time || ':00' ELSE transaction_time END,
+            '%m/%d/%Y %H:%M:%S') AS time,
+        CAST(regexp_replace(unit_price, ',', '.') AS DECIMAL(18,4)) AS price,
+        CASE promo_item_yn WHEN 'Y' THEN true WHEN 'N' THEN false END AS is_promo
+    FROM pos_line
+),
+sale_keys AS (
+    SELECT DISTINCT transaction_id, transaction_date, transaction_time, store_id, staff_id,
+        customer_id, product_id, quantity_sold, price, is_promo, time
+    FROM converted
+    WHERE transaction_id IS NOT NULL AND transaction_date IS NOT NULL
+      AND transaction_time IS NOT NULL AND store_id IS NOT NULL AND staff_id IS NOT NULL
+      AND customer_id IS NOT NULL AND product_id IS NOT NULL AND quantity_sold IS NOT NULL
+      AND price IS NOT NULL AND is_promo IS NOT NULL AND time IS NOT NULL
+),
+clean_sales AS (
+    SELECT transaction_id AS id, customer_id, is_promo, price, product_id,
+        quantity_sold AS quantity, staff_id, store_id, time
+    FROM sale_keys
+),
+heavy AS (
+    SELECT customer_id, count(*) AS count FROM clean_sales
+    GROUP BY customer_id HAVING count(*) > 1000
+),
+channel_lines AS (
+    SELECT CASE WHEN h.customer_id IS NULL THEN 'B2C' ELSE 'B2B' END AS channel,
+        s.id, s.customer_id, s.is_promo, s.price, s.product_id, s.quantity, s.staff_id,
+        s.store_id, s.time
+    FROM clean_sales s LEFT JOIN heavy h ON s.customer_id = h.customer_id
+),
+numbered AS (
+    SELECT channel,
+        dense_rank() OVER (PARTITION BY channel
+            ORDER BY time, id, store_id, staff_id, customer_id) AS id,
+        customer_id, is_promo, price, product_id, quantity, staff_id, store_id, time
+    FROM channel_lines
+),
+order_totals AS (
+    SELECT channel, id, CAST(sum(quantity) AS BIGINT) AS quantity,
+        CAST(round(sum(quantity * price), 2) AS DECIMAL(18,2)) AS total, min(time) AS time
+    FROM numbered GROUP BY channel, id
+),
+daily AS (
+    SELECT channel, CAST(time AS DATE) AS date, CAST(sum(quantity) AS BIGINT) AS quantity,
+        CAST(round(sum(total), 2) AS DECIMAL(18,2)) AS total
+    FROM order_totals GROUP BY channel, CAST(time AS DATE)
+),
+monthly AS (
+    SELECT channel, CAST(date_trunc('month', date) AS DATE) AS month,
+        CAST(sum(quantity) AS BIGINT) AS quantity,
+        CAST(round(sum(total), 2) AS DECIMAL(18,2)) AS total
+    FROM daily GROUP BY channel, CAST(date_trunc('month', date) AS DATE)
+)
+"""
+
+DIMENSION_CTES = """
+customer_dim AS (
+    SELECT customer_id AS id, home_store AS store, gender, since,
+        CAST(2022 - year(birthdate) AS INTEGER) AS age
+    FROM (
+        SELECT DISTINCT customer_id, home_store, customer_first_name, customer_email,
+            CAST(strptime(customer_since, '%m/%d/%Y') AS DATE) AS since, loyalty_card_number,
+            CAST(strptime(birthdate, '%m/%d/%Y') AS DATE) AS birthdate,
+            regexp_replace(gender, 'Not Specified', 'na') AS gender
+        FROM pos_customer
+    ) c
+    WHERE customer_id IS NOT NULL AND home_store IS NOT NULL
+      AND customer_first_name IS NOT NULL AND customer_email IS NOT NULL
+      AND since IS NOT NULL AND loyalty_card_number IS NOT NULL
+      AND birthdate IS NOT NULL AND gender IS NOT NULL
+),
+store_dim AS (
+    SELECT DISTINCT store_id AS id, store_type AS type, store_square_feet AS square_feet,
+        store_address AS address, store_longitude AS longitude, store_latitude AS latitude,
+        manager
+    FROM pos_store
+),
+employee_dim AS (
+    SELECT DISTINCT staff_id AS id, position, onboard
+    FROM (SELECT staff_id, position, CAST(strptime(start_date, '%m/%d/%Y') AS DATE) AS onboard
+          FROM pos_employee) e
+    WHERE staff_id IS NOT NULL AND position IS NOT NULL AND onboard IS NOT NULL
+),
+product_flags AS (
+    SELECT product_id, product_group, product_category, product_type, product,
+        product_description, unit_of_measure, current_cost, current_wholesale_price,
+        current_retail_price,
+        CASE tax_exempt_yn WHEN 'Y' THEN true WHEN 'N' THEN false END AS tax_exempt_yn,
+        CASE promo_yn WHEN 'Y' THEN true WHEN 'N' THEN false END AS promo_yn,
+        CASE new_product_yn WHEN 'Y' THEN true WHEN 'N' THEN false END AS new_product_yn
+    FROM pos_product
+),
+product_dim AS (
+    SELECT product_id AS id, product_group AS "group", product_category AS category,
+        product_type AS type, product AS name, unit_of_measure AS unit, current_cost AS cost,
+        current_wholesale_price AS wholesale, current_retail_price AS retail,
+        tax_exempt_yn AS is_tax_exempt, promo_yn AS is_promo, new_product_yn AS is_new
+    FROM (SELECT DISTINCT * FROM product_flags
+          WHERE product_id IS NOT NULL AND product_group IS NOT NULL
+            AND product_category IS NOT NULL AND product_type IS NOT NULL
+            AND product IS NOT NULL AND product_description IS NOT NULL
+            AND unit_of_measure IS NOT NULL AND current_cost IS NOT NULL
+            AND current_wholesale_price IS NOT NULL AND current_retail_price IS NOT NULL
+            AND tax_exempt_yn IS NOT NULL AND promo_yn IS NOT NULL
+            AND new_product_yn IS NOT NULL) p
+)
+"""
+
+WITH_ALL = "WITH " + SALES_CTES + "," + DIMENSION_CTES
+
+CLEAN_CUSTOMER_SQL = WITH_ALL + "SELECT * FROM customer_dim"
+CLEAN_STORE_SQL = WITH_ALL + "SELECT * FROM store_dim"
+CLEAN_EMPLOYEE_SQL = WITH_ALL + "SELECT * FROM employee_dim"
+CLEAN_PRODUCT_SQL = WITH_ALL + "SELECT * FROM product_dim"
+CLEAN_SALES_SQL = WITH_ALL + "SELECT * FROM clean_sales"
+NON_RETAIL_CUSTOMERS_SQL = WITH_ALL + "SELECT customer_id, CAST(count AS BIGINT) AS count FROM heavy"
+SPLIT_CHANNELS_SQL = WITH_ALL + "SELECT * FROM channel_lines"
+ASSIGN_ORDER_IDS_SQL = WITH_ALL + "SELECT * FROM numbered"
+NEAR_DUPLICATE_LINES_SQL = WITH_ALL + """
+SELECT id, customer_id, is_promo, price, product_id, quantity, staff_id, store_id, time,
+    CAST(count(*) AS BIGINT) AS copies
+FROM clean_sales
+GROUP BY id, customer_id, is_promo, price, product_id, quantity, staff_id, store_id, time
+HAVING count(*) > 1
+"""
+TOTAL_BY_ORDER_SQL = WITH_ALL + "SELECT channel, id, quantity, total, time FROM order_totals"
+ORDER_BY_DATE_SQL = WITH_ALL + "SELECT * FROM daily"
+ORDER_BY_MONTH_SQL = WITH_ALL + "SELECT * FROM monthly"
+B2C_ORDER_BY_MONTH_SQL = WITH_ALL + "SELECT month, quantity, total FROM monthly WHERE channel = 'B2C'"
+TOTAL_BY_PRODUCT_SQL = WITH_ALL + """
+SELECT s.channel, s.product_id, s.quantity, s.total, p."group", p.category, p.type, p.name,
+    p.unit, p.cost, p.wholesale, p.retail, p.is_tax_exempt
+FROM (SELECT channel, product_id, CAST(sum(quantity) AS BIGINT) AS quantity,
+          CAST(round(sum(quantity * price), 2) AS DECIMAL(18,2)) AS total
+      FROM numbered GROUP BY channel, product_id) s
+JOIN product_dim p ON s.product_id = p.id
+"""
+TOTAL_BY_CUSTOMER_SQL = WITH_ALL + """
+SELECT s.channel, s.customer_id, s.quantity, s.total, c.store, c.gender, c.since, c.age
+FROM (SELECT channel, customer_id, CAST(sum(quantity) AS BIGINT) AS quantity,
+          CAST(round(sum(quantity * price), 2) AS DECIMAL(18,2)) AS total
+      FROM numbered GROUP BY channel, customer_id) s
+JOIN customer_dim c ON s.customer_id = c.id
+"""
+TOTAL_BY_STORE_SQL = WITH_ALL + """
+SELECT s.channel, s.store_id, s.quantity, s.total, s.customers, d.type, d.square_feet,
+    d.address, d.longitude, d.latitude, d.manager
+FROM (SELECT channel, store_id, CAST(sum(quantity) AS BIGINT) AS quantity,
+          CAST(round(sum(quantity * price), 2) AS DECIMAL(18,2)) AS total,
+          CAST(count(DISTINCT customer_id) AS BIGINT) AS customers
+      FROM numbered GROUP BY channel, store_id) s
+JOIN store_dim d ON s.store_id = d.id
+"""
+CUSTOMER_PER_STORE_SQL = WITH_ALL + """
+SELECT c.store, d.address, d.latitude, d.longitude, c.count
+FROM (SELECT store, CAST(count(*) AS BIGINT) AS count FROM customer_dim GROUP BY store) c
+JOIN store_dim d ON c.store = d.id
+"""
+NON_RETAIL_ORDERS_SQL = WITH_ALL + """
+SELECT customer_id, CAST(count(DISTINCT id) AS BIGINT) AS count
+FROM numbered WHERE channel = 'B2B' GROUP BY customer_id
+"""
+PRICE_LIST_GAP_SQL = WITH_ALL + """
+SELECT channel, product_id, quantity, total, list_total,
+    CAST(total - list_total AS DECIMAL(18,2)) AS gap
+FROM (SELECT s.channel, s.product_id, s.quantity, s.total,
+          CAST(round(s.quantity * p.retail, 2) AS DECIMAL(18,2)) AS list_total
+      FROM (SELECT channel, product_id, CAST(sum(quantity) AS BIGINT) AS quantity,
+                CAST(round(sum(quantity * price), 2) AS DECIMAL(18,2)) AS total
+            FROM numbered GROUP BY channel, product_id) s
+      JOIN product_dim p ON s.product_id = p.id) t
+"""
+UNSOLD_PRODUCTS_SQL = WITH_ALL + """
+SELECT ch.channel, p.id, p."group", p.category, p.name
+FROM (SELECT DISTINCT channel FROM numbered) ch, product_dim p
+WHERE NOT EXISTS (SELECT 1 FROM numbered n WHERE n.channel = ch.channel AND n.product_id = p.id)
+"""
+CUSTOMERS_WITHOUT_PURCHASE_SQL = WITH_ALL + """
+SELECT id, min(since) AS since FROM customer_dim
+WHERE id NOT IN (SELECT customer_id FROM clean_sales)
+GROUP BY id
+"""
+
+# RFM: metrics at line grain (each line adds its order's total), scores in
+# rank form, segments from the R/F grid.
+RFM_CTES = """,
+b2c_lines AS (SELECT * FROM numbered WHERE channel = 'B2C'),
+b2c_orders AS (SELECT * FROM order_totals WHERE channel = 'B2C'),
+rfm AS (
+    SELECT l.customer_id,
+        CAST(date_sub('day', max(l.time), TIMESTAMP '2022-05-01 00:00:00') AS BIGINT) AS recency,
+        CAST(count(*) AS BIGINT) AS frequency,
+        CAST(sum(o.total) AS DECIMAL(18,2)) AS monetary
+    FROM b2c_lines l JOIN b2c_orders o ON l.id = o.id
+    GROUP BY l.customer_id
+),
+rfm_by_order AS (
+    SELECT customer_id,
+        CAST(date_sub('day', max(time), TIMESTAMP '2022-05-01 00:00:00') AS BIGINT) AS recency,
+        CAST(count(*) AS BIGINT) AS frequency,
+        CAST(sum(total) AS DECIMAL(18,2)) AS monetary
+    FROM (SELECT l.customer_id, o.id, o.total, o.time
+          FROM (SELECT DISTINCT id, customer_id FROM b2c_lines) l
+          JOIN b2c_orders o ON l.id = o.id) t
+    GROUP BY customer_id
+),
+ranked AS (
+    SELECT *, count(*) OVER () AS n,
+        row_number() OVER (ORDER BY recency, frequency DESC, customer_id) AS r,
+        rank() OVER (ORDER BY frequency) AS kf,
+        rank() OVER (ORDER BY monetary) AS km
+    FROM rfm
+),
+scores AS (
+    SELECT customer_id, recency, frequency, monetary,
+        CAST(6 - greatest(1, ceil(5 * (r - 1) / (n - 1)::DOUBLE)) AS INTEGER) AS R,
+        CAST(greatest(1, ceil(5 * (kf - 1) / (n - 1)::DOUBLE)) AS INTEGER) AS F,
+        CAST(greatest(1, ceil(5 * (km - 1) / (n - 1)::DOUBLE)) AS INTEGER) AS M
+    FROM ranked
+),
+segments AS (
+    SELECT *, CAST(R AS VARCHAR) || CAST(F AS VARCHAR) AS RFM,
+        CASE
+            WHEN R <= 2 AND F <= 2 THEN 'hibernating'
+            WHEN R <= 2 AND F <= 4 THEN 'at_Risk'
+            WHEN R <= 2 THEN 'cant_loose'
+            WHEN R = 3 AND F <= 2 THEN 'about_to_sleep'
+            WHEN R = 3 AND F = 3 THEN 'need_attention'
+            WHEN R IN (3, 4) AND F >= 4 THEN 'loyal_customers'
+            WHEN R = 4 AND F = 1 THEN 'promising'
+            WHEN R = 5 AND F = 1 THEN 'new_customers'
+            WHEN F IN (2, 3) THEN 'potential_loyalists'
+            ELSE 'champions'
+        END AS segment
+    FROM scores
+)
+"""
+
+WITH_RFM = WITH_ALL + RFM_CTES
+
+RFM_METRICS_SQL = WITH_RFM + "SELECT * FROM rfm"
+RFM_METRICS_BY_ORDER_SQL = WITH_RFM + "SELECT * FROM rfm_by_order"
+RFM_SCORES_SQL = WITH_RFM + "SELECT * FROM scores"
+RFM_SEGMENTS_SQL = WITH_RFM + "SELECT * FROM segments"
+SEGMENT_COUNT_SQL = WITH_RFM + (
+    "SELECT segment, CAST(count(*) AS BIGINT) AS count FROM segments GROUP BY segment"
+)
+RFM_POINTS_SQL = WITH_RFM + (
+    "SELECT customer_id, recency, frequency, monetary, segment FROM segments"
+)
+SEGMENT_SHARE_SQL = WITH_RFM + """
+SELECT segment, count, count / sum(count) OVER () AS share
+FROM (SELECT segment, CAST(count(*) AS BIGINT) AS count FROM segments GROUP BY segment) c
+"""
