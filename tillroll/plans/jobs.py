@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, rfm, summaries
+from tillroll.operators import charts, cleaning, insights, profiling, rfm, summaries
 from tillroll.operators.channels import B2C, non_retail_customers, split_channels
 from tillroll.operators.orders import assign_order_ids
 from tillroll.sources.raw import read_raw
@@ -212,3 +212,206 @@ def rfm_segmented(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """B2C customers per non-empty segment."""
     return rfm.segment_count(rfm_segmented(spark, data_dir))
+
+
+# ----------------------------------------------------------------------------
+# Dashboard chart data (B2C)
+# ----------------------------------------------------------------------------
+
+
+def b2c_store_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return b2c(store_totals(spark, data_dir))
+
+
+def b2c_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return b2c(customer_totals(spark, data_dir))
+
+
+def b2c_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return b2c(product_totals(spark, data_dir))
+
+
+def store_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each B2C selling store's share of buyers and revenue."""
+    return charts.store_share(b2c_store_totals(spark, data_dir))
+
+
+def store_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean position of the B2C selling stores."""
+    return charts.store_centroid(b2c_store_totals(spark, data_dir))
+
+
+def store_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map marker per B2C selling store."""
+    return charts.store_markers(b2c_store_totals(spark, data_dir))
+
+
+def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """B2C daily and monthly series over each look-back period."""
+    daily = b2c(daily_totals(spark, data_dir))
+    return charts.sales_trend(daily, summaries.order_by_month(daily.withColumn("channel", F.lit(B2C))))
+
+
+def customer_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of B2C customers by quantity, revenue and age."""
+    return charts.customer_histogram(b2c_customer_totals(spark, data_dir))
+
+
+def product_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of sold B2C products by quantity and revenue."""
+    return charts.product_histogram(b2c_product_totals(spark, data_dir))
+
+
+def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of B2C customer and product totals."""
+    return charts.totals_box_stats(b2c_customer_totals(spark, data_dir), b2c_product_totals(spark, data_dir))
+
+
+def gender_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """B2C buyers and share per gender."""
+    return charts.gender_share(b2c_customer_totals(spark, data_dir))
+
+
+def sales_by_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """B2C revenue and buyers by age and gender."""
+    return charts.sales_by_age_gender(b2c_customer_totals(spark, data_dir))
+
+
+def age_gender_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, youngest and oldest age of B2C buyers per gender."""
+    return charts.age_gender_profile(b2c_customer_totals(spark, data_dir))
+
+
+def age_density_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kernel density of B2C buyers' age per gender."""
+    return charts.age_density_by_gender(b2c_customer_totals(spark, data_dir))
+
+
+def product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share of sold B2C products per group, category, type and tax status."""
+    return charts.product_mix(b2c_product_totals(spark, data_dir))
+
+
+def sales_by_group_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """B2C revenue per product group and category."""
+    return charts.sales_by_group_category(b2c_product_totals(spark, data_dir))
+
+
+def sales_by_cost_bin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """B2C revenue per unit-cost bin and product group."""
+    return charts.sales_by_cost_bin(b2c_product_totals(spark, data_dir))
+
+
+def segment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each RFM segment's share of B2C customers."""
+    return charts.segment_share(segment_sizes(spark, data_dir))
+
+
+def rfm_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer RFM values and segment."""
+    return charts.rfm_points(rfm_segmented(spark, data_dir))
+
+
+def segment_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of recency, frequency and monetary value per segment."""
+    return charts.segment_box_stats(rfm_segmented(spark, data_dir))
+
+
+# ----------------------------------------------------------------------------
+# Business questions and approximate variants
+# ----------------------------------------------------------------------------
+
+
+def six_month_store_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, cost, profit, margin and share per store and channel, last six months."""
+    return insights.six_month_store_margin(numbered_lines(spark, data_dir), products(spark, data_dir))
+
+
+def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly retention of B2C first-purchase cohorts."""
+    return insights.monthly_cohort_retention(b2c(numbered_lines(spark, data_dir)))
+
+
+def staff_q1_commission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff revenue, 5% commission, share and rank in the first quarters of 2021 and 2022."""
+    return insights.staff_q1_commission(numbered_lines(spark, data_dir))
+
+
+def late_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines per export file and sale year, with lateness."""
+    return insights.late_export_lines(read_raw(spark, data_dir, "pos_line"))
+
+
+def approx_store_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and approximate distinct buyers per store and channel."""
+    return insights.approx_store_buyers(numbered_lines(spark, data_dir))
+
+
+def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of B2C customer quantity and revenue."""
+    return insights.approx_box_stats(b2c_customer_totals(spark, data_dir))
+
+
+def channel_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity and revenue totals of every summary per channel, to check agreement."""
+    lines = numbered_lines(spark, data_dir)
+    orders = summaries.total_by_order(lines)
+    daily = summaries.order_by_date(orders)
+    tables = {
+        "total_by_order": orders,
+        "order_by_date": daily,
+        "order_by_month": summaries.order_by_month(daily),
+        "total_by_product": summaries.total_by_product(lines, products(spark, data_dir)),
+        "total_by_customer": summaries.total_by_customer(lines, customers(spark, data_dir)),
+        "total_by_store": summaries.total_by_store(lines, stores(spark, data_dir)),
+    }
+    return summaries.channel_reconciliation(tables, lines.select("channel").distinct())
+
+
+# ----------------------------------------------------------------------------
+# Profiling of the raw exports
+# ----------------------------------------------------------------------------
+
+
+def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of every integer column of the raw sale lines."""
+    return profiling.describe_columns(read_raw(spark, data_dir, "pos_line"))
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls per column of the raw sale lines."""
+    return profiling.null_counts(read_raw(spark, data_dir, "pos_line"))
+
+
+def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct values per column of the raw sale lines, null counted."""
+    return profiling.distinct_counts(read_raw(spark, data_dir, "pos_line"))
+
+
+def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct values of every column of the raw catalogue."""
+    return profiling.distinct_values(read_raw(spark, data_dir, "pos_product"))
+
+
+def duplicate_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw sale lines that have at least one identical copy."""
+    return profiling.duplicate_row_count(read_raw(spark, data_dir, "pos_line"))
+
+
+def orphan_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """References between raw tables whose key matches no row."""
+    store = read_raw(spark, data_dir, "pos_store")
+    employee = read_raw(spark, data_dir, "pos_employee")
+    product = read_raw(spark, data_dir, "pos_product")
+    customer = read_raw(spark, data_dir, "pos_customer")
+    line = read_raw(spark, data_dir, "pos_line")
+    return profiling.orphan_key_counts(
+        {
+            "pos_line.store_id": (line, "store_id", store, "store_id"),
+            "pos_line.staff_id": (line, "staff_id", employee, "staff_id"),
+            "pos_line.customer_id": (line, "customer_id", customer, "customer_id"),
+            "pos_line.product_id": (line, "product_id", product, "product_id"),
+            "pos_customer.home_store": (customer, "home_store", store, "store_id"),
+            "pos_store.manager": (store, "manager", employee, "staff_id"),
+        }
+    )

@@ -268,3 +268,203 @@ SEGMENT_SHARE_SQL = WITH_RFM + """
 SELECT segment, count, count / sum(count) OVER () AS share
 FROM (SELECT segment, CAST(count(*) AS BIGINT) AS count FROM segments GROUP BY segment) c
 """
+
+# B2C summary tables that the chart datasets read.
+TOTALS_CTES = """,
+store_totals AS (""" + TOTAL_BY_STORE_SQL.replace(WITH_ALL, "") + """),
+customer_totals AS (""" + TOTAL_BY_CUSTOMER_SQL.replace(WITH_ALL, "") + """),
+product_totals AS (""" + TOTAL_BY_PRODUCT_SQL.replace(WITH_ALL, "") + """),
+b2c_store AS (SELECT * FROM store_totals WHERE channel = 'B2C'),
+b2c_customer AS (SELECT * FROM customer_totals WHERE channel = 'B2C'),
+b2c_product AS (SELECT * FROM product_totals WHERE channel = 'B2C')
+"""
+
+WITH_TOTALS = WITH_RFM + TOTALS_CTES
+
+STORE_SHARE_SQL = WITH_TOTALS + """
+SELECT store_id, address, customers, total,
+    customers / sum(customers) OVER () AS customer_share,
+    CAST(total AS DOUBLE) / sum(CAST(total AS DOUBLE)) OVER () AS revenue_share
+FROM b2c_store
+"""
+STORE_CENTROID_SQL = WITH_TOTALS + """
+SELECT avg(latitude) AS latitude, avg(longitude) AS longitude FROM b2c_store
+"""
+STORE_MARKERS_SQL = WITH_TOTALS + """
+SELECT store_id, latitude, longitude,
+    address || ' (' || CAST(customers AS VARCHAR) || ' customers, '
+        || CAST(total AS VARCHAR) || '$ in sales)' AS label
+FROM b2c_store
+"""
+SALES_TREND_SQL = WITH_TOTALS + """,
+series AS (
+    SELECT 'day' AS grain, date, quantity, total FROM daily WHERE channel = 'B2C'
+    UNION ALL
+    SELECT 'month' AS grain, month AS date, quantity, total FROM monthly WHERE channel = 'B2C'
+),
+latest AS (SELECT grain, max(date) AS d FROM series GROUP BY grain),
+periods AS (
+    SELECT grain, '1m' AS period, CAST(d - INTERVAL 1 MONTH AS DATE) AS start FROM latest
+    UNION ALL SELECT grain, '3m', CAST(d - INTERVAL 3 MONTH AS DATE) FROM latest
+    UNION ALL SELECT grain, '6m', CAST(d - INTERVAL 6 MONTH AS DATE) FROM latest
+    UNION ALL SELECT grain, 'ytd', CAST(date_trunc('year', d) AS DATE) FROM latest
+    UNION ALL SELECT grain, '1y', CAST(d - INTERVAL 12 MONTH AS DATE) FROM latest
+    UNION ALL SELECT grain, 'all', NULL FROM latest
+)
+SELECT s.grain, p.period, s.date, s.quantity, s.total
+FROM series s JOIN periods p ON s.grain = p.grain
+WHERE p.start IS NULL OR s.date >= p.start
+"""
+
+
+def _histogram_sql(source: str, measures: list[str], count_name: str) -> str:
+    """Histogram of 50 equal-width bins per measure over a B2C totals table."""
+    unions = " UNION ALL ".join(
+        f"SELECT '{m}' AS measure, CAST({m} AS DOUBLE) AS v FROM {source}" for m in measures
+    )
+    return WITH_TOTALS + f""",
+long AS (SELECT * FROM ({unions}) u WHERE v IS NOT NULL),
+ranges AS (SELECT measure, min(v) AS a, max(v) AS b FROM long GROUP BY measure),
+guessed AS (
+    SELECT l.measure, l.v, r.a, r.b, (r.b - r.a) / 50 AS w,
+        least(50, CAST(floor((l.v - r.a) / ((r.b - r.a) / 50)) AS INTEGER) + 1) AS g
+    FROM long l JOIN ranges r ON l.measure = r.measure WHERE r.b > r.a
+),
+binned AS (
+    SELECT measure, a, b,
+        CASE WHEN v < a + (g - 1) * w THEN g - 1
+             WHEN v >= a + g * w AND g < 50 THEN g + 1 ELSE g END AS bin
+    FROM guessed
+    UNION ALL
+    SELECT l.measure, r.a, r.b, 1 FROM long l JOIN ranges r ON l.measure = r.measure
+    WHERE r.b = r.a
+)
+SELECT measure, CAST(bin AS INTEGER) AS bin, a + (bin - 1) * ((b - a) / 50) AS lower,
+    a + bin * ((b - a) / 50) AS upper, CAST(count(*) AS BIGINT) AS {count_name}
+FROM binned GROUP BY measure, bin, a, b
+"""
+
+
+CUSTOMER_HISTOGRAM_SQL = _histogram_sql("b2c_customer", ["quantity", "total", "age"], "customers")
+PRODUCT_HISTOGRAM_SQL = _histogram_sql("b2c_product", ["quantity", "total"], "products")
+
+
+def _box_sql(long_sql: str, keys: list[str]) -> str:
+    """Box statistics per key over a long table (keys..., v) given as a query."""
+    k = ", ".join(keys)
+    on = " AND ".join(f"l.{c} = q.{c}" for c in keys)
+    return WITH_TOTALS + f""",
+long AS (SELECT * FROM ({long_sql}) u WHERE v IS NOT NULL),
+q AS (
+    SELECT {k}, CAST(count(*) AS BIGINT) AS n, quantile_cont(v, 0.25) AS q1,
+        quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3
+    FROM long GROUP BY {k}
+),
+w AS (
+    SELECT {", ".join("q." + c for c in keys)}, q.n, q.q1, q.median, q.q3,
+        min(CASE WHEN l.v >= q.q1 - 1.5 * (q.q3 - q.q1) THEN l.v END) AS lower_whisker,
+        max(CASE WHEN l.v <= q.q3 + 1.5 * (q.q3 - q.q1) THEN l.v END) AS upper_whisker
+    FROM long l JOIN q ON {on}
+    GROUP BY {", ".join("q." + c for c in keys)}, q.n, q.q1, q.median, q.q3
+)
+SELECT {", ".join("w." + c for c in keys)}, w.n, w.q1, w.median, w.q3, w.lower_whisker,
+    w.upper_whisker,
+    CAST(sum(CASE WHEN l.v < w.lower_whisker OR l.v > w.upper_whisker THEN 1 ELSE 0 END)
+        AS BIGINT) AS outliers
+FROM long l JOIN w ON {on.replace("q.", "w.")}
+GROUP BY {", ".join("w." + c for c in keys)}, w.n, w.q1, w.median, w.q3, w.lower_whisker,
+    w.upper_whisker
+"""
+
+
+BOX_STATS_SQL = _box_sql(
+    " UNION ALL ".join(
+        [
+            "SELECT 'customer' AS source, 'quantity' AS measure, CAST(quantity AS DOUBLE) AS v FROM b2c_customer",
+            "SELECT 'customer', 'total', CAST(total AS DOUBLE) FROM b2c_customer",
+            "SELECT 'customer', 'age', CAST(age AS DOUBLE) FROM b2c_customer",
+            "SELECT 'product', 'quantity', CAST(quantity AS DOUBLE) FROM b2c_product",
+            "SELECT 'product', 'total', CAST(total AS DOUBLE) FROM b2c_product",
+        ]
+    ),
+    ["source", "measure"],
+)
+SEGMENT_BOX_STATS_SQL = _box_sql(
+    " UNION ALL ".join(
+        [
+            "SELECT segment, 'recency' AS metric, CAST(recency AS DOUBLE) AS v FROM segments",
+            "SELECT segment, 'frequency', CAST(frequency AS DOUBLE) FROM segments",
+            "SELECT segment, 'monetary', CAST(monetary AS DOUBLE) FROM segments",
+        ]
+    ),
+    ["segment", "metric"],
+)
+GENDER_SHARE_SQL = WITH_TOTALS + """
+SELECT gender, CAST(count(*) AS BIGINT) AS customers,
+    count(*) / sum(count(*)) OVER () AS share
+FROM b2c_customer GROUP BY gender
+"""
+SALES_BY_AGE_GENDER_SQL = WITH_TOTALS + """
+SELECT age, gender, CAST(sum(total) AS DECIMAL(18,2)) AS total,
+    CAST(count(*) AS BIGINT) AS customers
+FROM b2c_customer GROUP BY age, gender
+"""
+AGE_GENDER_PROFILE_SQL = WITH_TOTALS + """
+SELECT gender, CAST(count(*) AS BIGINT) AS customers, avg(age) AS mean_age,
+    min(age) AS min_age, max(age) AS max_age
+FROM b2c_customer GROUP BY gender
+"""
+AGE_DENSITY_BY_GENDER_SQL = WITH_TOTALS + """,
+aged AS (SELECT gender, age FROM b2c_customer WHERE age IS NOT NULL),
+params AS (
+    SELECT gender, count(*) AS n, min(age) AS lo, max(age) AS hi,
+        1.059 * least(stddev_samp(age),
+            (quantile_cont(age, 0.75) - quantile_cont(age, 0.25)) / 1.349)
+            * pow(count(*), -0.2) AS h0
+    FROM aged GROUP BY gender
+),
+p AS (SELECT gender, n, lo, hi, CASE WHEN h0 IS NULL OR h0 = 0 THEN 1.0 ELSE h0 END AS h
+      FROM params),
+grid AS (SELECT gender, n, h, CAST(unnest(range(lo, hi + 1)) AS INTEGER) AS x FROM p)
+SELECT g.gender, g.x AS age,
+    sum(exp(-0.5 * ((g.x - a.age) / g.h) * ((g.x - a.age) / g.h)) / sqrt(2 * pi()))
+        / (g.n * g.h) AS density
+FROM grid g JOIN aged a ON g.gender = a.gender
+GROUP BY g.gender, g.x, g.n, g.h
+"""
+PRODUCT_MIX_SQL = WITH_TOTALS + """,
+long AS (
+    SELECT 'group' AS dimension, "group" AS value FROM b2c_product
+    UNION ALL SELECT 'category', category FROM b2c_product
+    UNION ALL SELECT 'type', type FROM b2c_product
+    UNION ALL SELECT 'is_tax_exempt', CAST(is_tax_exempt AS VARCHAR) FROM b2c_product
+)
+SELECT dimension, value, CAST(count(*) AS BIGINT) AS products,
+    count(*) / (SELECT count(*) FROM b2c_product) AS share
+FROM long GROUP BY dimension, value
+"""
+SALES_BY_GROUP_CATEGORY_SQL = WITH_TOTALS + """
+SELECT "group", category, CAST(sum(total) AS DECIMAL(18,2)) AS total,
+    CAST(count(*) AS BIGINT) AS products
+FROM b2c_product GROUP BY "group", category
+"""
+SALES_BY_COST_BIN_SQL = WITH_TOTALS + """,
+vals AS (SELECT "group", total, CAST(cost AS DOUBLE) AS v FROM b2c_product WHERE cost IS NOT NULL),
+r AS (SELECT min(v) AS a, max(v) AS b FROM vals),
+guessed AS (
+    SELECT vals.*, r.a, r.b, (r.b - r.a) / 50 AS w,
+        CASE WHEN r.b = r.a THEN 1
+             ELSE least(50, CAST(floor((v - r.a) / ((r.b - r.a) / 50)) AS INTEGER) + 1) END AS g
+    FROM vals, r
+),
+binned AS (
+    SELECT "group", total, a, b,
+        CASE WHEN b = a THEN 1
+             WHEN v < a + (g - 1) * w THEN g - 1
+             WHEN v >= a + g * w AND g < 50 THEN g + 1 ELSE g END AS bin
+    FROM guessed
+)
+SELECT CAST(bin AS INTEGER) AS bin, "group", a + (bin - 1) * ((b - a) / 50) AS lower,
+    a + bin * ((b - a) / 50) AS upper, CAST(sum(total) AS DECIMAL(18,2)) AS total
+FROM binned GROUP BY bin, "group", a, b
+"""
