@@ -468,3 +468,154 @@ SELECT CAST(bin AS INTEGER) AS bin, "group", a + (bin - 1) * ((b - a) / 50) AS l
     a + bin * ((b - a) / 50) AS upper, CAST(sum(total) AS DECIMAL(18,2)) AS total
 FROM binned GROUP BY bin, "group", a, b
 """
+
+SIX_MONTH_STORE_MARGIN_SQL = WITH_TOTALS + """,
+bounds AS (SELECT max(CAST(time AS DATE)) AS d FROM numbered),
+cost AS (SELECT id, min(cost) AS cost FROM product_dim GROUP BY id),
+per_store AS (
+    SELECT n.channel, n.store_id,
+        CAST(round(sum(n.quantity * n.price), 2) AS DECIMAL(18,2)) AS revenue,
+        CAST(round(sum(n.quantity * c.cost), 2) AS DECIMAL(18,2)) AS cost
+    FROM numbered n JOIN cost c ON n.product_id = c.id, bounds b
+    WHERE CAST(n.time AS DATE) >= CAST(b.d - INTERVAL 6 MONTH AS DATE)
+      AND CAST(n.time AS DATE) <= b.d
+    GROUP BY n.channel, n.store_id
+)
+SELECT channel, store_id, revenue, cost, CAST(revenue - cost AS DECIMAL(18,2)) AS profit,
+    CASE WHEN revenue = 0 THEN NULL
+         ELSE CAST(revenue - cost AS DOUBLE) / CAST(revenue AS DOUBLE) END AS margin,
+    CAST(revenue AS DOUBLE) / sum(CAST(revenue AS DOUBLE)) OVER (PARTITION BY channel)
+        AS revenue_share
+FROM per_store
+"""
+MONTHLY_COHORT_RETENTION_SQL = WITH_TOTALS + """,
+active AS (
+    SELECT DISTINCT customer_id, CAST(date_trunc('month', time) AS DATE) AS month
+    FROM numbered WHERE channel = 'B2C'
+),
+cohorts AS (SELECT customer_id, min(month) AS cohort FROM active GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS customers FROM cohorts GROUP BY cohort),
+last AS (SELECT max(month) AS l FROM active),
+grid AS (
+    SELECT s.cohort, s.customers,
+        CAST(unnest(generate_series(s.cohort, l.l, INTERVAL 1 MONTH)) AS DATE) AS month
+    FROM sizes s, last l
+),
+counts AS (
+    SELECT c.cohort, a.month, count(*) AS active
+    FROM active a JOIN cohorts c ON a.customer_id = c.customer_id
+    GROUP BY c.cohort, a.month
+)
+SELECT g.cohort, g.month,
+    CAST(date_diff('month', g.cohort, g.month) AS INTEGER) AS months_since,
+    CAST(g.customers AS BIGINT) AS customers,
+    CAST(coalesce(c.active, 0) AS BIGINT) AS active,
+    coalesce(c.active, 0) / g.customers AS retention
+FROM grid g LEFT JOIN counts c ON g.cohort = c.cohort AND g.month = c.month
+"""
+STAFF_Q1_COMMISSION_SQL = WITH_TOTALS + """,
+tagged AS (
+    SELECT CASE WHEN time >= TIMESTAMP '2021-01-01' AND time < TIMESTAMP '2021-04-01' THEN '2021Q1'
+                WHEN time >= TIMESTAMP '2022-01-01' AND time < TIMESTAMP '2022-04-01' THEN '2022Q1'
+           END AS quarter, staff_id, quantity, price
+    FROM numbered
+),
+per_staff AS (
+    SELECT quarter, staff_id, CAST(round(sum(quantity * price), 2) AS DECIMAL(18,2)) AS revenue
+    FROM tagged WHERE quarter IS NOT NULL GROUP BY quarter, staff_id
+)
+SELECT quarter, staff_id, revenue,
+    CAST(round(revenue * 0.05, 2) AS DECIMAL(18,2)) AS commission,
+    CAST(revenue AS DOUBLE) / sum(CAST(revenue AS DOUBLE)) OVER (PARTITION BY quarter) AS share,
+    CAST(rank() OVER (PARTITION BY quarter ORDER BY revenue DESC) AS INTEGER) AS rank
+FROM per_staff
+"""
+LATE_EXPORT_LINES_SQL = """
+WITH dated AS (
+    SELECT export_file, CAST(strptime(transaction_date, '%m/%d/%Y') AS DATE) AS sale,
+        CAST(regexp_extract(export_file, '(\\d{4})', 1) AS INTEGER) AS file_year,
+        CAST(timezone('UTC', exported_at) AS DATE) AS exported
+    FROM pos_line WHERE transaction_date IS NOT NULL
+)
+SELECT export_file, CAST(year(sale) AS INTEGER) AS sale_year, CAST(count(*) AS BIGINT) AS lines,
+    CAST(sum(CASE WHEN year(sale) < file_year THEN 1 ELSE 0 END) AS BIGINT) AS late,
+    CAST(max(date_diff('day', sale, exported)) AS INTEGER) AS max_delay_days
+FROM dated GROUP BY export_file, year(sale)
+"""
+CHANNEL_RECONCILIATION_SQL = WITH_TOTALS + """,
+channels AS (SELECT DISTINCT channel FROM numbered),
+sums AS (
+    SELECT channel, 'total_by_order' AS summary, sum(quantity) AS quantity, sum(total) AS total
+        FROM order_totals GROUP BY channel
+    UNION ALL SELECT channel, 'order_by_date', sum(quantity), sum(total) FROM daily GROUP BY channel
+    UNION ALL SELECT channel, 'order_by_month', sum(quantity), sum(total) FROM monthly GROUP BY channel
+    UNION ALL SELECT channel, 'total_by_product', sum(quantity), sum(total) FROM product_totals GROUP BY channel
+    UNION ALL SELECT channel, 'total_by_customer', sum(quantity), sum(total) FROM customer_totals GROUP BY channel
+    UNION ALL SELECT channel, 'total_by_store', sum(quantity), sum(total) FROM store_totals GROUP BY channel
+),
+names AS (
+    SELECT unnest(['total_by_order', 'order_by_date', 'order_by_month', 'total_by_product',
+                   'total_by_customer', 'total_by_store']) AS summary
+)
+SELECT c.channel, n.summary, CAST(coalesce(s.quantity, 0) AS BIGINT) AS quantity,
+    CAST(coalesce(s.total, 0) AS DECIMAL(18,2)) AS total
+FROM channels c CROSS JOIN names n
+LEFT JOIN sums s ON s.channel = c.channel AND s.summary = n.summary
+"""
+
+_LINE_INT_COLUMNS = ["transaction_id", "store_id", "staff_id", "customer_id", "product_id",
+                     "quantity_sold"]
+_LINE_COLUMNS = ["transaction_id", "transaction_date", "transaction_time", "store_id",
+                 "staff_id", "customer_id", "product_id", "quantity_sold", "unit_price",
+                 "promo_item_yn", "export_file", "exported_at"]
+_PRODUCT_COLUMNS = ["product_id", "product_group", "product_category", "product_type",
+                    "product", "product_description", "unit_of_measure", "current_cost",
+                    "current_wholesale_price", "current_retail_price", "tax_exempt_yn",
+                    "promo_yn", "new_product_yn"]
+
+DESCRIBE_COLUMNS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS "column", CAST(count({c}) AS BIGINT) AS count,
+        CAST(count(*) - count({c}) AS BIGINT) AS null_count, avg({c}) AS mean,
+        stddev_samp({c}) AS std, CAST(min({c}) AS DOUBLE) AS min,
+        quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS median,
+        quantile_cont({c}, 0.75) AS q75, CAST(max({c}) AS DOUBLE) AS max FROM pos_line"""
+    for c in _LINE_INT_COLUMNS
+)
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS "column", CAST(count(*) - count({c}) AS BIGINT) AS nulls FROM pos_line"""
+    for c in _LINE_COLUMNS
+)
+DISTINCT_COUNTS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS "column", CAST(count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END)
+        AS BIGINT) AS "distinct" FROM pos_line"""
+    for c in _LINE_COLUMNS
+)
+DISTINCT_VALUES_SQL = " UNION ".join(
+    f"""SELECT '{c}' AS "column", CAST({c} AS VARCHAR) AS value FROM pos_product"""
+    for c in _PRODUCT_COLUMNS
+)
+DUPLICATE_ROW_COUNT_SQL = """
+SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS duplicated_rows
+FROM (SELECT count(*) AS n FROM pos_line GROUP BY ALL_COLUMNS HAVING count(*) > 1) g
+""".replace("ALL_COLUMNS", ", ".join(_LINE_COLUMNS))
+
+
+def _orphans(name: str, src: str, col: str, dst: str, key: str) -> str:
+    return f"""SELECT '{name}' AS relation, CAST(count(*) AS BIGINT) AS refs,
+        CAST(count(*) FILTER (WHERE {col} NOT IN (SELECT {key} FROM {dst} WHERE {key} IS NOT NULL))
+            AS BIGINT) AS orphans,
+        CAST(count(DISTINCT {col}) FILTER (WHERE {col} NOT IN
+            (SELECT {key} FROM {dst} WHERE {key} IS NOT NULL)) AS BIGINT) AS orphan_values
+    FROM {src} WHERE {col} IS NOT NULL"""
+
+
+ORPHAN_KEY_COUNTS_SQL = " UNION ALL ".join(
+    [
+        _orphans("pos_line.store_id", "pos_line", "store_id", "pos_store", "store_id"),
+        _orphans("pos_line.staff_id", "pos_line", "staff_id", "pos_employee", "staff_id"),
+        _orphans("pos_line.customer_id", "pos_line", "customer_id", "pos_customer", "customer_id"),
+        _orphans("pos_line.product_id", "pos_line", "product_id", "pos_product", "product_id"),
+        _orphans("pos_customer.home_store", "pos_customer", "home_store", "pos_store", "store_id"),
+        _orphans("pos_store.manager", "pos_store", "manager", "pos_employee", "staff_id"),
+    ]
+)
