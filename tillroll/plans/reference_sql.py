@@ -619,3 +619,16 @@ ORPHAN_KEY_COUNTS_SQL = " UNION ALL ".join(
         _orphans("pos_store.manager", "pos_store", "manager", "pos_employee", "staff_id"),
     ]
 )
+
+# Streaming ingest: every cleaned sale once, with the earliest export time of its raw lines.
+STREAM_SALES_INGEST_SQL = WITH_ALL + """
+SELECT transaction_id AS id, customer_id, is_promo, price, product_id, quantity_sold AS quantity,
+    staff_id, store_id, time, min(exported_at) AS exported_at
+FROM converted
+WHERE transaction_id IS NOT NULL AND transaction_date IS NOT NULL
+  AND transaction_time IS NOT NULL AND store_id IS NOT NULL AND staff_id IS NOT NULL
+  AND customer_id IS NOT NULL AND product_id IS NOT NULL AND quantity_sold IS NOT NULL
+  AND price IS NOT NULL AND is_promo IS NOT NULL AND time IS NOT NULL
+GROUP BY transaction_id, transaction_date, transaction_time, store_id, staff_id, customer_id,
+    product_id, quantity_sold, price, is_promo, time
+"""

@@ -248,3 +248,40 @@ def verified_export(spark: SparkSession, data_dir: str) -> DataFrame:
     back = write_csv_verified(product, f"{run_dir}/product")
     finish_run(spark, run_dir)
     return back
+
+
+def _export_glob(data_dir: str) -> str:
+    """File-stream source pattern matching exactly the raw sale line export.
+
+    A streaming file source watches a folder or glob; new exports dropped
+    next to it would be picked up on a later trigger.
+    """
+    return f"{data_dir.rstrip('/')}/{{pos_line.parquet}}"
+
+
+def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the sale exports into a fresh accepted-lines table and return it."""
+    from tillroll.streaming.ingest import ingest_sales
+
+    run_dir = start_run(spark, data_dir, "stream_ingest")
+    result = ingest_sales(
+        spark, _export_glob(data_dir), f"{run_dir}/lines", f"{run_dir}/checkpoint"
+    )
+    finish_run(spark, run_dir)
+    return result
+
+
+def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the sale exports into fresh daily totals per channel and return them."""
+    from tillroll.streaming.ingest import stream_daily_totals as run_stream
+
+    run_dir = start_run(spark, data_dir, "stream_daily")
+    result = run_stream(
+        spark,
+        _export_glob(data_dir),
+        f"{run_dir}/lines",
+        f"{run_dir}/daily",
+        f"{run_dir}/checkpoint",
+    )
+    finish_run(spark, run_dir)
+    return result
