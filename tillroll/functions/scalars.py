@@ -6,7 +6,6 @@ fold, push down and compile with whole-stage code generation.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -40,7 +39,8 @@ def count_matches(c: ColumnOrName, pattern: str) -> Column:
 def pad_seconds(c: ColumnOrName) -> Column:
     """Append ``:00`` to a time written with exactly one colon (``7:05``)."""
     c = _col(c)
-    return F.when(count_matches(c, ":") == 1, F.concat(c, F.lit(":00"))).otherwise(c)
+    colons = F.length(c) - F.length(F.replace(c, F.lit(":"), F.lit("")))
+    return F.when(colons == 1, F.concat(c, F.lit(":00"))).otherwise(c)
 
 
 def parse_sale_time(date: ColumnOrName, time: ColumnOrName) -> Column:
@@ -54,9 +54,13 @@ def parse_sale_time(date: ColumnOrName, time: ColumnOrName) -> Column:
 
 
 def replace_first(c: ColumnOrName, literal: str, value: str) -> Column:
-    """Replace only the first occurrence of ``literal`` in a text column."""
-    pattern = "^(?s)(.*?)" + re.escape(literal)
-    return F.regexp_replace(_col(c), F.lit(pattern), F.lit("$1" + value.replace("$", "\\$")))
+    """Replace only the first occurrence of ``literal`` in a text column.
+
+    Plain position arithmetic (``instr`` and ``overlay``), no regular expression.
+    """
+    c = _col(c)
+    at = F.instr(c, literal)
+    return F.when(at > 0, F.overlay(c, F.lit(value), at, F.lit(len(literal)))).otherwise(c)
 
 
 def parse_decimal_comma(c: ColumnOrName, dtype: T.DecimalType = PRICE) -> Column:

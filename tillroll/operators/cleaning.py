@@ -198,12 +198,20 @@ def clean_sales(raw_lines: DataFrame) -> DataFrame:
     raw time text, store, staff, customer, product, quantity, parsed price and
     flag are one sale: ``2,50`` and ``2.50`` collapse, while ``7:05`` and
     ``7:05:00`` stay two (equal) output rows.
+
+    The timestamp is a function of the raw date and time text, so it is
+    parsed after deduplication: once per sale, in the parallel reduce tasks,
+    instead of once per raw line before the shuffle.
     """
-    valid = valid_sale_lines(convert_sale_lines(raw_lines))
-    # ``time`` is a function of the raw date and time text, so adding it to the
-    # distinct key changes nothing; it keeps every consumer of the cleaned
-    # lines on one identical plan, which lets Spark reuse its shuffle.
-    return to_clean_sales(valid.select(*SALE_IDENTITY, "time").distinct())
+    typed = raw_lines.withColumns(
+        {
+            "price": parse_decimal_comma("unit_price", PRICE),
+            "is_promo": yes_no_flag("promo_item_yn"),
+        }
+    )
+    sales = drop_null_rows(typed, SALE_IDENTITY).select(*SALE_IDENTITY).distinct()
+    timed = sales.withColumn("time", parse_sale_time("transaction_date", "transaction_time"))
+    return to_clean_sales(timed.where(F.col("time").isNotNull()))
 
 
 def near_duplicate_lines(sales: DataFrame) -> DataFrame:

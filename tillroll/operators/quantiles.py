@@ -23,6 +23,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators.ordering import running_total
+from tillroll.session import checkpoint_root
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where one small derived table (value counts, per-customer metrics)
+    feeds several branches, so the upstream plan runs once instead of once
+    per branch.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def value_counts(df: DataFrame, value: str | Column, group_by: Sequence[str] = ()) -> DataFrame:
@@ -51,7 +63,7 @@ def positions_at(
     """
     groups = list(group_by)
     cum = running_total(counts, ["_v"], "_w", partition_by=groups, name="_cum")
-    sizes = counts.groupBy(*groups).agg(F.sum("_w").alias("n"))
+    sizes = cum.groupBy(*groups).agg(F.max("_cum").alias("n"))
     fr = _fractions(probs)
     targets = sizes
     for i, p in enumerate(fr):
@@ -103,7 +115,7 @@ def box_stats(df: DataFrame, value: str | Column, group_by: Sequence[str] = ())
     1.5 IQR of the quartiles; outliers counts the values beyond them.
     """
     groups = list(group_by)
-    counts = value_counts(df, value, groups)
+    counts = materialise(value_counts(df, value, groups))
     quart = positions_at(counts, [0.25, 0.5, 0.75], groups).select(
         *groups,
         "n",

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from tillroll.functions.scalars import MONEY, regex_label, score_code, whole_days_between
 from tillroll.operators.ordering import sequence_rows
-from tillroll.operators.quantiles import interpolate, positions_at, value_counts
+from tillroll.operators.quantiles import interpolate, materialise, positions_at, value_counts
 
 # Segment labels by R (first digit) and F (second digit) score, first match wins.
 # The spellings, including "at_Risk" and "cant_loose", are the published labels.
@@ -144,7 +144,12 @@ def _scored(rfm: DataFrame, params: DataFrame, checked: bool) -> DataFrame:
 
 
 def rfm_scores(rfm: DataFrame) -> DataFrame:
-    """Add R, F and M scores 1..5; fails on a repeated quintile edge (always when n = 1)."""
+    """Add R, F and M scores 1..5; fails on a repeated quintile edge (always when n = 1).
+
+    The metrics (one row per customer) are materialised once, since both the
+    recency ranking and the quintile edges read them.
+    """
+    rfm = materialise(rfm)
     return _scored(rfm, _edge_parameters(rfm), checked=True)
 
 
@@ -155,6 +160,7 @@ def approx_rfm_scores(rfm: DataFrame, accuracy: int = 10_000) -> DataFrame:
     a real value within about ``n / accuracy`` positions of the exact edge.
     R stays exact. Repeated edges are accepted.
     """
+    rfm = materialise(rfm)
     probs = F.array(*[F.lit(p) for p in (0.2, 0.4, 0.6, 0.8)])
     edges = rfm.agg(
         F.count(F.lit(1)).alias("n"),

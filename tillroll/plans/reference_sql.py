@@ -632,3 +632,29 @@ WHERE transaction_id IS NOT NULL AND transaction_date IS NOT NULL
 GROUP BY transaction_id, transaction_date, transaction_time, store_id, staff_id, customer_id,
     product_id, quantity_sold, price, is_promo, time
 """
+
+RAW_SALES_VALIDATION_SQL = WITH_ALL + """,
+judged AS (
+    SELECT export_file, exported_at,
+        CASE WHEN transaction_id IS NULL OR transaction_date IS NULL OR transaction_time IS NULL
+                  OR store_id IS NULL OR staff_id IS NULL OR customer_id IS NULL
+                  OR product_id IS NULL OR quantity_sold IS NULL OR unit_price IS NULL
+                  OR promo_item_yn IS NULL THEN 'null_field'
+             WHEN promo_item_yn NOT IN ('Y', 'N') THEN 'bad_flag' END AS pre,
+        transaction_id, transaction_date, transaction_time, store_id, staff_id, customer_id,
+        product_id, quantity_sold, price, is_promo
+    FROM converted
+),
+ranked AS (
+    SELECT export_file, pre,
+        CASE WHEN pre IS NULL THEN row_number() OVER (
+            PARTITION BY pre, transaction_id, transaction_date, transaction_time, store_id,
+                staff_id, customer_id, product_id, quantity_sold, price, is_promo
+            ORDER BY exported_at, export_file) END AS k
+    FROM judged
+)
+SELECT export_file,
+    coalesce(pre, CASE WHEN k = 1 THEN 'ok' ELSE 'duplicate' END) AS reason,
+    CAST(count(*) AS BIGINT) AS lines
+FROM ranked GROUP BY 1, 2
+"""

@@ -188,38 +188,44 @@ def sales_export_ingest(spark: SparkSession, data_dir: str, line_threshold: int
 
 
 def validate_sale_lines(raw: DataFrame) -> DataFrame:
-    """Every raw line with a ``reason``: null_field, bad_flag, duplicate or ok.
+    """Raw lines grouped by their columns, with a ``reason`` and a ``lines`` count.
 
-    Of k lines the cleaning would treat as one sale, the earliest by export
-    time then export file is ``ok`` and the others ``duplicate``; the ``ok``
-    lines are exactly the ones the cleaning keeps.
-    """
-    from pyspark.sql import Window
+    Reasons, the first that applies: ``null_field`` (a sale column is null),
+    ``bad_flag`` (promo flag not exactly Y or N), ``duplicate`` (the cleaning
+    would treat the line as equal to an earlier one, by export time then
+    export file), else ``ok``. Of k lines that are one sale, exactly one is
+    ``ok``: the ``ok`` lines are the ones the cleaning keeps.
 
+    Identical raw lines are counted first (map-side), so a sale repeated very
+    many times is one row before any shuffle by sale identity, and the
+    earliest copy of each sale is found with an aggregate, not a window.
+    """
     from tillroll.operators.cleaning import SALE_IDENTITY, convert_sale_lines
     from tillroll.sources.raw import SALE_COLUMNS
 
-    converted = convert_sale_lines(raw)
+    raw_columns = [c.name for c in LINE_SCHEMA.fields]
+    copies = raw.groupBy(*raw_columns).agg(F.count(F.lit(1)).alias("_copies"))
+    converted = convert_sale_lines(copies)
     any_null = F.lit(False)
     for c in SALE_COLUMNS:
         any_null = any_null | F.col(c).isNull()
-    bad_flag = ~F.col("promo_item_yn").isin("Y", "N")
     judged = converted.withColumn(
-        "_pre",
-        F.when(any_null, F.lit("null_field")).when(bad_flag, F.lit("bad_flag")),
-    )
-    # Sale identity groups are a receipt line and its re-exports: a handful of rows each.
-    first = Window.partitionBy(*SALE_IDENTITY).orderBy("exported_at", "export_file")
-    ranked = judged.withColumn(
-        "_k",
-        F.when(F.col("_pre").isNull(), F.row_number().over(first)),
+        "_pre", F.when(any_null, F.lit("null_field")).when(~F.col("promo_item_yn").isin("Y", "N"), F.lit("bad_flag"))
     )
-    return ranked.select(
-        *[c.name for c in LINE_SCHEMA.fields],
-        F.coalesce(
-            F.col("_pre"), F.when(F.col("_k") == 1, F.lit("ok")).otherwise(F.lit("duplicate"))
-        ).alias("reason"),
+    order = F.struct(*[F.col(c) for c in ["exported_at", "export_file", *raw_columns]])
+    valid = judged.where(F.col("_pre").isNull())
+    first = valid.groupBy(*SALE_IDENTITY).agg(F.min(order).alias("_first"))
+    ranked = valid.join(first, SALE_IDENTITY).withColumn("_is_first", F.col("_first") == order)
+    ok_rows = ranked.where(F.col("_is_first")).select(*raw_columns, F.lit("ok").alias("reason"), F.lit(1).cast(T.LongType()).alias("lines"))
+    dup_rows = ranked.select(
+        *raw_columns,
+        F.lit("duplicate").alias("reason"),
+        (F.col("_copies") - F.when(F.col("_is_first"), 1).otherwise(0)).alias("lines"),
+    ).where(F.col("lines") > 0)
+    rejected = judged.where(F.col("_pre").isNotNull()).select(
+        *raw_columns, F.col("_pre").alias("reason"), F.col("_copies").alias("lines")
     )
+    return ok_rows.unionByName(dup_rows).unionByName(rejected)
 
 
 def raw_sales_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,11 +238,15 @@ def raw_sales_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     check_schema(spark.read.parquet(path), LINE_SCHEMA)
     judged = _materialise(validate_sale_lines(read_raw(spark, data_dir, "pos_line")))
     run_dir = start_run(spark, data_dir, "sales_validation")
-    judged.where(F.col("reason") != "ok").write.mode("errorifexists").partitionBy("reason").parquet(
-        f"{run_dir}/quarantine"
-    )
+    # One quarantine row per rejected or duplicate raw line, raw columns kept.
+    quarantine = judged.where(F.col("reason") != "ok").select(
+        *[c.name for c in LINE_SCHEMA.fields],
+        "reason",
+        F.explode(F.sequence(F.lit(1), F.col("lines"))).alias("copy"),
+    ).drop("copy")
+    quarantine.write.mode("errorifexists").partitionBy("reason").parquet(f"{run_dir}/quarantine")
     finish_run(spark, run_dir)
-    return judged.groupBy("export_file", "reason").agg(F.count(F.lit(1)).alias("lines"))
+    return judged.groupBy("export_file", "reason").agg(F.sum("lines").cast(T.LongType()).alias("lines"))
 
 
 def verified_export(spark: SparkSession, data_dir: str) -> DataFrame:
