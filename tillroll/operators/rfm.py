@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from tillroll.functions.scalars import MONEY, regex_label, score_code, whole_days_between
 from tillroll.operators.ordering import sequence_rows
+from tillroll.operators.orders import ORDER_KEY
 from tillroll.operators.quantiles import interpolate, materialise, positions_at, value_counts
 
 # Segment labels by R (first digit) and F (second digit) score, first match wins.
@@ -45,14 +46,15 @@ def rfm_metrics(
 ) -> DataFrame:
     """Recency, frequency and monetary value per customer of numbered lines.
 
-    ``lines`` are the numbered lines of one channel (no ``channel`` column
-    needed). Lines are first reduced to orders (line count, rounded total,
-    time), so no line-to-order join is needed; per-customer aggregation then
-    uses map-side partial sums, which keeps a very heavy customer cheap.
+    ``lines`` are the lines of one channel (no ``channel`` column needed),
+    numbered or not: orders are grouped on the full order key. Lines are
+    first reduced to orders (line count, rounded total, time), so no
+    line-to-order join is needed; per-customer aggregation then uses map-side
+    partial sums, which keeps a very heavy customer cheap.
     """
     if grain not in ("line", "order"):
         raise ValueError("grain must be 'line' or 'order'")
-    orders = lines.groupBy("id", "customer_id").agg(
+    orders = lines.groupBy(*ORDER_KEY).agg(
         F.count(F.lit(1)).alias("_lines"),
         F.round(F.sum(F.col("quantity") * F.col("price")), 2).cast(MONEY).alias("_total"),
         F.max("time").alias("_time"),

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from tillroll.functions.scalars import calendar_date, line_total, month_start, round_money
 from tillroll.operators.channels import B2B, B2C
+from tillroll.operators.orders import ORDER_KEY
 
 
 def _sales_measures() -> list:
@@ -32,6 +33,17 @@ def total_by_order(lines: DataFrame) -> DataFrame:
     )
 
 
+def order_totals(lines: DataFrame) -> DataFrame:
+    """Quantity and rounded revenue of each order, grouped by the full order key.
+
+    Works on numbered or unnumbered lines alike: an order is a distinct
+    (time, transaction id, store, staff, customer) within a channel, and an
+    order number is only a relabelling of that key. Reports that never show
+    order numbers (days, months, RFM) use this and skip the numbering.
+    """
+    return lines.groupBy("channel", *ORDER_KEY).agg(*_sales_measures())
+
+
 def order_by_date(orders: DataFrame) -> DataFrame:
     """Daily quantity and revenue from order totals; days without orders have no row."""
     return orders.groupBy("channel", calendar_date("time").alias("date")).agg(
@@ -136,11 +148,17 @@ def customer_per_store(customer: DataFrame, store: DataFrame) -> DataFrame:
 
 
 def non_retail_orders(lines: DataFrame) -> DataFrame:
-    """Distinct orders per heavy (B2B) account."""
+    """Distinct orders per heavy (B2B) account.
+
+    Orders are counted on the full order key, so numbered and unnumbered
+    lines give the same counts.
+    """
     return (
         lines.where(F.col("channel") == B2B)
+        .select(*ORDER_KEY)
+        .distinct()
         .groupBy("customer_id")
-        .agg(F.count_distinct("id").alias("count"))
+        .agg(F.count(F.lit(1)).alias("count"))
     )
 
 

@@ -51,6 +51,7 @@ def channel_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines with order numbers; only reports that show order numbers need them."""
     return assign_order_ids(channel_lines(spark, data_dir))
 
 
@@ -120,7 +121,7 @@ def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity and revenue per channel and day."""
-    return summaries.order_by_date(order_totals(spark, data_dir))
+    return summaries.order_by_date(summaries.order_totals(channel_lines(spark, data_dir)))
 
 
 def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,19 +136,19 @@ def b2c_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity and revenue per sold product and channel, with catalogue attributes."""
-    return summaries.total_by_product(numbered_lines(spark, data_dir), products(spark, data_dir))
+    return summaries.total_by_product(channel_lines(spark, data_dir), products(spark, data_dir))
 
 
 def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity and revenue per buying customer and channel, with demographics."""
     return summaries.total_by_customer(
-        numbered_lines(spark, data_dir), customers(spark, data_dir)
+        channel_lines(spark, data_dir), customers(spark, data_dir)
     )
 
 
 def store_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity, revenue and distinct buyers per selling store and channel."""
-    return summaries.total_by_store(numbered_lines(spark, data_dir), stores(spark, data_dir))
+    return summaries.total_by_store(channel_lines(spark, data_dir), stores(spark, data_dir))
 
 
 def customers_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +158,7 @@ def customers_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_account_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders per heavy account."""
-    return summaries.non_retail_orders(numbered_lines(spark, data_dir))
+    return summaries.non_retail_orders(channel_lines(spark, data_dir))
 
 
 def list_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +168,7 @@ def list_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products_not_sold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue products no line of a channel sold."""
-    return summaries.unsold_products(numbered_lines(spark, data_dir), products(spark, data_dir))
+    return summaries.unsold_products(channel_lines(spark, data_dir), products(spark, data_dir))
 
 
 def customers_never_bought(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +182,7 @@ def customers_never_bought(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def b2c_rfm(spark: SparkSession, data_dir: str, grain: str = "line") -> DataFrame:
-    return rfm.rfm_metrics(b2c(numbered_lines(spark, data_dir)), AS_OF, grain)
+    return rfm.rfm_metrics(b2c(channel_lines(spark, data_dir)), AS_OF, grain)
 
 
 def rfm_line_grain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,17 +325,17 @@ def segment_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def six_month_store_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, cost, profit, margin and share per store and channel, last six months."""
-    return insights.six_month_store_margin(numbered_lines(spark, data_dir), products(spark, data_dir))
+    return insights.six_month_store_margin(channel_lines(spark, data_dir), products(spark, data_dir))
 
 
 def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly retention of B2C first-purchase cohorts."""
-    return insights.monthly_cohort_retention(b2c(numbered_lines(spark, data_dir)))
+    return insights.monthly_cohort_retention(b2c(channel_lines(spark, data_dir)))
 
 
 def staff_q1_commission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staff revenue, 5% commission, share and rank in the first quarters of 2021 and 2022."""
-    return insights.staff_q1_commission(numbered_lines(spark, data_dir))
+    return insights.staff_q1_commission(channel_lines(spark, data_dir))
 
 
 def late_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,7 +345,7 @@ def late_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_store_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and approximate distinct buyers per store and channel."""
-    return insights.approx_store_buyers(numbered_lines(spark, data_dir))
+    return insights.approx_store_buyers(channel_lines(spark, data_dir))
 
 
 def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,8 +355,8 @@ def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity and revenue totals of every summary per channel, to check agreement."""
-    lines = numbered_lines(spark, data_dir)
-    orders = summaries.total_by_order(lines)
+    lines = channel_lines(spark, data_dir)
+    orders = summaries.order_totals(lines)
     daily = summaries.order_by_date(orders)
     tables = {
         "total_by_order": orders,
