@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.ordering import sequence_rows
+from tillroll.session import write_intermediate
 
 ORDER_KEY = ["time", "id", "store_id", "staff_id", "customer_id"]
 
@@ -35,8 +36,11 @@ def assign_order_ids(lines: DataFrame) -> DataFrame:
     customer, so simultaneous orders get a reproducible number. Only the
     distinct order headers are sorted (one row per order, not per line); the
     numbers are joined back to every line on the full order key, which spreads
-    evenly even when one customer holds a large share of the lines.
+    evenly even when one customer holds a large share of the lines. The lines
+    are written once to the shared checkpoint area, so the header branch and
+    the join branch read the same copy instead of recomputing the cleaning.
     """
+    lines = write_intermediate(lines, "channel-lines")
     headers = lines.select("channel", *ORDER_KEY).distinct()
     numbered = sequence_rows(headers, ORDER_KEY, partition_by=["channel"], name="_order")
     return (

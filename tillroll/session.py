@@ -57,3 +57,18 @@ def new_run_id() -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder in shared storage for one job's files."""
     return f"{warehouse_dir(spark)}/scratch/{purpose}/{new_run_id()}"
+
+
+def write_intermediate(df, purpose: str):
+    """Write ``df`` as Parquet into a fresh folder of the shared checkpoint area
+    and return a DataFrame reading it back.
+
+    Cuts lineage for large intermediates that several branches read: the
+    upstream plan runs once, the copy is compressed and columnar, and a lost
+    executor re-reads the files instead of recomputing from raw exports.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark).rstrip("/")
+    path = f"{root}/tillroll-intermediate/{purpose}/{new_run_id()}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
