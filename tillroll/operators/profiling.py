@@ -36,31 +36,41 @@ def _long_form(df: DataFrame, columns: Sequence[str], as_text: bool) -> DataFram
 def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, nulls, mean, sample std, min, quartiles and max of integer columns.
 
-    Quartiles are exact and linearly interpolated; they come from value
-    counts, so heavy repetition (ids, small quantities) shrinks the work.
+    The plain statistics come from one global aggregation (one pass, one row
+    per column even for an empty table). Quartiles are exact and linearly
+    interpolated; they come from value counts, so heavy repetition (ids,
+    small quantities) shrinks the work.
     """
     cols = list(columns) if columns is not None else integer_columns(df)
+    aggs = []
+    for i, c in enumerate(cols):
+        v = F.col(c).cast(T.DoubleType())
+        aggs += [
+            F.count(v).alias(f"count{i}"),
+            F.count_if(v.isNull()).alias(f"nulls{i}"),
+            F.avg(v).alias(f"mean{i}"),
+            F.stddev_samp(v).alias(f"std{i}"),
+            F.min(v).alias(f"min{i}"),
+            F.max(v).alias(f"max{i}"),
+        ]
+    rows = [
+        F.struct(
+            F.lit(c).alias("column"),
+            F.col(f"count{i}").cast(T.LongType()).alias("count"),
+            F.col(f"nulls{i}").cast(T.LongType()).alias("null_count"),
+            F.col(f"mean{i}").alias("mean"),
+            F.col(f"std{i}").alias("std"),
+            F.col(f"min{i}").alias("min"),
+            F.col(f"max{i}").alias("max"),
+        )
+        for i, c in enumerate(cols)
+    ]
+    basic = df.agg(*aggs).select(F.explode(F.array(*rows)).alias("_x")).select("_x.*")
     long = _long_form(df, cols, as_text=False)
-    basic = long.groupBy("column").agg(
-        F.count("value").alias("count"),
-        F.count_if(F.col("value").isNull()).alias("null_count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
     quart = exact_quantiles(long, "value", [0.25, 0.5, 0.75], ["q25", "median", "q75"], ["column"])
-    return basic.join(quart.drop("n"), "column", "left").select(
-        "column",
-        F.col("count").cast(T.LongType()).alias("count"),
-        F.col("null_count").cast(T.LongType()).alias("null_count"),
-        "mean",
-        "std",
-        "min",
-        "q25",
-        "median",
-        "q75",
-        "max",
+    # One row per column: a tiny broadcast side.
+    return basic.join(F.broadcast(quart.drop("n")), "column", "left").select(
+        "column", "count", "null_count", "mean", "std", "min", "q25", "median", "q75", "max"
     )
 
 

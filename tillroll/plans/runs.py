@@ -177,11 +177,15 @@ def sales_export_ingest(spark: SparkSession, data_dir: str, line_threshold: int
     lines = assign_order_ids(split_channels(cleaning.clean_sales(raw), line_threshold))
     run_dir = start_run(spark, data_dir, "sales_lines")
     path = f"{run_dir}/lines"
-    lines.withColumn("year", F.year("time")).write.mode("errorifexists").partitionBy(
-        "channel", "year"
-    ).parquet(path)
+    dated = lines.withColumn("year", F.year("time"))
+    dated.write.mode("errorifexists").partitionBy("channel", "year").parquet(path)
     finish_run(spark, run_dir)
-    written = spark.read.parquet(path)
+    # Data columns, then the partition columns, as Spark lays out a partitioned table.
+    schema = T.StructType(
+        [f for f in dated.schema.fields if f.name not in ("channel", "year")]
+        + [T.StructField("channel", T.StringType()), T.StructField("year", T.IntegerType())]
+    )
+    written = spark.read.schema(schema).parquet(path)
     return written.groupBy("channel", F.col("year").cast(T.IntegerType()).alias("year")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("id").alias("orders")
     )
