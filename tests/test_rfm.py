@@ -98,3 +98,20 @@ def test_exact_quantiles_and_box_stats_match_numpy(spark):
     lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
     assert b["lower_whisker"] == arr[arr >= lo].min() and b["upper_whisker"] == arr[arr <= hi].max()
     assert b["outliers"] == int(((arr < b["lower_whisker"]) | (arr > b["upper_whisker"])).sum())
+
+
+def test_quantile_bins_match_pandas(spark):
+    from tillroll.operators.quantiles import quantile_bins
+
+    rng = random.Random(21)
+    for n, q in ((40, 4), (300, 5), (1000, 10)):
+        values = [rng.choice([rng.randint(1, 60), 7]) for _ in range(n)]
+        df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "k long, v long")
+        try:
+            want = pd.qcut(pd.Series(values, dtype=float), q, labels=list(range(1, q + 1))).astype(int).tolist()
+        except ValueError:
+            with pytest.raises(Exception):
+                quantile_bins(df, "v", q).collect()
+            continue
+        got = {r["k"]: r["bin"] for r in quantile_bins(df, "v", q).collect()}
+        assert [got[i] for i in range(n)] == want

@@ -159,3 +159,45 @@ def box_stats(df: DataFrame, value: str | Column, group_by: Sequence[str] = ())
         "upper_whisker",
         F.col("outliers").cast(T.LongType()).alias("outliers"),
     )
+
+
+def quantile_bins(
+    df: DataFrame,
+    value: str,
+    q: int = 5,
+    name: str = "bin",
+    labels: Sequence[int] | None = None,
+    check: bool = True,
+) -> DataFrame:
+    """Add ``name``: the quantile bin (1..q, or ``labels``) of ``value``.
+
+    Edges sit at interpolated positions ``j (n - 1) / q``; bins are closed on
+    the right and equal values share a bin. The bin is ``1 + number of inner
+    edges strictly below the value``, where inner edge j is the value at
+    zero-based position ``floor(j (n - 1) / q)``. With ``check`` the job fails
+    when two interpolated edges coincide (always for a single row), since the
+    bins are then ambiguous. Rows with a null value get a null bin.
+    """
+    counts = materialise(value_counts(df, value))
+    pos = positions_at(counts, [j / q for j in range(q + 1)])
+    interp = [interpolate(j) for j in range(q + 1)]
+    distinct = F.lit(True)
+    for j in range(q):
+        distinct = distinct & (interp[j] < interp[j + 1])
+    edges = pos.select(*[F.col(f"lo_{j}").alias(f"_e{j}") for j in range(1, q)], distinct.alias("_ok"))
+    v = F.col(value).cast(T.DoubleType())
+    bin_ = F.lit(1)
+    for j in range(1, q):
+        bin_ = bin_ + F.when(F.col(f"_e{j}") < v, 1).otherwise(0)
+    if labels is not None:
+        if len(labels) != q:
+            raise ValueError("need one label per bin")
+        lookup = F.create_map(*[x for i, lab in enumerate(labels) for x in (F.lit(i + 1), F.lit(lab))])
+        bin_ = lookup[bin_]
+    if check:
+        bin_ = F.when(F.col("_ok"), bin_).otherwise(
+            F.raise_error(F.lit("repeated quantile edge: bins are not defined"))
+        )
+    # ``edges`` has one row; attaching it to every row is a broadcast of a scalar record.
+    out = df.join(F.broadcast(edges)).withColumn(name, F.when(v.isNotNull(), bin_))
+    return out.drop(*[f"_e{j}" for j in range(1, q)], "_ok")
