@@ -165,3 +165,55 @@ def approx_box_stats(customer_totals: DataFrame, accuracy: int = 10_000) -> Data
         F.col("_q")[1].alias("median"),
         F.col("_q")[2].alias("q3"),
     )
+
+
+def monthly_new_returning(lines: DataFrame) -> DataFrame:
+    """Buyers and revenue per month, split into first-time and returning buyers.
+
+    A buyer is ``new`` in the month of its earliest line and ``returning`` in
+    every later month it buys in. Lines are reduced to (customer, month)
+    totals before the first-month join, so a heavy buyer adds one row per
+    month, not one per line.
+    """
+    per_month = lines.groupBy("customer_id", month_start("time").alias("month")).agg(
+        F.sum(line_total()).alias("_revenue")
+    )
+    first = per_month.groupBy("customer_id").agg(F.min("month").alias("_first"))
+    tagged = per_month.join(first, "customer_id").withColumn(
+        "buyer", F.when(F.col("month") == F.col("_first"), F.lit("new")).otherwise(F.lit("returning"))
+    )
+    return tagged.groupBy("month", "buyer").agg(
+        F.count(F.lit(1)).alias("customers"), round_money(F.sum("_revenue")).alias("revenue")
+    )
+
+
+def store_basket_stats(lines: DataFrame) -> DataFrame:
+    """Orders, lines, quantity, revenue and average basket per (channel, store, month).
+
+    Orders are grouped on the full order key, so no order numbering is
+    needed; each order's total is rounded before averaging, as receipts are.
+    """
+    from tillroll.operators.orders import ORDER_KEY
+
+    orders = lines.groupBy("channel", *ORDER_KEY).agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum("quantity").alias("_quantity"),
+        round_money(F.sum(line_total())).alias("_total"),
+    )
+    per_store = orders.groupBy("channel", "store_id", month_start("time").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_lines").alias("lines"),
+        F.sum("_quantity").alias("quantity"),
+        round_money(F.sum("_total")).alias("revenue"),
+    )
+    return per_store.select(
+        "channel",
+        "store_id",
+        "month",
+        "orders",
+        "lines",
+        "quantity",
+        "revenue",
+        F.round(F.col("revenue").cast("double") / F.col("orders"), 6).alias("avg_basket"),
+        F.round(F.col("lines") / F.col("orders"), 6).alias("avg_lines"),
+    )

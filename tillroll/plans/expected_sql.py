@@ -658,3 +658,35 @@ SELECT export_file,
     CAST(count(*) AS BIGINT) AS lines
 FROM ranked GROUP BY 1, 2
 """
+
+MONTHLY_NEW_RETURNING_SQL = WITH_ALL + """,
+per_month AS (
+    SELECT customer_id, CAST(date_trunc('month', time) AS DATE) AS month,
+        sum(quantity * price) AS revenue
+    FROM channel_lines WHERE channel = 'B2C' GROUP BY 1, 2
+),
+firsts AS (SELECT customer_id, min(month) AS first FROM per_month GROUP BY 1)
+SELECT p.month, CASE WHEN p.month = f.first THEN 'new' ELSE 'returning' END AS buyer,
+    CAST(count(*) AS BIGINT) AS customers,
+    CAST(round(sum(p.revenue), 2) AS DECIMAL(18,2)) AS revenue
+FROM per_month p JOIN firsts f ON p.customer_id = f.customer_id
+GROUP BY 1, 2
+"""
+STORE_BASKET_STATS_SQL = WITH_ALL + """,
+orders AS (
+    SELECT channel, store_id, time, count(*) AS lines, sum(quantity) AS quantity,
+        CAST(round(sum(quantity * price), 2) AS DECIMAL(18,2)) AS total
+    FROM channel_lines GROUP BY channel, time, id, store_id, staff_id, customer_id
+),
+per_store AS (
+    SELECT channel, store_id, CAST(date_trunc('month', time) AS DATE) AS month,
+        CAST(count(*) AS BIGINT) AS orders, CAST(sum(lines) AS BIGINT) AS lines,
+        CAST(sum(quantity) AS BIGINT) AS quantity,
+        CAST(round(sum(total), 2) AS DECIMAL(18,2)) AS revenue
+    FROM orders GROUP BY 1, 2, 3
+)
+SELECT channel, store_id, month, orders, lines, quantity, revenue,
+    round(CAST(revenue AS DOUBLE) / orders, 6) AS avg_basket,
+    round(lines / orders, 6) AS avg_lines
+FROM per_store
+"""

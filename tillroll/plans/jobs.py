@@ -416,3 +416,13 @@ def orphan_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             "pos_store.manager": (store, "manager", employee, "staff_id"),
         }
     )
+
+
+def monthly_new_returning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """B2C buyers and revenue per month, first-time against returning buyers."""
+    return insights.monthly_new_returning(b2c(channel_lines(spark, data_dir)))
+
+
+def store_basket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, lines and average basket per channel, store and month."""
+    return insights.store_basket_stats(channel_lines(spark, data_dir))
