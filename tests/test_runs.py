@@ -66,3 +66,14 @@ def test_schema_check_rejects_wrong_type(spark):
         [T.StructField(f.name, T.StringType() if f.name == "quantity_sold" else f.dataType) for f in LINE_SCHEMA.fields]))
     with pytest.raises(ValueError, match="quantity_sold"):
         check_schema(wrong, LINE_SCHEMA)
+
+
+def test_same_rows_is_multiset_equality(spark):
+    from tillroll.sources.tables import same_rows
+
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "k int, v string")
+    b = spark.createDataFrame([(1, "x"), (2, None), (2, None)], "k int, v string")
+    c = spark.createDataFrame([(2, None), (1, "x"), (1, "x")], "k int, v string")
+    assert not same_rows(a, b)
+    assert same_rows(a, c)
+    assert not same_rows(a, a.limit(2))

@@ -18,7 +18,7 @@ from tillroll.operators.channels import B2B, B2C, split_channels
 from tillroll.operators.orders import assign_order_ids
 from tillroll.sources.raw import LINE_SCHEMA, RAW_SCHEMAS, check_schema, read_raw, table_path
 from tillroll.sources.tables import finish_run, latest_run, start_run, write_verified
-from tillroll.session import checkpoint_root
+from tillroll.session import checkpoint_root, write_intermediate
 
 RESULT_SCHEMA = "output string, rows bigint"
 
@@ -63,9 +63,9 @@ def retail_clean_run(
     store = cleaning.clean_store(raw["pos_store"])
     employee = cleaning.clean_employee(raw["pos_employee"])
     product = cleaning.clean_product(raw["pos_product"])
-    sales = _materialise(cleaning.clean_sales(raw["pos_line"]))
-    lines = _materialise(assign_order_ids(split_channels(sales, line_threshold)))
-    orders = _materialise(summaries.total_by_order(lines))
+    sales = write_intermediate(cleaning.clean_sales(raw["pos_line"]), "clean-sales")
+    lines = write_intermediate(assign_order_ids(split_channels(sales, line_threshold)), "numbered-lines")
+    orders = write_intermediate(summaries.total_by_order(lines), "order-totals")
     daily = summaries.order_by_date(orders)
     monthly = summaries.order_by_month(daily)
     per_channel = {
@@ -240,7 +240,7 @@ def raw_sales_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = table_path(data_dir, "pos_line")
     check_schema(spark.read.parquet(path), LINE_SCHEMA)
-    judged = _materialise(validate_sale_lines(read_raw(spark, data_dir, "pos_line")))
+    judged = write_intermediate(validate_sale_lines(read_raw(spark, data_dir, "pos_line")), "judged-lines")
     run_dir = start_run(spark, data_dir, "sales_validation")
     # One quarantine row per rejected or duplicate raw line, raw columns kept.
     quarantine = judged.where(F.col("reason") != "ok").select(

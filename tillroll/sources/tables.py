@@ -56,6 +56,19 @@ def latest_run(spark: SparkSession, data_dir: str, job: str) -> str | None:
     return f"{root}/{newest}" if newest else None
 
 
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Exact multiset equality of two tables with the same columns, in one shuffle.
+
+    Rows of ``a`` count +1 and rows of ``b`` count -1; grouped on every
+    column (nulls equal to nulls), every group must sum to zero.
+    """
+    cols = a.columns
+    tagged = a.select(*cols, F.lit(1).alias("_side")).unionByName(
+        b.select(*cols, F.lit(-1).alias("_side"))
+    )
+    return tagged.groupBy(*cols).agg(F.sum("_side").alias("_d")).where(F.col("_d") != 0).isEmpty()
+
+
 def write_verified(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Write ``df`` as Parquet, read it back with its schema, fail unless equal.
 
@@ -67,6 +80,6 @@ def write_verified(df: DataFrame, path: str, partition_by: list[str] | None = No
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     back = df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
-    if not (df.exceptAll(back).isEmpty() and back.exceptAll(df).isEmpty()):
+    if not same_rows(df, back):
         raise RuntimeError(f"table written to {path} does not read back equal")
     return back.count()
