@@ -122,6 +122,8 @@ def histogram(
 
     ``bins`` bins span each group's minimum to maximum; the maximum goes to
     the last bin and a constant group has everything in bin 1 (width 0).
+    The per-group ranges (one row per measure) are broadcast; counting is a
+    plain aggregation with map-side partial counts.
     """
     if not 1 <= bins <= 1000:
         raise ValueError("bins must be between 1 and 1000")

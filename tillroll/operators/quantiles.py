@@ -60,6 +60,11 @@ def positions_at(
     ``lo_i`` is the value at zero-based position ``floor(p (n-1))``, ``hi_i``
     the value one position later (equal to ``lo_i`` at the end), and
     ``frac_i`` the interpolation weight. Input is a ``value_counts`` table.
+
+    ``group_by`` names a small, fixed set of groups (measures, metrics,
+    segments): the one-row-per-group targets table is broadcast. The values
+    themselves are never gathered: positions come from a distributed running
+    total and each target is a conditional ``min`` aggregate.
     """
     groups = list(group_by)
     cum = running_total(counts, ["_v"], "_w", partition_by=groups, name="_cum")
@@ -112,7 +117,9 @@ def box_stats(df: DataFrame, value: str | Column, group_by: Sequence[str] = ())
     """Box-plot statistics per group with at least one non-null value.
 
     Quartiles interpolate linearly; whiskers are the furthest values within
-    1.5 IQR of the quartiles; outliers counts the values beyond them.
+    1.5 IQR of the quartiles; outliers counts the values beyond them. The
+    per-group fences (one row per group of a small, fixed set) are broadcast
+    onto the value counts, which are written once and read by every branch.
     """
     groups = list(group_by)
     counts = materialise(value_counts(df, value, groups))
