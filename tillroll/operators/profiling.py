@@ -110,32 +110,49 @@ def orphan_key_counts(relations: Mapping[str, tuple[DataFrame, str, DataFrame, s
     """References whose key matches no row of the referenced table.
 
     ``relations`` maps a name to (referring table, its column, referenced
-    table, its key). References are counted per value first, so a value
-    repeated millions of times is one row in the anti-join.
+    table, its key). All reference columns of one referring table are
+    unpivoted in a single scan and counted per (relation, value), so a value
+    repeated millions of times is one row; one anti-join on (relation,
+    value) against the referenced keys then finds the orphans.
     """
-    parts = []
-    for name, (src, col, dst, key) in relations.items():
-        refs = src.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_k")).agg(
-            F.count(F.lit(1)).alias("_n")
-        )
-        ids = dst.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-        orphan = refs.join(ids, "_k", "left_anti")
-        parts.append(
-            refs.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("refs"))
-            .join(
-                orphan.agg(
-                    F.coalesce(F.sum("_n"), F.lit(0)).alias("orphans"),
-                    F.count(F.lit(1)).alias("orphan_values"),
+    by_source: dict[int, tuple[DataFrame, list[tuple[str, str]]]] = {}
+    for name, (src, col, _dst, _key) in relations.items():
+        by_source.setdefault(id(src), (src, []))[1].append((name, col))
+    refs = None
+    for src, pairs in by_source.values():
+        long = src.select(
+            F.explode(
+                F.array(
+                    *[
+                        F.struct(F.lit(name).alias("relation"), F.col(col).alias("_k"))
+                        for name, col in pairs
+                    ]
                 )
-            )
-            .select(
-                F.lit(name).alias("relation"),
-                F.col("refs").cast(T.LongType()).alias("refs"),
-                F.col("orphans").cast(T.LongType()).alias("orphans"),
-                F.col("orphan_values").cast(T.LongType()).alias("orphan_values"),
-            )
+            ).alias("_x")
+        ).select("_x.relation", "_x._k")
+        refs = long if refs is None else refs.unionByName(long)
+    counted = (
+        refs.where(F.col("_k").isNotNull())
+        .groupBy("relation", "_k")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    keys = None
+    for name, (_src, _col, dst, key) in relations.items():
+        ids = dst.select(F.lit(name).alias("relation"), F.col(key).alias("_k"))
+        keys = ids if keys is None else keys.unionByName(ids)
+    orphan = counted.join(keys.where(F.col("_k").isNotNull()).distinct(), ["relation", "_k"], "left_anti")
+    totals = counted.groupBy("relation").agg(F.sum("_n").alias("refs"))
+    missing = orphan.groupBy("relation").agg(
+        F.sum("_n").alias("orphans"), F.count(F.lit(1)).alias("orphan_values")
+    )
+    names = counted.sparkSession.createDataFrame([(n,) for n in relations], "relation string")
+    return (
+        names.join(totals, "relation", "left")
+        .join(missing, "relation", "left")
+        .select(
+            "relation",
+            F.coalesce(F.col("refs"), F.lit(0)).cast(T.LongType()).alias("refs"),
+            F.coalesce(F.col("orphans"), F.lit(0)).cast(T.LongType()).alias("orphans"),
+            F.coalesce(F.col("orphan_values"), F.lit(0)).cast(T.LongType()).alias("orphan_values"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    )
