@@ -690,3 +690,70 @@ SELECT channel, store_id, month, orders, lines, quantity, revenue,
     round(lines / orders, 6) AS avg_lines
 FROM per_store
 """
+
+
+def _count_rows(named: list[tuple[str, str]]) -> str:
+    """One row per (output, rows): the row count of each named statement."""
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS output, CAST(count(*) AS BIGINT) AS rows FROM ({body}) t"
+        for name, body in named
+    )
+
+
+_CHANNEL_TABLES = [
+    ("sales", "SELECT * FROM numbered WHERE channel = '{c}'"),
+    ("total_by_order", "SELECT * FROM order_totals WHERE channel = '{c}'"),
+    ("order_by_date", "SELECT * FROM daily WHERE channel = '{c}'"),
+    ("order_by_month", "SELECT * FROM monthly WHERE channel = '{c}'"),
+    ("total_by_product", "SELECT * FROM product_totals WHERE channel = '{c}'"),
+    ("total_by_customer", "SELECT * FROM customer_totals WHERE channel = '{c}'"),
+    ("total_by_store", "SELECT * FROM store_totals WHERE channel = '{c}'"),
+]
+
+RETAIL_CLEAN_RUN_SQL = WITH_TOTALS + _count_rows(
+    [
+        ("customer", "SELECT * FROM customer_dim"),
+        ("store", "SELECT * FROM store_dim"),
+        ("employee", "SELECT * FROM employee_dim"),
+        ("product", "SELECT * FROM product_dim"),
+        ("non_retail", "SELECT DISTINCT customer_id FROM numbered WHERE channel = 'B2B'"),
+        ("customer_per_store", CUSTOMER_PER_STORE_SQL.replace(WITH_ALL, "")),
+        ("rfm", "SELECT * FROM rfm"),
+    ]
+    + [
+        (f"{prefix}_{name}", body.format(c=channel))
+        for prefix, channel in (("b2c", "B2C"), ("b2b", "B2B"))
+        for name, body in _CHANNEL_TABLES
+    ]
+)
+RFM_SEGMENT_RUN_SQL = WITH_RFM + _count_rows(
+    [
+        ("segment", "SELECT * FROM segments"),
+        ("segment_count", "SELECT DISTINCT segment FROM segments"),
+    ]
+)
+SALES_EXPORT_INGEST_SQL = WITH_ALL + """
+SELECT channel, CAST(year(time) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS lines,
+    CAST(count(DISTINCT id) AS BIGINT) AS orders
+FROM numbered GROUP BY 1, 2
+"""
+CHART_DATA_RUN_SQL = _count_rows(
+    [
+        ("store_share", STORE_SHARE_SQL),
+        ("store_centroid", STORE_CENTROID_SQL),
+        ("store_markers", STORE_MARKERS_SQL),
+        ("sales_trend", SALES_TREND_SQL),
+        ("customer_histogram", CUSTOMER_HISTOGRAM_SQL),
+        ("product_histogram", PRODUCT_HISTOGRAM_SQL),
+        ("box_stats", BOX_STATS_SQL),
+        ("gender_share", GENDER_SHARE_SQL),
+        ("sales_by_age_gender", SALES_BY_AGE_GENDER_SQL),
+        ("age_density_by_gender", AGE_DENSITY_BY_GENDER_SQL),
+        ("product_mix", PRODUCT_MIX_SQL),
+        ("sales_by_group_category", SALES_BY_GROUP_CATEGORY_SQL),
+        ("sales_by_cost_bin", SALES_BY_COST_BIN_SQL),
+        ("segment_share", SEGMENT_SHARE_SQL),
+        ("rfm_points", RFM_POINTS_SQL),
+        ("segment_box_stats", SEGMENT_BOX_STATS_SQL),
+    ]
+)
