@@ -34,6 +34,18 @@ def _sort_column(c: ColumnOrName) -> Column:
     return F.col(c).asc() if isinstance(c, str) else c
 
 
+def _by_range(df: DataFrame, key: list[Column], num_partitions: int | None) -> DataFrame:
+    """Range-partition on ``key``.
+
+    Without an explicit count, adaptive execution may merge small adjacent
+    partitions; merged partitions are still contiguous slices of the order,
+    so numbering stays correct while tiny inputs avoid many tiny tasks.
+    """
+    if num_partitions:
+        return df.repartitionByRange(num_partitions, *key)
+    return df.repartitionByRange(*key)
+
+
 def sequence_rows(
     df: DataFrame,
     order_by: Sequence[ColumnOrName],
@@ -48,15 +60,12 @@ def sequence_rows(
     ties matter. ``partition_by`` should have few groups (channels, metrics):
     the per-partition offsets table is broadcast.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(df.sparkSession)
     sort_key = [F.col(g).asc() for g in partition_by] + [_sort_column(c) for c in order_by]
     # Balancing tie-break: rows equal in the sort key still spread over partitions.
     balance = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_balance")
     ranged = (
-        df.withColumn("_balance", balance)
-        .repartitionByRange(n, *sort_key, F.col("_balance").asc())
+        _by_range(df.withColumn("_balance", balance), [*sort_key, F.col("_balance").asc()], num_partitions)
         .sortWithinPartitions(*sort_key, F.col("_balance").asc())
         .withColumn("_row", F.monotonically_increasing_id())
         .withColumn("_part", F.spark_partition_id())
@@ -95,13 +104,11 @@ def running_total(
     offsets table (bounded by partitions plus groups) carries the sums across
     slices.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(df.sparkSession)
     groups = list(partition_by)
     sort_key = [F.col(c).asc() for c in [*groups, *order_by]]
     ranged = (
-        df.repartitionByRange(n, *sort_key)
+        _by_range(df, sort_key, num_partitions)
         .withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)
     )
