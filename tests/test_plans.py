@@ -24,3 +24,20 @@ def test_no_python_udf(spark, data_root, name):
 def test_null_filters_reach_the_line_scan(spark, data_root):
     text = plan_text(jobs.clean_sales(spark, os.path.join(data_root, "sf0.001")))
     assert "PushedFilters: [IsNotNull(" in text or "IsNotNull(transaction_id)" in text
+
+
+WINDOW_JOBS = ["rfm_scored", "order_ids", "box_stats", "staff_q1_commission", "describe_columns"]
+
+
+@pytest.mark.parametrize("name", WINDOW_JOBS)
+def test_no_unpartitioned_window_over_rows(spark, data_root, name):
+    """Only the per-partition statistics table (ordered by partition index) may use
+    a window without partition keys; sales and customer rows never do."""
+    import json
+
+    df = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
+    nodes = json.loads(df._jdf.queryExecution().sparkPlan().toJSON())
+    windows = [n for n in nodes if n["class"].endswith("WindowExec")]
+    for node in windows:
+        if not node["partitionSpec"]:
+            assert '"name": "_part"' in json.dumps(node["orderSpec"]), node["orderSpec"]

@@ -92,7 +92,9 @@ def positions_at(
         aggs.append(F.min(F.when(F.col("_cum") > F.col(f"_hi_pos{i}"), F.col("_v"))).alias(f"hi_{i}"))
     found = joined.groupBy(*groups).agg(*aggs)
     keep = ["n"] + [f"frac_{i}" for i in range(len(fr))]
-    return (found.join(targets.select(*groups, *keep), groups) if groups else found.join(targets.select(*keep)))
+    result = found.join(targets.select(*groups, *keep), groups) if groups else found.join(targets.select(*keep))
+    # One row per group, read by several branches downstream: computed once.
+    return materialise(result)
 
 
 def interpolate(i: int) -> Column:
