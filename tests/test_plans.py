@@ -41,3 +41,26 @@ def test_no_unpartitioned_window_over_rows(spark, data_root, name):
     for node in windows:
         if not node["partitionSpec"]:
             assert '"name": "_part"' in json.dumps(node["orderSpec"]), node["orderSpec"]
+
+
+ALL_JOBS = [
+    "clean_customer", "clean_sales", "channels", "order_ids", "order_totals", "daily_totals",
+    "monthly_totals", "product_totals", "customer_totals", "store_totals", "customers_per_store",
+    "heavy_account_orders", "list_price_gap", "products_not_sold", "customers_never_bought",
+    "rfm_scored", "rfm_scored_approx", "rfm_segmented", "segment_share", "segment_box_stats",
+    "store_share", "store_centroid", "store_markers", "sales_trend", "customer_histogram",
+    "product_histogram", "box_stats", "gender_share", "age_density_by_gender", "product_mix",
+    "sales_by_cost_bin", "six_month_store_margin", "monthly_cohort_retention",
+    "monthly_new_returning", "store_basket_stats", "staff_q1_commission", "approx_store_buyers",
+    "approx_box_stats", "channel_reconciliation", "describe_columns", "distinct_counts",
+    "orphan_key_counts",
+]
+
+
+@pytest.mark.parametrize("name", ALL_JOBS)
+def test_no_cross_or_nested_loop_join(spark, data_root, name):
+    import json
+
+    df = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
+    nodes = json.loads(df._jdf.queryExecution().sparkPlan().toJSON())
+    assert not [n["class"] for n in nodes if "NestedLoop" in n["class"] or "Cartesian" in n["class"]]

@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.scalars import MONEY
+from tillroll.functions.subquery import one_row
 from tillroll.operators.quantiles import box_stats, exact_quantiles
 
 PERIODS = ["1m", "3m", "6m", "ytd", "1y", "all"]
 PERIOD_MONTHS = {"1m": 1, "3m": 3, "6m": 6, "1y": 12}
 
 
-def _share(part: str, whole: str) -> Column:
-    return F.try_divide(F.col(part).cast(T.DoubleType()), F.col(whole).cast(T.DoubleType()))
+def _share(part: str, whole: Column) -> Column:
+    return F.try_divide(F.col(part).cast(T.DoubleType()), whole.cast(T.DoubleType()))
 
 
 def melt(df: DataFrame, measures: Sequence[str], keys: Sequence[str] = (), name: str = "measure") -> DataFrame:
@@ -38,16 +39,14 @@ def melt(df: DataFrame, measures: Sequence[str], keys: Sequence[str] = (), name:
 
 def store_share(store_totals: DataFrame) -> DataFrame:
     """Each store's share of buyers and of revenue (null when the total is 0)."""
-    sums = store_totals.agg(
-        F.sum("customers").alias("_customers"), F.sum("total").alias("_total")
-    )
-    return store_totals.join(F.broadcast(sums)).select(
+    sums = one_row(store_totals.agg(F.sum("customers").alias("c"), F.sum("total").alias("t")))
+    return store_totals.select(
         "store_id",
         "address",
         "customers",
         "total",
-        _share("customers", "_customers").alias("customer_share"),
-        _share("total", "_total").alias("revenue_share"),
+        _share("customers", sums["c"]).alias("customer_share"),
+        _share("total", sums["t"]).alias("revenue_share"),
     )
 
 
@@ -167,10 +166,8 @@ def totals_box_stats(customer_totals: DataFrame, product_totals: DataFrame) -> D
 def gender_share(customer_totals: DataFrame) -> DataFrame:
     """Buying customers per gender (null is its own value) and their share."""
     counts = customer_totals.groupBy("gender").agg(F.count(F.lit(1)).alias("customers"))
-    whole = customer_totals.agg(F.count(F.lit(1)).alias("_all"))
-    return counts.join(F.broadcast(whole)).select(
-        "gender", "customers", _share("customers", "_all").alias("share")
-    )
+    whole = one_row(customer_totals.agg(F.count(F.lit(1)).alias("n")))["n"]
+    return counts.select("gender", "customers", _share("customers", whole).alias("share"))
 
 
 def sales_by_age_gender(customer_totals: DataFrame) -> DataFrame:
@@ -239,10 +236,8 @@ def product_mix(product_totals: DataFrame, dimensions: Sequence[str] = PRODUCT_D
     ]
     long = product_totals.select(F.explode(F.array(*pairs)).alias("_x")).select("_x.*")
     counts = long.groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("products"))
-    whole = product_totals.agg(F.count(F.lit(1)).alias("_all"))
-    return counts.join(F.broadcast(whole)).select(
-        "dimension", "value", "products", _share("products", "_all").alias("share")
-    )
+    whole = one_row(product_totals.agg(F.count(F.lit(1)).alias("n")))["n"]
+    return counts.select("dimension", "value", "products", _share("products", whole).alias("share"))
 
 
 def sales_by_group_category(product_totals: DataFrame) -> DataFrame:
@@ -259,8 +254,8 @@ def sales_by_cost_bin(product_totals: DataFrame, bins: int = 50) -> DataFrame:
     vals = product_totals.select(
         "group", "total", F.col("cost").cast(T.DoubleType()).alias("v")
     ).where(F.col("v").isNotNull())
-    rng = vals.agg(F.min("v").alias("_a"), F.max("v").alias("_b"))
-    binned = vals.join(F.broadcast(rng)).withColumn(
+    rng = one_row(vals.agg(F.min("v").alias("a"), F.max("v").alias("b")))
+    binned = vals.withColumns({"_a": rng["a"], "_b": rng["b"]}).withColumn(
         "bin", _bin_of(F.col("v"), F.col("_a"), F.col("_b"), bins)
     )
     summed = binned.groupBy("bin", "group", "_a", "_b").agg(F.sum("total").cast(MONEY).alias("total"))
@@ -276,10 +271,8 @@ def sales_by_cost_bin(product_totals: DataFrame, bins: int = 50) -> DataFrame:
 
 def segment_share(segment_counts: DataFrame) -> DataFrame:
     """Each segment's share of customers."""
-    whole = segment_counts.agg(F.sum("count").alias("_all"))
-    return segment_counts.join(F.broadcast(whole)).select(
-        "segment", "count", _share("count", "_all").alias("share")
-    )
+    whole = one_row(segment_counts.agg(F.sum("count").alias("n")))["n"]
+    return segment_counts.select("segment", "count", _share("count", whole).alias("share"))
 
 
 def rfm_points(segments: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.scalars import MONEY, line_total, month_start, parse_us_date, round_money
+from tillroll.functions.subquery import one_row
 from tillroll.operators.charts import melt
 
 
@@ -24,13 +25,9 @@ def six_month_store_margin(lines: DataFrame, product: DataFrame, months: int = 6
     costs its smallest cost.
     """
     dated = lines.withColumn("_date", F.to_date("time"))
-    latest = dated.agg(F.max("_date").alias("_end"))
-    window = latest.select(F.add_months("_end", -months).alias("_start"), "_end")
+    end = one_row(dated.agg(F.max("_date").alias("d")))["d"]
     cost = product.groupBy(F.col("id").alias("product_id")).agg(F.min("cost").alias("_cost"))
-    # ``window`` is a single row.
-    recent = dated.join(F.broadcast(window)).where(
-        (F.col("_date") >= F.col("_start")) & (F.col("_date") <= F.col("_end"))
-    )
+    recent = dated.where((F.col("_date") >= F.add_months(end, -months)) & (F.col("_date") <= end))
     per_store = (
         recent.join(cost, "product_id")
         .groupBy("channel", "store_id")
@@ -62,12 +59,12 @@ def monthly_cohort_retention(lines: DataFrame) -> DataFrame:
     """
     active = lines.select("customer_id", month_start("time").alias("month")).distinct()
     cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort"))
-    last = active.agg(F.max("month").alias("_last"))
+    last = one_row(active.agg(F.max("month").alias("m")))["m"]
     sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("customers"))
-    grid = sizes.join(F.broadcast(last)).select(
+    grid = sizes.select(
         "cohort",
         "customers",
-        F.explode(F.sequence("cohort", "_last", F.expr("INTERVAL 1 MONTH"))).alias("month"),
+        F.explode(F.sequence(F.col("cohort"), last, F.expr("INTERVAL 1 MONTH"))).alias("month"),
     )
     counts = (
         active.join(cohorts, "customer_id")

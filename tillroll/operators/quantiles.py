@@ -22,10 +22,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.functions.subquery import one_row
 from tillroll.operators.ordering import running_total
 from tillroll.session import checkpoint_root
 
 
+def attach(df: DataFrame, stats: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    """Add the columns of a per-group statistics table to every row of ``df``.
+
+    With groups, a broadcast equi-join on the group columns (one row per
+    group of a small, fixed set); without groups, ``stats`` has one row and
+    its values arrive as a scalar subquery, with no join at all.
+    """
+    groups = list(group_by)
+    if groups:
+        return df.join(F.broadcast(stats), groups)
+    row = one_row(stats)
+    return df.withColumns({c: row[c] for c in stats.columns})
+
+
 def materialise(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it from there.
 
@@ -84,7 +99,7 @@ def positions_at(
             f"_hi_pos{i}", F.least(F.col(f"_lo_pos{i}") + 1, F.col("n") - 1)
         )
     # One row per group: broadcast is bounded by the number of groups.
-    joined = cum.join(F.broadcast(targets), groups) if groups else cum.join(F.broadcast(targets))
+    joined = attach(cum, targets, groups)
     aggs = []
     for i in range(len(fr)):
         # Value at zero-based position t: the first value whose running count exceeds t.
@@ -92,7 +107,7 @@ def positions_at(
         aggs.append(F.min(F.when(F.col("_cum") > F.col(f"_hi_pos{i}"), F.col("_v"))).alias(f"hi_{i}"))
     found = joined.groupBy(*groups).agg(*aggs)
     keep = ["n"] + [f"frac_{i}" for i in range(len(fr))]
-    result = found.join(targets.select(*groups, *keep), groups) if groups else found.join(targets.select(*keep))
+    result = attach(found, targets.select(*groups, *keep), groups)
     # One row per group, read by several branches downstream: computed once.
     return materialise(result)
 
@@ -138,17 +153,13 @@ def box_stats(df: DataFrame, value: str | Column, group_by: Sequence[str] = ())
             "_high": F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1")),
         }
     )
-    joined = counts.join(F.broadcast(fences.select(*groups, "_low", "_high")), groups) if groups else counts.join(F.broadcast(fences.select("_low", "_high")))
+    joined = attach(counts, fences.select(*groups, "_low", "_high"), groups)
     whiskers = joined.groupBy(*groups).agg(
         F.min(F.when(F.col("_v") >= F.col("_low"), F.col("_v"))).alias("lower_whisker"),
         F.max(F.when(F.col("_v") <= F.col("_high"), F.col("_v"))).alias("upper_whisker"),
     )
-    stats = quart.join(whiskers, groups) if groups else quart.join(whiskers)
-    outside = (
-        counts.join(F.broadcast(stats.select(*groups, "lower_whisker", "upper_whisker")), groups)
-        if groups
-        else counts.join(F.broadcast(stats.select("lower_whisker", "upper_whisker")))
-    )
+    stats = quart.join(whiskers, groups) if groups else attach(quart, whiskers, groups)
+    outside = attach(counts, stats.select(*groups, "lower_whisker", "upper_whisker"), groups)
     outliers = outside.groupBy(*groups).agg(
         F.sum(
             F.when(
@@ -157,7 +168,7 @@ def box_stats(df: DataFrame, value: str | Column, group_by: Sequence[str] = ())
             ).otherwise(F.lit(0))
         ).alias("outliers")
     )
-    result = stats.join(outliers, groups) if groups else stats.join(outliers)
+    result = stats.join(outliers, groups) if groups else attach(stats, outliers, groups)
     return result.select(
         *groups,
         F.col("n").cast(T.LongType()).alias("n"),
@@ -207,6 +218,5 @@ def quantile_bins(
         bin_ = F.when(F.col("_ok"), bin_).otherwise(
             F.raise_error(F.lit("repeated quantile edge: bins are not defined"))
         )
-    # ``edges`` has one row; attaching it to every row is a broadcast of a scalar record.
-    out = df.join(F.broadcast(edges)).withColumn(name, F.when(v.isNotNull(), bin_))
+    out = attach(df, edges, ()).withColumn(name, F.when(v.isNotNull(), bin_))
     return out.drop(*[f"_e{j}" for j in range(1, q)], "_ok")

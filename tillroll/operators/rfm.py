@@ -21,7 +21,13 @@ from pyspark.sql import types as T
 from tillroll.functions.scalars import MONEY, regex_label, score_code, whole_days_between
 from tillroll.operators.ordering import sequence_rows
 from tillroll.operators.orders import ORDER_KEY
-from tillroll.operators.quantiles import interpolate, materialise, positions_at, value_counts
+from tillroll.operators.quantiles import (
+    attach,
+    interpolate,
+    materialise,
+    positions_at,
+    value_counts,
+)
 
 # Segment labels by R (first digit) and F (second digit) score, first match wins.
 # The spellings, including "at_Risk" and "cant_loose", are the published labels.
@@ -99,13 +105,18 @@ def _edge_parameters(rfm: DataFrame) -> DataFrame:
         *[F.col(f"lo_{j}").alias(f"e{j}") for j in range(1, 5)],
         distinct.alias("ok"),
     )
-    f = per_metric.where(F.col("m") == "F").select(
-        "n", *[F.col(f"e{j}").alias(f"f{j}") for j in range(1, 5)], F.col("ok").alias("f_ok")
-    )
-    m = per_metric.where(F.col("m") == "M").select(
-        *[F.col(f"e{j}").alias(f"m{j}") for j in range(1, 5)], F.col("ok").alias("m_ok")
-    )
-    return f.join(m)
+
+    def of(metric: str, c: str) -> Column:
+        return F.max(F.when(F.col("m") == metric, F.col(c)))
+
+    # Two rows (F and M) folded into one record; no join.
+    return per_metric.agg(
+        of("F", "n").alias("n"),
+        *[of("F", f"e{j}").alias(f"f{j}") for j in range(1, 5)],
+        *[of("M", f"e{j}").alias(f"m{j}") for j in range(1, 5)],
+        F.bool_and(F.when(F.col("m") == "F", F.col("ok"))).alias("f_ok"),
+        F.bool_and(F.when(F.col("m") == "M", F.col("ok"))).alias("m_ok"),
+    ).where(F.col("n").isNotNull())
 
 
 def _score(value: str, prefix: str) -> Column:
@@ -127,8 +138,8 @@ def _scored(rfm: DataFrame, params: DataFrame, checked: bool) -> DataFrame:
         rfm, [F.col("recency").asc(), F.col("frequency").desc(), F.col("customer_id").asc()],
         name="_r",
     )
-    # ``params`` has exactly one row: broadcasting it attaches scalars to every customer.
-    both = ranked.join(F.broadcast(params))
+    # ``params`` has one row; its values reach every customer as a scalar subquery.
+    both = attach(ranked, params, ())
     r, f, m = _recency_score(), _score("frequency", "f"), _score("monetary", "m")
     if checked:
         ok = (F.col("n") > 1) & F.col("f_ok") & F.col("m_ok")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.scalars import calendar_date, line_total, month_start, round_money
+from tillroll.functions.subquery import one_row
 from tillroll.operators.channels import B2B, B2C
 from tillroll.operators.orders import ORDER_KEY
 
@@ -174,15 +175,23 @@ def price_list_gap(product_totals: DataFrame) -> DataFrame:
 
 
 def unsold_products(lines: DataFrame, product: DataFrame) -> DataFrame:
-    """Catalogue rows that no line of a channel sold, for every channel with lines."""
+    """Catalogue rows that no line of a channel sold, for every channel with lines.
+
+    Sold (channel, product) pairs are reduced once; each channel's unsold rows
+    are an anti-join of the catalogue against them, kept only when the
+    channel has lines at all (a flag read as a scalar subquery).
+    """
     sold = lines.select("channel", F.col("product_id").alias("id")).distinct()
-    present = lines.select("channel").distinct()
+    flags = one_row(
+        sold.agg(*[F.max(F.when(F.col("channel") == ch, F.lit(True))).alias(ch) for ch in (B2B, B2C)])
+    )
     parts = [
         product.join(sold.where(F.col("channel") == ch).select("id"), "id", "left_anti")
+        .where(F.coalesce(flags[ch], F.lit(False)))
         .select(F.lit(ch).alias("channel"), "id", "group", "category", "name")
         for ch in (B2B, B2C)
     ]
-    return parts[0].unionByName(parts[1]).join(present, "channel", "left_semi")
+    return parts[0].unionByName(parts[1])
 
 
 def customers_without_purchase(customer: DataFrame, sales: DataFrame) -> DataFrame:
