@@ -8,8 +8,9 @@ rows 1..n per group without either problem:
    contiguous slice of the sorted order, and sort within partitions;
 2. give each row ``monotonically_increasing_id()``, whose low bits are its
    index inside the partition;
-3. cut lineage with a reliable checkpoint so the sampled range boundaries
-   cannot change between the branches below (or after an executor loss);
+3. write the result once as Parquet in the shared checkpoint folder, so the
+   sampled range boundaries cannot change between the branches below (or
+   after an executor loss);
 4. count rows per (partition, group) -- a table no larger than the number of
    partitions plus groups -- and turn the counts into offsets;
 5. add each row's offset to its index inside the partition.
@@ -25,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.session import checkpoint_root
+from tillroll.session import write_intermediate
 
 ColumnOrName = Column | str
 
@@ -60,17 +61,16 @@ def sequence_rows(
     ties matter. ``partition_by`` should have few groups (channels, metrics):
     the per-partition offsets table is broadcast.
     """
-    checkpoint_root(df.sparkSession)
     sort_key = [F.col(g).asc() for g in partition_by] + [_sort_column(c) for c in order_by]
     # Balancing tie-break: rows equal in the sort key still spread over partitions.
     balance = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_balance")
-    ranged = (
+    ranged = write_intermediate(
         _by_range(df.withColumn("_balance", balance), [*sort_key, F.col("_balance").asc()], num_partitions)
         .sortWithinPartitions(*sort_key, F.col("_balance").asc())
         .withColumn("_row", F.monotonically_increasing_id())
         .withColumn("_part", F.spark_partition_id())
-        .drop("_balance")
-        .checkpoint(eager=True)
+        .drop("_balance"),
+        "sequence",
     )
     groups = list(partition_by)
     stats = ranged.groupBy("_part", *groups).agg(
@@ -104,13 +104,11 @@ def running_total(
     offsets table (bounded by partitions plus groups) carries the sums across
     slices.
     """
-    checkpoint_root(df.sparkSession)
     groups = list(partition_by)
     sort_key = [F.col(c).asc() for c in [*groups, *order_by]]
-    ranged = (
-        _by_range(df, sort_key, num_partitions)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
+    ranged = write_intermediate(
+        _by_range(df, sort_key, num_partitions).withColumn("_part", F.spark_partition_id()),
+        "running-total",
     )
     inside = Window.partitionBy("_part", *groups).orderBy(*[F.col(c) for c in order_by])
     local = ranged.withColumn(
