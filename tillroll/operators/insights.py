@@ -184,11 +184,13 @@ def monthly_new_returning(lines: DataFrame) -> DataFrame:
     )
 
 
-def store_basket_stats(lines: DataFrame) -> DataFrame:
-    """Orders, lines, quantity, revenue and average basket per (channel, store, month).
+def basket_stats(lines: DataFrame, by: list[str]) -> DataFrame:
+    """Orders, lines, quantity, revenue and average basket per (channel, ``by``, month).
 
     Orders are grouped on the full order key, so no order numbering is
-    needed; each order's total is rounded before averaging, as receipts are.
+    needed; each order's total is rounded before summing, as receipts are.
+    ``by`` holds columns of the order key (store, staff or customer), so each
+    order falls in exactly one group.
     """
     from tillroll.operators.orders import ORDER_KEY
 
@@ -197,15 +199,15 @@ def store_basket_stats(lines: DataFrame) -> DataFrame:
         F.sum("quantity").alias("_quantity"),
         round_money(F.sum(line_total())).alias("_total"),
     )
-    per_store = orders.groupBy("channel", "store_id", month_start("time").alias("month")).agg(
+    grouped = orders.groupBy("channel", *by, month_start("time").alias("month")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("_lines").alias("lines"),
         F.sum("_quantity").alias("quantity"),
         round_money(F.sum("_total")).alias("revenue"),
     )
-    return per_store.select(
+    return grouped.select(
         "channel",
-        "store_id",
+        *by,
         "month",
         "orders",
         "lines",
@@ -214,3 +216,13 @@ def store_basket_stats(lines: DataFrame) -> DataFrame:
         F.round(F.col("revenue").cast("double") / F.col("orders"), 6).alias("avg_basket"),
         F.round(F.col("lines") / F.col("orders"), 6).alias("avg_lines"),
     )
+
+
+def store_basket_stats(lines: DataFrame) -> DataFrame:
+    """Orders, lines, quantity, revenue and average basket per (channel, store, month)."""
+    return basket_stats(lines, ["store_id"])
+
+
+def staff_basket_stats(lines: DataFrame) -> DataFrame:
+    """Orders, lines, quantity, revenue and average basket per (channel, staff member, month)."""
+    return basket_stats(lines, ["staff_id"])

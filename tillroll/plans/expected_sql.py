@@ -757,3 +757,21 @@ CHART_DATA_RUN_SQL = _count_rows(
         ("segment_box_stats", SEGMENT_BOX_STATS_SQL),
     ]
 )
+STAFF_BASKET_STATS_SQL = WITH_ALL + """,
+orders AS (
+    SELECT channel, staff_id, time, count(*) AS lines, sum(quantity) AS quantity,
+        CAST(round(sum(quantity * price), 2) AS DECIMAL(18,2)) AS total
+    FROM channel_lines GROUP BY channel, time, id, store_id, staff_id, customer_id
+),
+per_staff AS (
+    SELECT channel, staff_id, CAST(date_trunc('month', time) AS DATE) AS month,
+        CAST(count(*) AS BIGINT) AS orders, CAST(sum(lines) AS BIGINT) AS lines,
+        CAST(sum(quantity) AS BIGINT) AS quantity,
+        CAST(round(sum(total), 2) AS DECIMAL(18,2)) AS revenue
+    FROM orders GROUP BY 1, 2, 3
+)
+SELECT channel, staff_id, month, orders, lines, quantity, revenue,
+    round(CAST(revenue AS DOUBLE) / orders, 6) AS avg_basket,
+    round(lines / orders, 6) AS avg_lines
+FROM per_staff
+"""

@@ -426,3 +426,8 @@ def monthly_new_returning(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_basket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, lines and average basket per channel, store and month."""
     return insights.store_basket_stats(channel_lines(spark, data_dir))
+
+
+def staff_basket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, lines and average basket per channel, staff member and month."""
+    return insights.staff_basket_stats(channel_lines(spark, data_dir))
