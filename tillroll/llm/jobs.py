@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontaminate, line_dedup, mixing, quality, simhash
+from tillroll.llm import decontaminate, language, line_dedup, mixing, private_data, quality, simhash, url_filter, vectors
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 QUALITY_THRESHOLD = 0.3
+URL_RULES = [
+    ("net/", url_filter.BLOCK),
+    ("example.net/en/", url_filter.ALLOW),
+    ("example.com/de/", url_filter.BLOCK),
+    ("org/fr/", url_filter.ALLOW),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +62,34 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources at fixed weights takes of every document."""
     mix = mixing.mix_sources(_table(spark, folder, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's address judged by the standing rules."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return url_filter.filter_urls(_table(spark, folder, "pages"), rules)
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings of equal label."""
+    return vectors.link_vectors(_table(spark, folder, "embeddings"))
+
+
+def private_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts by kind, a digest of its places, and all spans."""
+    found = private_data.private_spans(_table(spark, folder, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")
+    counts = [count(kind).alias(f"n_{name}") for kind, name in enumerate(private_data.KINDS[:4])]
+    return found.select(
+        "doc_id", *counts, F.sha2(private_data.spans_as_text(F.col("base")), 256).alias("base_sha256"),
+        private_data.spans_as_text(F.col("spans")).alias("spans"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = _fold("doc_id", 3) == 1
+    model = language.fit_from_table(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.language_of(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", "found.*")
