@@ -66,18 +66,22 @@ def repeated_runs(
     """Runs of lines that repeat earlier text: document key and an array ``runs`` of (first, last) lines."""
     windows = write_intermediate(line_windows(docs, min_words, id_column, text_column), "line-windows")
     place = F.struct(*KEY, "first", "last")
-    shared = (
+    # Both tables of counted marks are written before they are joined: Spark can
+    # then split the rows of a very common mark among tasks.
+    shared = write_intermediate(
         windows.groupBy("mark")
         .agg(F.min(place).alias("low"), F.max(place).alias("high"))
         .where(F.col("low") != F.col("high"))
-        .select("mark")
+        .select("mark"),
+        "line-marks",
     )
     hits = write_intermediate(windows.join(shared, "mark", "left_semi"), "line-hits")
-    origin = (
+    origin = write_intermediate(
         hits.groupBy("mark", "content")
         .agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
         .where(F.col("origin") != F.col("latest"))
-        .drop("latest")
+        .drop("latest"),
+        "line-origins",
     )
     inside = F.col("_id").eqNullSafe(F.col("origin._id")) & (F.col("_text") == F.col("origin._text"))
     later = (
