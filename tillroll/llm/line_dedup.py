@@ -29,12 +29,14 @@ KEY = ["_id", "_text"]
 
 def line_windows(docs: DataFrame, min_words: int, id_column: str, text_column: str) -> DataFrame:
     """All windows: document key, first and last line, fingerprint with its line, and content hash."""
+    # Numbered before the lines are split off, so that all lines of a row share its number.
+    rows = docs.select(
+        F.col(id_column).alias("_id"), F.col(text_column).alias("_whole"), F.monotonically_increasing_id().alias("_row")
+    )
     lines = (
-        docs.select(
-            F.col(id_column).alias("_id"),
-            F.xxhash64(text_column).alias("_text"),
-            F.monotonically_increasing_id().alias("_row"),
-            F.posexplode(F.split(F.col(text_column), "\n")).alias("line", "content"),
+        rows.select(
+            "_id", "_row", F.xxhash64("_whole").alias("_text"),
+            F.posexplode(F.split("_whole", "\n")).alias("line", "content"),
         )
         .select(
             *KEY, "_row", "line",

@@ -157,7 +157,10 @@ def _joined(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     labels = F.split("host", re.escape("."))
     hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     begins = F.filter(F.array(*[F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in lengths]), lambda p: p.startswith("/"))
-    keys = distinct.withColumn("_host", F.explode(hosts)).withColumn("_key", F.concat("_host", F.explode(begins)))
+    keys = (
+        distinct.withColumn("_host", F.explode(hosts)).withColumn("_path", F.explode(begins))
+        .withColumn("_key", F.concat("_host", "_path"))
+    )
     rank = F.struct(F.length("rule"), F.length("_host"))
     best = keys.join(rules, F.col("_key") == F.col("rule")).groupBy("host", "path").agg(
         F.max_by("rule", rank).alias("rule"), F.max_by("verdict", rank).alias("verdict")

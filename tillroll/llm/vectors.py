@@ -26,6 +26,7 @@ from tillroll.llm.components import connected_components
 from tillroll.session import write_intermediate
 
 BLOCK = 256
+APART = 0.8
 
 
 def usable(vector: Column) -> Column:
@@ -41,11 +42,20 @@ def _unit(vectors: pd.Series) -> np.ndarray:
 
 
 def choose_pivots(distinct: DataFrame, pivots: int, nearest: int) -> dict[int, np.ndarray]:
-    """For each vector length, up to ``pivots`` unit vectors chosen by a hash, those near few others first."""
+    """For each vector length, up to ``pivots`` unit vectors, those near few others first.
+
+    They come from a sample of eight times as many, chosen by a hash. Vectors
+    close to a pivot do not become one: pivots from one large group of near
+    copies would all be equally near to its members and tell them apart at random.
+    """
     chosen = {}
     for (length,) in distinct.select(F.size("vector")).distinct().limit(100).collect():
-        rows = distinct.where(F.size("vector") == length).orderBy(F.xxhash64("rep"), "rep").limit(pivots)
-        found = _unit(rows.select("vector").toPandas()["vector"])
+        rows = distinct.where(F.size("vector") == length).orderBy(F.xxhash64("rep"), "rep").limit(8 * pivots)
+        sample = _unit(rows.select("vector").toPandas()["vector"])
+        found = sample[:1]
+        for vector in sample[1:]:
+            if len(found) < pivots and (found @ vector).max() < APART:
+                found = np.vstack([found, vector])
         ranked = np.argsort(-(found @ found.T), axis=1, kind="stable")[:, :nearest]
         chosen[length] = found[np.argsort(np.bincount(ranked.ravel(), minlength=len(found)), kind="stable")]
     return chosen
