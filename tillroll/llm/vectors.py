@@ -66,15 +66,15 @@ def nearest_pivots(vector: Column, pivots: dict[int, np.ndarray], nearest: int)
 
     @F.pandas_udf(ArrayType(IntegerType()))
     def described(vectors: pd.Series) -> pd.Series:
-        found = pd.Series([np.zeros(1, np.int32)] * len(vectors), dtype=object)
+        found = [np.zeros(1, np.int32)] * len(vectors)
         lengths = vectors.map(len).to_numpy()
         for length in np.unique(lengths):
             if length in pivots:
                 at = np.flatnonzero(lengths == length)
                 order = np.argsort(-(_unit(vectors.iloc[at]) @ pivots[length].T), axis=1, kind="stable")
                 for i, row in zip(at, order[:, :nearest].astype(np.int32)):
-                    found.iloc[i] = row
-        return found
+                    found[i] = row
+        return pd.Series(found, dtype=object)
 
     return described(vector)
 
