@@ -2,9 +2,9 @@
 
 A heavy account is a customer with more cleaned sale lines than a threshold
 over all history. A handful of such accounts can hold a large share of all
-lines, so the split never partitions by customer: it aggregates lines per
-customer (map-side partial counts keep hot customers cheap) and joins the
-small set of heavy ids back.
+lines, so the split never partitions lines by customer: it counts lines per
+customer (partial counts in each task keep hot customers cheap), writes the
+short list of heavy ids, and joins it back.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import write_intermediate
+
 B2B = "B2B"
 B2C = "B2C"
 
@@ -28,12 +30,15 @@ def non_retail_customers(sales: DataFrame, line_threshold: int = 1000) -> DataFr
 def split_channels(sales: DataFrame, line_threshold: int = 1000) -> DataFrame:
     """Tag every cleaned line ``B2B`` (heavy account) or ``B2C``; rows are kept as they are.
 
-    The heavy-account table has at most one row per ``line_threshold`` lines,
-    so it is small next to the lines; Spark broadcasts it when its measured
-    size is under the broadcast threshold and shuffles otherwise.
+    The heavy-account table has at most one row per ``line_threshold`` lines.
+    It is written before the join, so Spark knows its size when it plans: it
+    broadcasts the list and leaves the lines where they are, and shuffles only
+    when the list exceeds the broadcast threshold. ``sales`` is read twice, so
+    callers pass lines that are already written.
     """
-    heavy = non_retail_customers(sales, line_threshold).select(
-        "customer_id", F.lit(True).alias("_heavy")
+    heavy = write_intermediate(
+        non_retail_customers(sales, line_threshold).select("customer_id", F.lit(True).alias("_heavy")),
+        "heavy-accounts",
     )
     tagged = sales.join(heavy, "customer_id", "left")
     return tagged.select(

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from tillroll.functions.scalars import MONEY, line_total, month_start, parse_us_date, round_money
 from tillroll.functions.subquery import one_row
 from tillroll.operators.charts import melt
+from tillroll.operators.quantiles import approx_grid, value_near
 
 
 def six_month_store_margin(lines: DataFrame, product: DataFrame, months: int = 6) -> DataFrame:
@@ -151,17 +152,9 @@ def approx_store_buyers(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
 def approx_box_stats(customer_totals: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles of customer quantity and revenue (values taken by the data)."""
     long = melt(customer_totals, ["quantity", "total"]).where(F.col("v").isNotNull())
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    q = long.groupBy("measure").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("v", probs, accuracy).alias("_q")
-    )
-    return q.select(
-        "measure",
-        "n",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
-    )
+    q = long.groupBy("measure").agg(F.count(F.lit(1)).alias("n"), approx_grid("v", accuracy).alias("_q"))
+    at = lambda p: value_near("_q", F.round((F.col("n") - 1) * F.lit(p)), "n")
+    return q.select("measure", "n", at(0.25).alias("q1"), at(0.5).alias("median"), at(0.75).alias("q3"))
 
 
 def monthly_new_returning(lines: DataFrame) -> DataFrame:

@@ -7,10 +7,9 @@ reuse, so they are replaced by order numbers 1..N per channel in time order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.ordering import sequence_rows
 from tillroll.session import write_intermediate
 
 ORDER_KEY = ["time", "id", "store_id", "staff_id", "customer_id"]
@@ -33,18 +32,25 @@ def assign_order_ids(lines: DataFrame) -> DataFrame:
     """Replace transaction ids with order numbers 1..N per channel.
 
     Orders are numbered by time, then transaction id, store, staff and
-    customer, so simultaneous orders get a reproducible number. Only the
-    distinct order headers are sorted (one row per order, not per line); the
-    numbers are joined back to every line on the full order key, which spreads
-    evenly even when one customer holds a large share of the lines. The lines
-    are written once to the shared checkpoint area, so the header branch and
-    the join branch read the same copy instead of recomputing the cleaning.
+    customer, so simultaneous orders get a reproducible number. Lines are
+    range-partitioned on that key, which keeps the lines of an order together
+    and leaves each partition with one slice of the order, and written once.
+    Orders are ranked within their slice; the number of orders in the slices
+    before it, a table as long as there are partitions, is added.
     """
-    lines = write_intermediate(lines, "channel-lines")
-    headers = lines.select("channel", *ORDER_KEY).distinct()
-    numbered = sequence_rows(headers, ORDER_KEY, partition_by=["channel"], name="_order")
+    key = [F.col(c) for c in ORDER_KEY]
+    ranged = write_intermediate(
+        lines.repartitionByRange("channel", *key).withColumn("_part", F.spark_partition_id()), "ordered-lines"
+    )
+    ranked = ranged.withColumn("_rank", F.dense_rank().over(Window.partitionBy("_part", "channel").orderBy(*key)))
+    earlier = Window.partitionBy("channel").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy("_part", "channel", *key).agg(F.lit(1).alias("_one"))
+        .groupBy("_part", "channel").agg(F.count("_one").alias("_orders"))
+        .select("_part", "channel", F.coalesce(F.sum("_orders").over(earlier), F.lit(0)).alias("_before"))
+    )
     return (
-        lines.join(numbered, ["channel", *ORDER_KEY])
-        .withColumn("id", F.col("_order"))
+        ranked.join(F.broadcast(offsets), ["_part", "channel"])
+        .withColumn("id", F.col("_rank") + F.col("_before"))
         .select(*LINE_COLUMNS)
     )

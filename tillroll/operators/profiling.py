@@ -82,8 +82,12 @@ def null_counts(df: DataFrame) -> DataFrame:
 
 
 def distinct_counts(df: DataFrame) -> DataFrame:
-    """Distinct values per column, null counting as one value; text compares exactly."""
-    long = _long_form(df, df.columns, as_text=True)
+    """Distinct values per column, null counting as one value; text compares exactly.
+
+    Timestamps are compared as instants: their local text repeats when clocks go back.
+    """
+    instants = {f.name: F.unix_micros(f.name) for f in df.schema.fields if isinstance(f.dataType, T.TimestampType)}
+    long = _long_form(df.withColumns(instants) if instants else df, df.columns, as_text=True)
     return (
         long.distinct()
         .groupBy("column")

@@ -64,7 +64,8 @@ def value_counts(df: DataFrame, value: str | Column, group_by: Sequence[str] = (
 
 
 def _fractions(probs: Sequence[float]) -> list[Fraction]:
-    return [Fraction(p).limit_denominator(10_000) for p in probs]
+    """Probabilities as the fractions they are written as, exact to nine decimals; 1/3 stays 1/3."""
+    return [Fraction(str(p)).limit_denominator(10**9) for p in probs]
 
 
 def positions_at(
@@ -181,6 +182,23 @@ def box_stats(df: DataFrame, value: str | Column, group_by: Sequence[str] = ())
     )
 
 
+GRID = 200
+
+
+def approx_grid(value: str | Column, accuracy: int) -> Column:
+    """Sketched quantiles of a column at ``GRID + 1`` evenly spaced probabilities."""
+    return F.percentile_approx(value, F.array(*[F.lit(i / GRID) for i in range(GRID + 1)]), accuracy)
+
+
+def value_near(grid: str, position: Column, n: str) -> Column:
+    """Value of an ``approx_grid`` closest to a zero-based position among ``n`` sorted values.
+
+    The sketch returns the value of rank ceil(p n). Half a position is added,
+    so that the rank asked for is never the one before or after by rounding.
+    """
+    return F.get(F.col(grid), F.round((position + F.lit(0.5)) / F.col(n) * GRID).cast("int"))
+
+
 def quantile_bins(
     df: DataFrame,
     value: str,

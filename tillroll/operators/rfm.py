@@ -18,32 +18,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.scalars import MONEY, regex_label, score_code, whole_days_between
+from tillroll.functions.scalars import MONEY, score_code, whole_days_between
 from tillroll.operators.ordering import sequence_rows
 from tillroll.operators.orders import ORDER_KEY
 from tillroll.operators.quantiles import (
+    approx_grid,
     attach,
     interpolate,
     materialise,
     positions_at,
     value_counts,
+    value_near,
 )
 
-# Segment labels by R (first digit) and F (second digit) score, first match wins.
-# The spellings, including "at_Risk" and "cant_loose", are the published labels.
-SEGMENT_RULES: list[tuple[str, str]] = [
-    (r"^[1-2][1-2]$", "hibernating"),
-    (r"^[1-2][3-4]$", "at_Risk"),
-    (r"^[1-2]5$", "cant_loose"),
-    (r"^3[1-2]$", "about_to_sleep"),
-    (r"^33$", "need_attention"),
-    (r"^[3-4][4-5]$", "loyal_customers"),
-    (r"^41$", "promising"),
-    (r"^51$", "new_customers"),
-    (r"^[4-5][2-3]$", "potential_loyalists"),
-    (r"^5[4-5]$", "champions"),
-]
-
 QUINTILES = [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
 
 
@@ -174,23 +161,44 @@ def approx_rfm_scores(rfm: DataFrame, accuracy: int = 10_000) -> DataFrame:
     R stays exact. Repeated edges are accepted.
     """
     rfm = materialise(rfm)
-    probs = F.array(*[F.lit(p) for p in (0.2, 0.4, 0.6, 0.8)])
-    edges = rfm.agg(
+    grids = rfm.agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(F.col("frequency").cast("double"), probs, accuracy).alias("_f"),
-        F.percentile_approx(F.col("monetary").cast("double"), probs, accuracy).alias("_m"),
-    ).select(
+        approx_grid(F.col("frequency").cast("double"), accuracy).alias("_f"),
+        approx_grid(F.col("monetary").cast("double"), accuracy).alias("_m"),
+    )
+    edge = lambda grid, j: value_near(grid, F.floor((F.col("n") - 1) * j / 5), "n")
+    edges = grids.select(
         "n",
-        *[F.col("_f")[j - 1].alias(f"f{j}") for j in range(1, 5)],
-        *[F.col("_m")[j - 1].alias(f"m{j}") for j in range(1, 5)],
+        *[edge("_f", j).alias(f"f{j}") for j in range(1, 5)],
+        *[edge("_m", j).alias(f"m{j}") for j in range(1, 5)],
     )
     return _scored(rfm, edges, checked=False)
 
 
-def rfm_segments(scores: DataFrame, rules: list[tuple[str, str]] = SEGMENT_RULES) -> DataFrame:
+def segment_label(recency: Column, frequency: Column) -> Column:
+    """Segment of a customer by R and F score; the spellings are the published labels.
+
+    Customers not seen for long (R 1 or 2) are told apart by how often they
+    used to come, recent ones (R 4 or 5) by how often they come already.
+    """
+    lost, fading, recent = recency <= 2, recency == 3, recency >= 4
+    return (
+        F.when(lost & (frequency == 5), "cant_loose")
+        .when(lost & (frequency >= 3), "at_Risk")
+        .when(lost, "hibernating")
+        .when(fading & (frequency <= 2), "about_to_sleep")
+        .when(fading & (frequency == 3), "need_attention")
+        .when(recent & frequency.isin(2, 3), "potential_loyalists")
+        .when((recency == 5) & (frequency >= 4), "champions")
+        .when(frequency >= 4, "loyal_customers")
+        .when(recency == 4, "promising")
+        .when(recency == 5, "new_customers")
+    )
+
+
+def rfm_segments(scores: DataFrame) -> DataFrame:
     """Add ``RFM`` (R digit then F digit) and its segment label; M is not used."""
-    code = score_code("R", "F")
-    return scores.withColumn("RFM", code).withColumn("segment", regex_label("RFM", rules))
+    return scores.withColumns({"RFM": score_code("R", "F"), "segment": segment_label(F.col("R"), F.col("F"))})
 
 
 def segment_count(segments: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import charts, cleaning, insights, profiling, rfm, summaries
 from tillroll.operators.channels import B2C, non_retail_customers, split_channels
 from tillroll.operators.orders import assign_order_ids
+from tillroll.session import write_intermediate
 from tillroll.sources.raw import read_raw
 
 AS_OF_YEAR = 2022
@@ -47,7 +48,7 @@ def sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_channels(sales(spark, data_dir), LINE_THRESHOLD)
+    return split_channels(write_intermediate(sales(spark, data_dir), "clean-sales"), LINE_THRESHOLD)
 
 
 def numbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
