@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import charts, cleaning, insights, profiling, rfm, summaries
+from tillroll.operators import charts, cleaning, comparisons, insights, profiling, rfm, summaries
 from tillroll.operators.channels import B2C, non_retail_customers, split_channels
 from tillroll.operators.orders import assign_order_ids
 from tillroll.session import write_intermediate
@@ -339,6 +339,21 @@ def staff_q1_commission(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.staff_q1_commission(channel_lines(spark, data_dir))
 
 
+def store_profit_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's share of the company's revenue and profit, last six months."""
+    return comparisons.store_profit_share(six_month_store_margin(spark, data_dir))
+
+
+def staff_q1_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and average revenue per employee, first quarter of 2022 against 2021."""
+    return comparisons.staff_quarter_comparison(staff_q1_commission(spark, data_dir))
+
+
+def first_sale_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products in the order of their first sale."""
+    return comparisons.first_sale_order(sales(spark, data_dir))
+
+
 def late_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines per export file and sale year, with lateness."""
     return insights.late_export_lines(read_raw(spark, data_dir, "pos_line"))
