@@ -12,6 +12,7 @@ surroundings is reported near the entity as well, and removed with it.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
@@ -85,8 +86,6 @@ def surroundings(text: str, entities: list[tuple[int, int, int]]) -> list[tuple[
 
 
 def _overlapping(entities: list[tuple[int, int, int]], word: re.Match) -> list[tuple[int, int, int]]:
-    from bisect import bisect_left
-
     after = bisect_left(entities, (word.end(),))
     return entities[max(0, after - 8) : after]
 
@@ -127,22 +126,33 @@ def disclosing_words(docs: DataFrame, nearby: DataFrame, threshold: float, least
     ``least_surroundings`` different surroundings, so copies of a text are no
     evidence.
     """
+    total = docs.count()
+
+    def disclosed(with_word: str) -> Column:
+        shared = F.log(F.col("together") * F.lit(float(total)) / (F.col("with_entity") * F.col(with_word)))
+        return shared / F.log(F.lit(float(total)) / F.col("with_entity"))
+
+    in_documents = F.count_distinct("id", "hash")
     pairs = nearby.groupBy("entity", "word").agg(
-        F.count_distinct("id", "hash").alias("together"), F.count_distinct("around").alias("surroundings")
+        in_documents.alias("together"), F.count_distinct("around").alias("surroundings")
+    )
+    entities = nearby.groupBy("entity").agg(in_documents.alias("with_entity"))
+    near_any = nearby.groupBy("word").agg(in_documents.alias("near_any"))
+    # A word is in at least as many documents as have it near an entity. Pairs that miss the
+    # threshold with that number miss it with the true one, so common words need no counting.
+    pairs = write_intermediate(
+        pairs.where(F.col("surroundings") >= least_surroundings).join(entities, "entity").join(near_any, "word")
+        .where((F.col("with_entity") < total) & (disclosed("near_any") >= threshold)),
+        "disclosure-pairs",
     )
-    pairs = write_intermediate(pairs.where(F.col("surroundings") >= least_surroundings), "disclosure-pairs")
-    entities = nearby.groupBy("entity").agg(F.count_distinct("id", "hash").alias("with_entity"))
     words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")
     with_word = (
         docs.select(words).join(pairs.select("word").distinct(), "word", "left_semi")
         .groupBy("word").agg(F.count(F.lit(1)).alias("with_word"))
     )
-    total = docs.count()
-    shared = F.log(F.col("together") * F.lit(float(total)) / (F.col("with_entity") * F.col("with_word")))
-    whole = F.log(F.lit(float(total)) / F.col("with_entity"))
     return (
-        pairs.join(entities, "entity").join(with_word, "word").where(F.col("with_entity") < total)
-        .select("entity", "word", (shared / whole).alias("disclosed")).where(F.col("disclosed") >= threshold)
+        pairs.join(with_word, "word").select("entity", "word", disclosed("with_word").alias("disclosed"))
+        .where(F.col("disclosed") >= threshold)
     )
 
 
