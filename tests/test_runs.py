@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.rows import product, products_df
+from tests.rows import line, lines_df, product, products_df
 from tillroll.operators import cleaning
 from tillroll.plans import runs
 from tillroll.sources.csv import write_csv_verified
@@ -41,6 +41,20 @@ def test_clean_run_writes_21_verified_tables(spark, data_root):
     assert len(charts) == 16 and charts["rfm_points"] == got["rfm"]
 
 
+def test_segments_follow_changed_exports(spark, data_root):
+    folder = tempfile.mkdtemp(prefix="tillroll-changed-")
+    for name in runs.RAW_SCHEMAS:
+        raw = runs.read_raw(spark, os.path.join(data_root, "sf0.001"), name)
+        raw.write.parquet(f"{folder}/{name}.parquet")
+    before = runs._clean_run(spark, folder)
+    assert runs._clean_run(spark, folder) == before
+    # One more buyer, made up for the test, arrives with a new file of the same table.
+    lines_df(spark, [line(customer=999_999)]).write.mode("append").parquet(f"{folder}/pos_line.parquet")
+    found = {r["output"]: r["rows"] for r in runs.rfm_segment_run(spark, folder).collect()}
+    assert runs._clean_run(spark, folder) != before
+    assert found["segment"] == spark.read.parquet(f"{before}/rfm").count() + 1
+
+
 def test_validation_counts_add_up(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     rows = runs.raw_sales_validation(spark, d).collect()

@@ -4,12 +4,15 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import line, lines_df
 from tillroll.operators import cleaning, summaries
 from tillroll.operators.channels import split_channels
 from tillroll.operators.orders import assign_order_ids
+from tillroll.plans import runs
+from tillroll.sources.tables import file_state, latest_run, resume_run
 from tillroll.streaming import ingest
 
 
@@ -56,6 +59,44 @@ def test_ingest_dedups_across_batches_and_resumes(spark):
     assert sorted(r[0] for r in first_seen) == ["8", "9"]
 
 
+def test_earliest_export_time_wins_in_any_order(spark):
+    later, sooner = [line(customer=1, exported=_at(9))], [line(customer=1, exported=_at(8))]
+    for order in ([later, sooner], [sooner, later], [later + sooner]):
+        root = tempfile.mkdtemp(prefix="tillroll-order-")
+        for i, rows in enumerate(order):
+            ingest.accept_batch(lines_df(spark, rows), i, root + "/lines")
+        found = ingest.accepted_lines(spark, root + "/lines").select(F.unix_seconds("exported_at")).collect()
+        assert [r[0] for r in found] == [_at(8).timestamp()]
+
+
+def test_only_touched_months_are_read(spark):
+    root = tempfile.mkdtemp(prefix="tillroll-months-")
+    ingest.accept_batch(lines_df(spark, [line(), line(date="1/7/2022")]), 0, root + "/lines")
+    held = ingest.read_committed(spark, root + "/lines", ingest.ACCEPTED_SCHEMA)
+    march = ingest.in_months_of(held, held.where("sale_month = '2022-03-01'"))
+    plan = march._jdf.queryExecution().executedPlan().toString()
+    assert march.count() == 1 and "sale_month" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_stopped_job_is_continued(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="tillroll-stopped-")
+    lines_df(spark, _nights()[0]).coalesce(1).write.parquet(folder + "/pos_line.parquet")
+    finish = runs.finish_run
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(runs, "finish_run", stop)
+    with pytest.raises(KeyboardInterrupt):
+        runs.stream_sales_ingest(spark, folder)
+    monkeypatch.setattr(runs, "finish_run", finish)
+    state = file_state(spark, [folder + "/pos_line.parquet"])
+    stopped = resume_run(spark, folder, "stream_ingest", state)
+    assert runs.stream_sales_ingest(spark, folder).count() == 2
+    assert latest_run(spark, folder, "stream_ingest", state) == stopped
+    assert resume_run(spark, folder, "stream_ingest", state) != stopped
+
+
 def test_replayed_batch_is_skipped(spark):
     root = tempfile.mkdtemp(prefix="tillroll-replay-")
     batch = lines_df(spark, _nights()[0])
@@ -71,7 +112,7 @@ def test_daily_totals_follow_late_lines_and_reclassification(spark):
     for i, n in enumerate(nights):
         _write(spark, src, f"n{i}", n)
     got = ingest.stream_daily_totals(
-        spark, src + "/*/*.parquet", root + "/lines", root + "/daily", root + "/ckpt", line_threshold=3
+        spark, src + "/*/*.parquet", root + "/lines", root + "/daily", root + "/ckpt", line_threshold=3, batch_bytes=1
     )
     everything = lines_df(spark, [r for n in nights for r in n])
     numbered = assign_order_ids(split_channels(cleaning.clean_sales(everything), 3))

@@ -9,6 +9,9 @@ complete. Each returns one row per written table with its row count.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from inspect import signature
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +20,7 @@ from tillroll.operators import charts, cleaning, rfm, summaries
 from tillroll.operators.channels import B2B, B2C, split_channels
 from tillroll.operators.orders import assign_order_ids
 from tillroll.sources.raw import LINE_SCHEMA, RAW_SCHEMAS, check_schema, read_raw, table_path
-from tillroll.sources.tables import finish_run, latest_run, start_run, write_verified
+from tillroll.sources.tables import file_state, finish_run, latest_run, resume_run, start_run, write_verified
 from tillroll.session import checkpoint_root, write_intermediate
 
 RESULT_SCHEMA = "output string, rows bigint"
@@ -58,6 +61,7 @@ def retail_clean_run(
     total_by_store. Tables written before a failure stay in place, but the
     run is not marked complete.
     """
+    made_from = _raw_state(spark, data_dir, as_of_year, line_threshold, as_of)
     raw = {name: read_raw(spark, data_dir, name) for name in RAW_SCHEMAS}
     customer = _materialise(cleaning.clean_customer(raw["pos_customer"], as_of_year))
     store = cleaning.clean_store(raw["pos_store"])
@@ -93,25 +97,41 @@ def retail_clean_run(
             tables.append((f"{prefix}_{name}", df.where(F.col("channel") == channel).drop("channel")))
     run_dir = start_run(spark, data_dir, "retail_clean")
     written = [(name, write_verified(df, f"{run_dir}/{name}")) for name, df in tables]
-    finish_run(spark, run_dir)
+    finish_run(spark, run_dir, made_from)
     return _result(spark, written)
 
 
-def _latest_or_new_clean_run(spark: SparkSession, data_dir: str) -> str:
-    run_dir = latest_run(spark, data_dir, "retail_clean")
+def _raw_state(spark: SparkSession, data_dir: str, *parameters) -> str:
+    """What a run over the raw exports is made from: the state of their files, and its parameters."""
+    return " ".join(map(str, [file_state(spark, [table_path(data_dir, n) for n in RAW_SCHEMAS]), *parameters]))
+
+
+def _up_to_date(spark: SparkSession, data_dir: str, job: str, made_from: str, run: Callable) -> str:
+    """Folder of a complete run of ``job`` made from the given input; runs the job if there is none."""
+    if latest_run(spark, data_dir, job, made_from) is None:
+        run(spark, data_dir)
+    run_dir = latest_run(spark, data_dir, job, made_from)
     if run_dir is None:
-        retail_clean_run(spark, data_dir).collect()
-        run_dir = latest_run(spark, data_dir, "retail_clean")
+        raise RuntimeError(f"the input of {job} changed while it ran")
     return run_dir
 
 
+def _clean_run(spark: SparkSession, data_dir: str) -> str:
+    defaults = [p.default for p in signature(retail_clean_run).parameters.values()][2:]
+    return _up_to_date(
+        spark, data_dir, "retail_clean", _raw_state(spark, data_dir, *defaults), retail_clean_run
+    )
+
+
 def rfm_segment_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RFM metrics of the latest cleaning run to scores, segments and segment counts.
+    """RFM metrics of a cleaning run to scores, segments and segment counts.
 
+    The cleaning run is the newest one made from the raw exports as they are
+    now; if there is none, the exports are cleaned first.
     Scores are materialised before anything is written, so a repeated
     quantile edge fails the run with no table written.
     """
-    clean_dir = _latest_or_new_clean_run(spark, data_dir)
+    clean_dir = _clean_run(spark, data_dir)
     metrics = spark.read.parquet(f"{clean_dir}/rfm")
     segments = _materialise(rfm.rfm_segments(rfm.rfm_scores(metrics)))
     counts = rfm.segment_count(segments)
@@ -120,17 +140,14 @@ def rfm_segment_run(spark: SparkSession, data_dir: str) -> DataFrame:
         ("segment", write_verified(segments, f"{run_dir}/segment")),
         ("segment_count", write_verified(counts, f"{run_dir}/segment_count")),
     ]
-    finish_run(spark, run_dir)
+    finish_run(spark, run_dir, clean_dir)
     return _result(spark, written)
 
 
 def chart_data_run(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
-    """Every B2C chart dataset, read from the latest cleaning and segmentation runs."""
-    clean_dir = _latest_or_new_clean_run(spark, data_dir)
-    segment_dir = latest_run(spark, data_dir, "rfm_segment")
-    if segment_dir is None:
-        rfm_segment_run(spark, data_dir).collect()
-        segment_dir = latest_run(spark, data_dir, "rfm_segment")
+    """Every B2C chart dataset, read from one cleaning run of the present exports and its segmentation."""
+    clean_dir = _clean_run(spark, data_dir)
+    segment_dir = _up_to_date(spark, data_dir, "rfm_segment", clean_dir, rfm_segment_run)
 
     def table(folder: str, name: str) -> DataFrame:
         return spark.read.parquet(f"{folder}/{name}")
@@ -274,22 +291,24 @@ def _export_glob(data_dir: str) -> str:
 
 
 def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the sale exports into a fresh accepted-lines table and return it."""
+    """Stream the sale exports into an accepted-lines table and return it; a stopped run is continued."""
     from tillroll.streaming.ingest import ingest_sales
 
-    run_dir = start_run(spark, data_dir, "stream_ingest")
+    made_from = file_state(spark, [table_path(data_dir, "pos_line")])
+    run_dir = resume_run(spark, data_dir, "stream_ingest", made_from)
     result = ingest_sales(
         spark, _export_glob(data_dir), f"{run_dir}/lines", f"{run_dir}/checkpoint"
     )
-    finish_run(spark, run_dir)
+    finish_run(spark, run_dir, made_from)
     return result
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the sale exports into fresh daily totals per channel and return them."""
+    """Stream the sale exports into daily totals per channel and return them; a stopped run is continued."""
     from tillroll.streaming.ingest import stream_daily_totals as run_stream
 
-    run_dir = start_run(spark, data_dir, "stream_daily")
+    made_from = file_state(spark, [table_path(data_dir, "pos_line")])
+    run_dir = resume_run(spark, data_dir, "stream_daily", made_from)
     result = run_stream(
         spark,
         _export_glob(data_dir),
@@ -297,5 +316,5 @@ def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{run_dir}/daily",
         f"{run_dir}/checkpoint",
     )
-    finish_run(spark, run_dir)
+    finish_run(spark, run_dir, made_from)
     return result

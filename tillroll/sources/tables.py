@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from tillroll.session import new_run_id, warehouse_dir
 
+RUN_SCHEMA = "run string, made_from string"
+
 
 def source_key(data_dir: str) -> str:
     """Short, stable folder name for a source folder."""
@@ -35,27 +37,58 @@ def start_run(spark: SparkSession, data_dir: str, job: str) -> str:
     return f"{job_root(spark, data_dir, job)}/{new_run_id()}"
 
 
-def finish_run(spark: SparkSession, run_dir: str) -> None:
-    """Record ``run_dir`` as complete."""
+def _record(spark: SparkSession, run_dir: str, state: str, made_from: str) -> None:
     root, run_id = run_dir.rsplit("/", 1)
-    spark.createDataFrame([(run_id,)], "run string").coalesce(1).write.mode("errorifexists").json(
-        f"{root}/_runs/{run_id}"
+    spark.createDataFrame([(run_id, made_from)], RUN_SCHEMA).coalesce(1).write.mode("errorifexists").json(
+        f"{root}/{state}/{run_id}"
     )
 
 
-def latest_run(spark: SparkSession, data_dir: str, job: str) -> str | None:
-    """Folder of the newest complete run of ``job``, or None."""
-    root = job_root(spark, data_dir, job)
+def _newest(spark: SparkSession, root: str, state: str, made_from: str | None) -> str | None:
     try:
-        runs = spark.read.schema("run string").json(f"{root}/_runs/*")
-        newest = runs.agg(F.max("run")).first()[0]
+        runs = spark.read.schema(RUN_SCHEMA).json(f"{root}/{state}/*")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
+    if made_from is not None:
+        runs = runs.where(F.col("made_from") == made_from)
+    return runs.agg(F.max("run")).first()[0]
+
+
+def finish_run(spark: SparkSession, run_dir: str, made_from: str = "") -> None:
+    """Record ``run_dir`` as complete; ``made_from`` says which input it was made from."""
+    _record(spark, run_dir, "_runs", made_from)
+
+
+def latest_run(spark: SparkSession, data_dir: str, job: str, made_from: str | None = None) -> str | None:
+    """Folder of the newest complete run of ``job`` (from the given input, if one is named), or None."""
+    root = job_root(spark, data_dir, job)
+    newest = _newest(spark, root, "_runs", made_from)
     return f"{root}/{newest}" if newest else None
 
 
+def resume_run(spark: SparkSession, data_dir: str, job: str, made_from: str) -> str:
+    """Folder of the newest run of ``job`` from this input if it was stopped, else of a new run.
+
+    For jobs that save their progress. Two runs of a job over one source must not overlap.
+    """
+    root = job_root(spark, data_dir, job)
+    newest = _newest(spark, root, "_started", made_from)
+    if newest and newest != _newest(spark, root, "_runs", made_from):
+        return f"{root}/{newest}"
+    run_dir = start_run(spark, data_dir, job)
+    _record(spark, run_dir, "_started", made_from)
+    return run_dir
+
+
+def file_state(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of the name, size and change time of every file under ``paths``; contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    digest = F.xxhash64("path", "length", "modificationTime")
+    return "-".join(map(str, files.agg(F.count("path"), F.bit_xor(digest)).first()))
+
+
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
     """Exact multiset equality of two tables with the same columns, in one shuffle.
 
