@@ -201,6 +201,21 @@ def rfm_segments(scores: DataFrame) -> DataFrame:
     return scores.withColumns({"RFM": score_code("R", "F"), "segment": segment_label(F.col("R"), F.col("F"))})
 
 
+def segment_migration(lines: DataFrame, earlier: str, as_of: str) -> DataFrame:
+    """Customers per pair of segments, as of ``earlier`` and as of ``as_of``.
+
+    The earlier segments use only lines from before that day's midnight;
+    ``from_segment`` is null for customers who had none.
+    """
+    segments = lambda part, day: rfm_segments(rfm_scores(rfm_metrics(part, day)))
+    before = segments(lines.where(F.col("time") < F.lit(earlier).cast("timestamp_ntz")), earlier)
+    return (
+        segments(lines, as_of).select("customer_id", F.col("segment").alias("to_segment"))
+        .join(before.select("customer_id", F.col("segment").alias("from_segment")), "customer_id", "left")
+        .groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))
+    )
+
+
 def segment_count(segments: DataFrame) -> DataFrame:
     """Customers per non-empty segment."""
     return segments.groupBy("segment").agg(F.count(F.lit(1)).alias("count"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import charts, cleaning, comparisons, insights, profiling, rfm, summaries
+from tillroll.operators import baskets, charts, cleaning, comparisons, forecast, insights, profiling, rfm, summaries
 from tillroll.operators.channels import B2C, non_retail_customers, split_channels
 from tillroll.operators.orders import assign_order_ids
 from tillroll.session import write_intermediate
@@ -20,6 +20,7 @@ from tillroll.sources.raw import read_raw
 AS_OF_YEAR = 2022
 LINE_THRESHOLD = 1000
 AS_OF = "2022-05-01"
+QUARTER_BEFORE = "2022-02-01"
 
 
 # ----------------------------------------------------------------------------
@@ -354,6 +355,26 @@ def first_sale_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.first_sale_order(sales(spark, data_dir))
 
 
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How B2C customers moved between segments over the last quarter."""
+    return rfm.segment_migration(b2c(channel_lines(spark, data_dir)), QUARTER_BEFORE, AS_OF)
+
+
+def store_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue per store for the next four weeks, tested on the last four."""
+    return forecast.store_sales_forecast(sales(spark, data_dir))
+
+
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders by number of lines and by quantity, per channel and store."""
+    return baskets.basket_sizes(channel_lines(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that share B2C orders, with confidence and lift."""
+    return baskets.bought_together(b2c(channel_lines(spark, data_dir)))
+
+
 def late_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines per export file and sale year, with lateness."""
     return insights.late_export_lines(read_raw(spark, data_dir, "pos_line"))

@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.operators import charts, cleaning, rfm, summaries
+from tillroll.operators import charts, cleaning, comparisons, insights, rfm, summaries
 from tillroll.operators.channels import B2B, B2C, split_channels
 from tillroll.operators.orders import assign_order_ids
-from tillroll.sources.raw import LINE_SCHEMA, RAW_SCHEMAS, check_schema, read_raw, table_path
+from tillroll.plans import jobs
+from tillroll.sources.csv import read_csv_exports
+from tillroll.sources.raw import LINE_SCHEMA, RAW_SCHEMAS, SALE_COLUMNS, check_schema, read_raw, table_path
 from tillroll.sources.tables import file_state, finish_run, latest_run, resume_run, start_run, write_verified
 from tillroll.session import checkpoint_root, write_intermediate
 
@@ -183,6 +185,44 @@ def chart_data_run(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFr
     return _result(spark, written)
 
 
+def management_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables that answer the management brief: data relations, customers, results, loyalty and staff.
+
+    All come from one state of the raw exports: the run fails if their files
+    change while it reads them.
+    """
+    made_from = _raw_state(spark, data_dir)
+    run_dir = start_run(spark, data_dir, "management_report")
+    written = []
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        written.append((name, write_verified(df, f"{run_dir}/{name}")))
+        return spark.read.schema(df.schema).parquet(f"{run_dir}/{name}")
+
+    lines = jobs.channel_lines(spark, data_dir)
+    b2c_lines = jobs.b2c(lines)
+    buyers = summaries.total_by_customer(lines, jobs.customers(spark, data_dir))
+    segments = rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(b2c_lines, jobs.AS_OF)))
+    write("segment_count", rfm.segment_count(segments))
+    write("orphan_key_counts", jobs.orphan_key_counts(spark, data_dir))
+    write("age_gender_profile", charts.age_gender_profile(jobs.b2c(buyers)))
+    margins = write("six_month_store_margin", insights.six_month_store_margin(lines, jobs.products(spark, data_dir)))
+    write("store_profit_share", comparisons.store_profit_share(margins))
+    write("monthly_cohort_retention", insights.monthly_cohort_retention(b2c_lines))
+    staff = write("staff_q1_commission", insights.staff_q1_commission(lines))
+    write("staff_q1_comparison", comparisons.staff_quarter_comparison(staff))
+    if _raw_state(spark, data_dir) != made_from:
+        raise RuntimeError("the raw exports changed while the report was made")
+    finish_run(spark, run_dir, made_from)
+    return _result(spark, written)
+
+
+def clean_csv_exports(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Cleaned sale lines of several CSV exports, read as one table."""
+    columns = T.StructType([f for f in LINE_SCHEMA.fields if f.name in SALE_COLUMNS])
+    return cleaning.clean_sales(read_csv_exports(spark, paths, columns))
+
+
 def sales_export_ingest(spark: SparkSession, data_dir: str, line_threshold: int = 1000) -> DataFrame:
     """Clean, split and number the sale exports; write lines partitioned by channel and sale year.
 
@@ -222,7 +262,6 @@ def validate_sale_lines(raw: DataFrame) -> DataFrame:
     earliest copy of each sale is found with an aggregate, not a window.
     """
     from tillroll.operators.cleaning import SALE_IDENTITY, convert_sale_lines
-    from tillroll.sources.raw import SALE_COLUMNS
 
     raw_columns = [c.name for c in LINE_SCHEMA.fields]
     copies = raw.groupBy(*raw_columns).agg(F.count(F.lit(1)).alias("_copies"))

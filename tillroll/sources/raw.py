@@ -7,8 +7,6 @@ changed type fails at read time instead of deep inside a job.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -126,24 +124,3 @@ def check_schema(df: DataFrame, expected: T.StructType) -> DataFrame:
     if problems:
         raise ValueError("input does not match its declared schema: " + "; ".join(problems))
     return df.select(*[f.name for f in expected.fields])
-
-
-def read_csv(spark: SparkSession, paths: str | Iterable[str], schema: T.StructType) -> DataFrame:
-    """Read comma-separated exports with a header, quoted fields and a declared schema.
-
-    Several paths (for example one export per year) are read as one table;
-    ``enforceSchema=False`` makes Spark check each file's header against the
-    declared column names.
-    """
-    if isinstance(paths, str):
-        paths = [paths]
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("mode", "FAILFAST")
-        .csv(list(paths))
-    )
