@@ -21,7 +21,8 @@ JOBS = [
     jobs.product_mix, jobs.sales_by_group_category, jobs.sales_by_cost_bin,
     jobs.six_month_store_margin, jobs.monthly_cohort_retention, jobs.staff_q1_commission,
     jobs.late_export_lines, jobs.approx_store_buyers, jobs.approx_box_stats,
-    jobs.channel_reconciliation, jobs.distinct_values,
+    jobs.channel_reconciliation, jobs.distinct_values, jobs.basket_size_distribution,
+    jobs.products_bought_together, jobs.segment_migration, jobs.store_sales_forecast,
     merge.sales_export_merge, runs.sales_export_ingest, runs.raw_sales_validation,
     runs.verified_export, runs.stream_sales_ingest, runs.stream_daily_totals,
 ]
