@@ -193,3 +193,26 @@ def test_quotations_are_linked_and_taken_out(spark):
     assert [found[1, t]["depth"] for t in range(4)] == [0, 1, 2, 1] and {found[1, t]["thread"] for t in range(4)} == {0}
     assert [found[2, t]["reply_to"] for t in range(3)] == [None] * 3 and found[2, 1]["text"] is None
     assert quotes.link_quotations(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_one_long_conversation_is_spread_over_ranges(spark):
+    # Invented mails: everybody says "hello" and quotes it, so one line of one conversation has all rows.
+    mails = [(1, t, "ann", f"hello\nmail {t}\n> hello" + (f"\n> mail {t - 3}" if t % 5 == 0 and t >= 3 else "")) for t in range(300)]
+    mails += [(None, 0, "bob", "hello")] * 2
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        rows = quotes.link_quotations(spark.createDataFrame(mails, "conv_id long, turn long, role string, text string")).collect()
+    finally:
+        spark.conf.set(setting, before)
+    linked = {r["turn"]: r for r in rows if r["conv_id"] == 1}
+    parents, threads = {}, {}
+    for t in range(300):
+        # "hello" was last said one mail ago; a tie of one line each goes to the later mail.
+        parents[t] = t - 1 if t else None
+        threads[t] = 0
+    assert {t: r["reply_to"] for t, r in linked.items()} == parents
+    assert {t: r["thread"] for t, r in linked.items()} == threads
+    assert [linked[t]["position"] for t in range(300)] == list(range(1, 301))
+    assert sorted(r["position"] for r in rows if r["conv_id"] is None) == [1, 2]

@@ -6,13 +6,19 @@ without marks, case and spacing is hashed line by line and looked up among the
 unquoted lines of earlier messages of the same conversation. The message that
 explains most of the least deeply quoted lines is the one replied to.
 
-All steps are DataFrame operations. Lines meet by conversation and hash, so one
-that starts a third of all conversations meets only its own, and each place of
-a line is read once, never paired with all others.
+All steps are DataFrame operations. Lines meet by conversation and hash, and
+each place of a line is read once, never paired with all others. Where the order
+of messages counts, rows are cut into ranges of that order, and each range gets
+what the ranges before it hand on. A conversation that holds a third of all
+messages is thus spread over many tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,13 +47,44 @@ def message_lines(messages: DataFrame) -> DataFrame:
     )
 
 
+def _in_ranges(rows: DataFrame, *order: str) -> DataFrame:
+    """Rows written in ranges of ``order``, numbered in ``_part``; rows that tie in it share a range."""
+    return write_intermediate(rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "ranges")
+
+
+def _with_earlier_ranges(
+    ranges: DataFrame, keys: list[str], measure: Column, combine: Callable[[str], Column], name: str
+) -> DataFrame:
+    """Add ``name``: ``measure`` of the same group combined over all earlier ranges, null if there are none.
+
+    Only the first group of a range can have begun before it, so what is handed
+    on has at most one row per range.
+    """
+    there = [f"_{k}" for k in keys]
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(t)) for k, t in zip(keys, there)])
+    begun = ranges.groupBy("_part").agg(F.min(F.struct(*keys)).alias("key")).select("key.*").distinct().toDF(*there)
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = (
+        ranges.join(F.broadcast(begun), same, "left_semi")
+        .groupBy("_part", *keys).agg(measure.alias("_measure"))
+        .select("_part", *keys, combine("_measure").over(before).alias(name))
+        .where(F.col(name).isNotNull())
+        .toDF("_to", *there, name)
+    )
+    return ranges.join(F.broadcast(handed_on), (F.col("_part") == F.col("_to")) & same, "left").drop("_to", *there)
+
+
 def reply_links(messages: DataFrame) -> DataFrame:
     """The message each one replies to: conv, turn, ``parent`` and the number of ``quoted`` lines found in it."""
+    lines = write_intermediate(
+        message_lines(messages.where(F.col("conv").isNotNull() & F.col("turn").isNotNull())), "message-lines"
+    )
     # Each line is credited to the latest earlier message that said it.
-    earlier = Window.partitionBy("conv", "hash").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    said = F.max(F.when(F.col("level") == 0, F.col("turn")))
+    earlier = Window.partitionBy("_part", "conv", "hash").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
     credited = (
-        message_lines(messages.where(F.col("conv").isNotNull() & F.col("turn").isNotNull()))
-        .withColumn("parent", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier))
+        _with_earlier_ranges(_in_ranges(lines, "conv", "hash", "turn"), ["conv", "hash"], said, F.max, "_said")
+        .withColumn("parent", F.coalesce(said.over(earlier), "_said"))
         .where((F.col("level") > 0) & F.col("parent").isNotNull())
     )
     # The first quote level was written by the message replied to; deeper ones only pass through it.
@@ -103,14 +140,20 @@ def link_quotations(
             "conv", "turn", F.coalesce("_up", "up").alias("up"), (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth")
         )
     threads = links.join(chains, ["conv", "turn"])
-    order = Window.partitionBy("conv").orderBy("thread", "turn", "role", "text")
-    return (
+    order = ["thread", "turn", "role", "text"]
+    linked = (
         messages.join(threads, ["conv", "turn"], "left")
         .select(
             "conv", "turn", "role", unquoted(F.col("text")).alias("text"), F.col("parent").alias("reply_to"),
             F.coalesce("quoted", F.lit(0)).alias("quoted_lines"), F.coalesce("up", "turn").alias("thread"),
             F.coalesce("depth", F.lit(0)).alias("depth"),
         )
-        .withColumn("position", F.row_number().over(order))
+    )
+    ranges = _in_ranges(linked, "conv", *order)
+    place = F.row_number().over(Window.partitionBy("_part", "conv").orderBy(*order))
+    return (
+        _with_earlier_ranges(ranges, ["conv"], F.count(F.lit(1)), F.sum, "_before")
+        .withColumn("position", place + F.coalesce("_before", F.lit(0)))
+        .drop("_part", "_before")
         .withColumnsRenamed({"conv": conversation_column, "turn": turn_column, "role": role_column, "text": text_column})
     )
