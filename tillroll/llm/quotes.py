@@ -140,20 +140,26 @@ def link_quotations(
             "conv", "turn", F.coalesce("_up", "up").alias("up"), (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth")
         )
     threads = links.join(chains, ["conv", "turn"])
-    order = ["thread", "turn", "role", "text"]
-    linked = (
-        messages.join(threads, ["conv", "turn"], "left")
+    turns = (
+        messages.groupBy("conv", "turn").agg(F.count(F.lit(1)).alias("rows")).join(threads, ["conv", "turn"], "left")
         .select(
-            "conv", "turn", "role", unquoted(F.col("text")).alias("text"), F.col("parent").alias("reply_to"),
-            F.coalesce("quoted", F.lit(0)).alias("quoted_lines"), F.coalesce("up", "turn").alias("thread"),
-            F.coalesce("depth", F.lit(0)).alias("depth"),
+            "conv", "turn", "rows", F.col("parent").alias("reply_to"), F.coalesce("quoted", F.lit(0)).alias("quoted_lines"),
+            F.coalesce("up", "turn").alias("thread"), F.coalesce("depth", F.lit(0)).alias("depth"),
         )
     )
-    ranges = _in_ranges(linked, "conv", *order)
-    place = F.row_number().over(Window.partitionBy("_part", "conv").orderBy(*order))
+    # Turns are put in order without their texts; a message then takes its place among the rows of its turn.
+    before = Window.partitionBy("_part", "conv").orderBy("thread", "turn").rowsBetween(Window.unboundedPreceding, -1)
+    placed = _with_earlier_ranges(_in_ranges(turns, "conv", "thread", "turn"), ["conv"], F.sum("rows"), F.sum, "_earlier").select(
+        F.struct("conv", "turn").alias("key"), "reply_to", "quoted_lines", "thread", "depth",
+        (F.coalesce(F.sum("rows").over(before), F.lit(0)) + F.coalesce("_earlier", F.lit(0))).alias("_before"),
+    )
+    # A struct as the key also joins rows without a conversation or turn.
+    in_turn = F.row_number().over(Window.partitionBy("key").orderBy("role", "text"))
     return (
-        _with_earlier_ranges(ranges, ["conv"], F.count(F.lit(1)), F.sum, "_before")
-        .withColumn("position", place + F.coalesce("_before", F.lit(0)))
-        .drop("_part", "_before")
-        .withColumnsRenamed({"conv": conversation_column, "turn": turn_column, "role": role_column, "text": text_column})
+        messages.select(F.struct("conv", "turn").alias("key"), "role", "text").join(placed, "key")
+        .withColumn("position", F.col("_before") + in_turn)
+        .select(
+            F.col("key.conv").alias(conversation_column), F.col("key.turn").alias(turn_column), F.col("role").alias(role_column),
+            unquoted(F.col("text")).alias(text_column), "reply_to", "quoted_lines", "thread", "depth", "position",
+        )
     )
