@@ -65,7 +65,11 @@ def total_by_product(lines: DataFrame, product: DataFrame) -> DataFrame:
     Revenue uses the price charged on each line, not the list price. Products
     missing from the catalogue drop out; an id with k catalogue rows gives k rows.
     """
-    sold = lines.groupBy("channel", "product_id").agg(*_sales_measures())
+    return with_catalogue(lines.groupBy("channel", "product_id").agg(*_sales_measures()), product)
+
+
+def with_catalogue(sold: DataFrame, product: DataFrame) -> DataFrame:
+    """Totals per channel and ``product_id`` with the product's catalogue attributes."""
     dim = product.select(
         F.col("id").alias("product_id"),
         "group",
@@ -101,7 +105,11 @@ def total_by_customer(lines: DataFrame, customer: DataFrame) -> DataFrame:
     Aggregating first keeps a heavy account to one row before the join, so it
     never skews the join partitions.
     """
-    bought = lines.groupBy("channel", "customer_id").agg(*_sales_measures())
+    return with_demographics(lines.groupBy("channel", "customer_id").agg(*_sales_measures()), customer)
+
+
+def with_demographics(bought: DataFrame, customer: DataFrame) -> DataFrame:
+    """Totals per channel and ``customer_id`` with what is known of the customer."""
     dim = customer.select(F.col("id").alias("customer_id"), "store", "gender", "since", "age")
     return bought.join(dim, "customer_id").select(
         "channel", "customer_id", "quantity", "total", "store", "gender", "since", "age"
@@ -117,6 +125,11 @@ def total_by_store(lines: DataFrame, store: DataFrame) -> DataFrame:
     measures = lines.groupBy("channel", "store_id").agg(
         *_sales_measures(), F.count_distinct("customer_id").alias("customers")
     )
+    return with_store_attributes(measures, store)
+
+
+def with_store_attributes(measures: DataFrame, store: DataFrame) -> DataFrame:
+    """Totals and buyers per channel and ``store_id`` with the store's attributes."""
     dim = store.select(
         F.col("id").alias("store_id"),
         "type",

@@ -288,6 +288,22 @@ def validate_sale_lines(raw: DataFrame) -> DataFrame:
     return ok_rows.unionByName(dup_rows).unionByName(rejected)
 
 
+def one_row_a_line(counted: DataFrame, share: int = 10_000) -> DataFrame:
+    """Every row as often as its ``lines`` says, without that column.
+
+    Copies are made in shares that are first spread over all tasks, so a line
+    exported a billion times is not written by one of them.
+    """
+    columns = [c for c in counted.columns if c != "lines"]
+    shares = counted.withColumn("_share", F.explode(F.sequence(F.lit(0), F.floor((F.col("lines") - 1) / share))))
+    return (
+        shares.repartition(*columns, "_share")
+        .withColumn("_copies", F.least(F.lit(share), F.col("lines") - F.col("_share") * share))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+        .select(*columns)
+    )
+
+
 def raw_sales_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count raw lines by outcome per export file and quarantine every non-ok line.
 
@@ -298,12 +314,7 @@ def raw_sales_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     check_schema(spark.read.parquet(path), LINE_SCHEMA)
     judged = write_intermediate(validate_sale_lines(read_raw(spark, data_dir, "pos_line")), "judged-lines")
     run_dir = start_run(spark, data_dir, "sales_validation")
-    # One quarantine row per rejected or duplicate raw line, raw columns kept.
-    quarantine = judged.where(F.col("reason") != "ok").select(
-        *[c.name for c in LINE_SCHEMA.fields],
-        "reason",
-        F.explode(F.sequence(F.lit(1), F.col("lines"))).alias("copy"),
-    ).drop("copy")
+    quarantine = one_row_a_line(judged.where(F.col("reason") != "ok"))
     quarantine.write.mode("errorifexists").partitionBy("reason").parquet(f"{run_dir}/quarantine")
     finish_run(spark, run_dir)
     return judged.groupBy("export_file", "reason").agg(F.sum("lines").cast(T.LongType()).alias("lines"))
@@ -357,3 +368,16 @@ def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     finish_run(spark, run_dir, made_from)
     return result
+
+
+def stream_late_line_alerts(spark: SparkSession, data_dir: str, max_days: int = 1) -> DataFrame:
+    """Stream the sale exports and return the lines that came late; a stopped run is continued."""
+    from tillroll.streaming.alerts import alert_late_lines
+
+    made_from = f"{file_state(spark, [table_path(data_dir, 'pos_line')])} {max_days}"
+    run_dir = resume_run(spark, data_dir, "late_line_alerts", made_from)
+    result = alert_late_lines(
+        spark, _export_glob(data_dir), f"{run_dir}/lines", f"{run_dir}/alerts", f"{run_dir}/checkpoint", max_days
+    )
+    finish_run(spark, run_dir, made_from)
+    return result
