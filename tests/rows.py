@@ -49,3 +49,8 @@ def stores_df(spark, rows):
 
 def employees_df(spark, rows):
     return spark.createDataFrame(rows, EMPLOYEE_SCHEMA)
+
+
+def rows(df, *columns):
+    """Rows of a result as tuples in a fixed order."""
+    return sorted((tuple(r) for r in df.select(*columns or df.columns).collect()), key=str)

@@ -5,15 +5,11 @@ from decimal import Decimal as D
 
 import pytest
 
-from tests.rows import customer, customers_df, line, lines_df, product, products_df, store, stores_df
+from tests.rows import customer, customers_df, line, lines_df, product, products_df, rows, store, stores_df
 from tillroll.operators import charts, cleaning, profiling, summaries
 from tillroll.operators.channels import split_channels
 
 
-def rows(df, *columns):
-    return sorted((tuple(r) for r in df.select(*columns or df.columns).collect()), key=str)
-
-
 @pytest.fixture(scope="module")
 def lines(spark):
     """Customer 1 has three lines and is a heavy account above two; customer 2 has two, customer 3 one."""
