@@ -77,27 +77,25 @@ def test_groups_of_copies_blank_and_null_texts(spark):
 
 
 def plain_line_dedup(docs, least):
-    """Windows compared one by one in order of (id, line)."""
-    first, kept = {}, {}
-    for doc_id, text in sorted(docs):
-        lines = text.split("\n")
-        gone, filled = set(), [i for i, line in enumerate(lines) if line.split()]
-        for at, start in enumerate(filled):
-            window, count = [], 0
-            for i in filled[at:]:
-                window.append(i)
-                count += len(lines[i].split())
-                if count >= least:
+    """Every line compared with all earlier ones, and each match extended line by line."""
+    texts = {doc_id: text.split("\n") for doc_id, text in docs}
+    places = [(d, [i for i, line in enumerate(texts[d]) if line.split()]) for d in sorted(texts)]
+    starts = [(d, filled, at) for d, filled in places for at in range(len(filled))]
+    gone = {d: set() for d in texts}
+    for here, (d, filled, at) in enumerate(starts):
+        for e, others, start in starts[:here]:
+            count = 0
+            for i, j in zip(filled[at:], others[start:]):
+                if texts[d][i].strip() != texts[e][j].strip():
                     break
-            if count < least:
-                continue
-            place = first.setdefault(tuple(lines[i].strip() for i in window), (doc_id, start, window[-1]))
-            if place[0] != doc_id:
-                gone |= set(range(start, window[-1] + 1))
-            elif place[1] != start:
-                gone |= set(range(max(start, place[2] + 1), window[-1] + 1))
-        kept[doc_id] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
-    return kept
+                count += len(texts[d][i].split())
+                if count >= least:
+                    gone[d] |= set(range(max(filled[at], j + 1) if d == e else filled[at], i + 1))
+    for d, filled in places:
+        for i, j in zip(filled, filled[1:]):
+            if {i, j} <= gone[d]:
+                gone[d] |= set(range(i, j))
+    return {d: "\n".join(line for i, line in enumerate(lines) if i not in gone[d]) for d, lines in texts.items()}
 
 
 def test_line_dedup_matches_brute_force(spark):
@@ -111,6 +109,14 @@ def test_line_dedup_matches_brute_force(spark):
     assert found == plain_line_dedup(texts, 50)
 
 
+def test_line_dedup_extends_matches_to_their_last_line(spark):
+    start, tail = words(64, 1), "\n".join(words(n, n) for n in (4, 3, 20, 1, 21))
+    docs = [(1, start), (2, f"{start}\n{tail}"), (3, f"{start}\n\n{tail}"), (4, f"{start}\n{tail}\n{words(9, 2)}"), (5, tail)]
+    found = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(table(spark, docs)).collect()}
+    # The tail alone has 49 words; it goes only where it follows the passage as in an earlier text.
+    assert found == {1: start, 2: tail, 3: "", 4: words(9, 2), 5: tail}
+
+
 def test_line_dedup_keeps_odd_rows_and_columns(spark):
     passage = words(60, 1)
     docs = table(spark, [(1, passage), (2, passage), (3, None), (4, ""), (5, words(49, 2)), (6, words(49, 2)), (1, passage), (None, passage)])

@@ -1,15 +1,17 @@
 """Removal of passages that repeat earlier text, by winnowing over line hashes.
 
-Every line is hashed, and a window is the shortest run of whole lines from a
-given line on that holds at least ``min_words`` words. The smallest line hash
-of a window is its fingerprint: equal passages of that length always hold an
-equal window and so share a fingerprint, however much text surrounds them.
+Every line is hashed, and a window is the shortest run of whole lines that
+starts or ends at a given line and holds at least ``min_words`` words. The
+smallest line hash of a window is its fingerprint: equal passages of that length
+always hold an equal window and so share a fingerprint, however much text
+surrounds them.
 
 Fingerprints that stand in one place only, which most do, are dropped. At the
 others, whole windows are compared and matched to their first occurrence; the
-matched windows that touch or overlap are merged, which extends each match to
-both sides as far as the texts agree. These runs are deleted wherever they are
-not the first.
+matched windows that touch or overlap are merged. Of an agreeing passage, the
+windows that start at its lines reach its first line and those that end at them
+its last, so each match extends to both sides as far as the texts agree. These
+runs are deleted wherever they are not the first.
 
 All steps are DataFrame operations. Places of a fingerprint are joined to one
 first place each, never to each other, so a passage in a third of all
@@ -18,7 +20,7 @@ documents costs one row per document that has it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.session import write_intermediate
@@ -28,7 +30,7 @@ KEY = ["_id", "_text"]
 
 
 def line_windows(docs: DataFrame, min_words: int, id_column: str, text_column: str) -> DataFrame:
-    """All windows: document key, first and last line, fingerprint with its line, and content hash."""
+    """All windows: document key, first and last line, the line with words before, fingerprint and content hash."""
     # Numbered before the lines are split off, so that all lines of a row share its number.
     rows = docs.select(
         F.col(id_column).alias("_id"), F.col(text_column).alias("_whole"), F.monotonically_increasing_id().alias("_row")
@@ -47,18 +49,30 @@ def line_windows(docs: DataFrame, min_words: int, id_column: str, text_column: s
     )
     by_line = Window.partitionBy("_row").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
     ahead = Window.partitionBy("_row").orderBy("before").rangeBetween(0, min_words - 1)
+    behind = Window.partitionBy("_row").orderBy("through").rangeBetween(1 - min_words, 0)
+
+    def window(lines_of: WindowSpec) -> Column:
+        return F.struct(
+            F.min("line").over(lines_of).alias("first"),
+            F.max("line").over(lines_of).alias("last"),
+            F.min("above").over(lines_of).alias("above"),
+            F.min("hash").over(lines_of).alias("mark"),
+            F.xxhash64(F.collect_list("hash").over(lines_of)).alias("content"),
+        )
+
+    # A window that ends at a line and is too short without it also starts at its first line.
     return (
         lines.withColumn("before", F.coalesce(F.sum("words").over(by_line), F.lit(0)))
+        .withColumn("above", F.coalesce(F.max("line").over(by_line), F.lit(-1)))
+        .withColumn("through", F.col("before") + F.col("words"))
         .select(
             *KEY,
-            F.col("line").alias("first"),
-            F.max("line").over(ahead).alias("last"),
-            F.min("hash").over(ahead).alias("mark"),
-            F.xxhash64(F.collect_list("hash").over(ahead)).alias("content"),
-            F.sum("words").over(ahead).alias("words"),
+            F.when(F.sum("words").over(ahead) >= min_words, window(ahead)).alias("starting"),
+            F.when(F.sum("words").over(behind) - F.col("words") >= min_words, window(behind)).alias("ending"),
         )
-        .where(F.col("words") >= min_words)
-        .drop("words")
+        .select(*KEY, F.explode(F.array("starting", "ending")).alias("window"))
+        .where(F.col("window").isNotNull())
+        .select(*KEY, "window.*")
     )
 
 
@@ -89,14 +103,15 @@ def repeated_runs(
     later = (
         hits.join(origin, ["mark", "content"])
         .withColumn("first", F.when(inside, F.greatest("first", F.col("origin.last") + 1)).otherwise(F.col("first")))
+        .withColumn("above", F.when(inside, F.greatest("above", F.col("origin.last"))).otherwise(F.col("above")))
         .where((~inside | (F.col("last") > F.col("origin.last"))) & (F.col("first") <= F.col("last")))
-        .select(*KEY, "first", "last")
+        .select(*KEY, "first", "last", "above")
     )
     in_order = Window.partitionBy(*KEY).orderBy("first", "last")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return (
         later.withColumn("reached", F.max("last").over(so_far))
-        .withColumn("starts", F.coalesce(F.col("first") > F.col("reached") + 1, F.lit(True)).cast("int"))
+        .withColumn("starts", F.coalesce(F.col("above") > F.col("reached"), F.lit(True)).cast("int"))
         .withColumn("run", F.sum("starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*KEY, "run")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
