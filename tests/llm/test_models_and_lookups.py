@@ -178,6 +178,21 @@ def test_disclosing_words_are_found_and_removed(spark):
     assert "[email]" in clean[0] and "Zebrano" not in clean[0] and clean[400] is None and clean[10] == rows[6][1]
 
 
+def test_disclosing_words_are_found_anywhere_in_a_document(spark):
+    # Invented people: the first is named far from the address, the second beside three mentions in one document.
+    rows = [(i, f"Zebrano {text('aeiou', 40, i)} zoe@mail.example.com {text('klmno', 40, i)} by Zebrano.") for i in range(6)]
+    rows += [(6, " ".join(f"{text('aeiou', 40, i)} Quillor ann@mail.example.com" for i in range(20, 23)) + f" {text('aeiou', 40, 9)} Quillor")]
+    # Copies of one text are no evidence against its words.
+    rows += [(i, f"{text('bcdfg', 40, 1)} copied@mail.example.com") for i in range(7, 12)]
+    rows += [(i, f"{text('prstu', 20, i)} by") for i in range(20, 300)]
+    clean = {r["doc_id"]: r["text"] for r in private_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, said in rows:
+        expected = said.replace("Zebrano", "").replace("Quillor", "")
+        for name in ("zoe", "ann", "copied"):
+            expected = expected.replace(f"{name}@mail.example.com", "[email]")
+        assert clean[i] == expected
+
+
 def test_quotations_are_linked_and_taken_out(spark):
     # Invented mails: the last two both answer the first.
     mails = [

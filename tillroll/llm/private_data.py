@@ -2,11 +2,12 @@
 
 Mail addresses, IP addresses, card numbers and phone numbers are found by
 their form. Removing them is not enough if other words still tell who is
-meant. For every such entity and every word near it, counts over the whole
-corpus say how much of the information that identifies the entity the word
-carries: their pointwise mutual information as a share of what would identify
-the entity outright. A word reaching the threshold in enough different
-surroundings is reported near the entity as well, and removed with it.
+meant. For every such entity and every word of the documents that hold it,
+counts of documents over the whole corpus say how much of the information that
+identifies the entity the word carries: their pointwise mutual information as a
+share of what would identify the entity outright. A word reaching the threshold
+in enough different surroundings is reported wherever it stands in the documents
+that hold the entity, and removed with it.
 """
 
 from __future__ import annotations
@@ -71,18 +72,27 @@ def _at_most_255(part: str) -> bool:
     return len(part) < 3 or len(part) == 3 and part <= "255"
 
 
-def surroundings(text: str, entities: list[tuple[int, int, int]]) -> list[tuple[int, int, str, int, int]]:
-    """Words near each entity: entity hash, hash of the surroundings, word, start, end."""
-    words = []
+def words_between(text: str, entities: list[tuple[int, int, int]]) -> list[tuple[int, int, str]]:
+    """Words that are no part of an entity, in order: start, end, word in lower case."""
+    return [
+        (word.start(), word.end(), word[0].lower()) for word in WORD_FORM.finditer(text)
+        if not any(s < word.end() and word.start() < e for s, _, e in _overlapping(entities, word))
+    ]
+
+
+def surroundings(
+    text: str, entities: list[tuple[int, int, int]], words: list[tuple[int, int, str]]
+) -> list[tuple[int, int, list[str]]]:
+    """Each mention of an entity: hash of the entity, hash of its surroundings, and the words in these."""
+    mentions = []
     for start, kind, end in entities:
         low, high = max(0, start - NEAR), end + NEAR
-        identity = _signed(f"{kind}:{text[start:end].lower()}")
-        around = _signed(text[low:start] + "\n" + text[end:high])
-        for word in WORD_FORM.finditer(text, low, min(high, len(text))):
-            cut = word.start() == low > 0 and text[low - 1].isalpha() or word.end() == high < len(text) and text[high].isalpha()
-            if not cut and not any(s < word.end() and word.start() < e for s, _, e in _overlapping(entities, word)):
-                words.append((identity, around, word[0].lower(), word.start(), word.end()))
-    return words
+        near = words[bisect_left(words, (low,)) : bisect_left(words, (high,))]
+        mentions.append((
+            _signed(f"{kind}:{text[start:end].lower()}"), _signed(text[low:start] + "\n" + text[end:high]),
+            list({word for _, stop, word in near if stop <= high}),
+        ))
+    return mentions
 
 
 def _overlapping(entities: list[tuple[int, int, int]], word: re.Match) -> list[tuple[int, int, int]]:
@@ -96,64 +106,88 @@ def _signed(text: str) -> int:
 
 
 SPAN = "struct<start: int, kind: int, end: int>"
-NEARBY = "struct<entity: long, around: long, word: string, start: int, end: int>"
+MENTION = "struct<entity: long, around: long, near: array<string>>"
+PLACE = "struct<start: int, end: int, word: string>"
+ROWS_AT_ONCE = 200
 
 
 def find_in_table(docs: DataFrame) -> DataFrame:
-    """Entities and their surroundings per row of ``id`` and ``text``, with a hash of the text."""
+    """Entities per row of ``id`` and ``text``, with a hash of the text; where there are any, also the words."""
 
     def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (b.iloc[at : at + ROWS_AT_ONCE] for b in batches for at in range(0, len(b), ROWS_AT_ONCE)):
             texts = [t or "" for t in batch["text"]]
             base = [find_entities(t) for t in texts]
-            near = [surroundings(t, found) for t, found in zip(texts, base)]
+            words = [words_between(t, found) if found else [] for t, found in zip(texts, base)]
+            mentions = [surroundings(*row) for row in zip(texts, base, words)]
+            named = lambda names, rows: [[dict(zip(names, x)) for x in row] for row in rows]
             yield pd.DataFrame({
-                "id": batch["id"], "hash": batch["hash"],
-                "base": [[dict(zip(("start", "kind", "end"), s)) for s in found] for found in base],
-                "near": [[dict(zip(("entity", "around", "word", "start", "end"), w)) for w in found] for found in near],
+                "id": batch["id"].array, "hash": batch["hash"].array,
+                "base": named(("start", "kind", "end"), base),
+                "mentions": named(("entity", "around", "near"), mentions),
+                "words": named(("start", "end", "word"), words),
             })
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.select("id", F.xxhash64("text").alias("hash"), "text").mapInPandas(
-        searched, f"id {kind}, hash long, base array<{SPAN}>, near array<{NEARBY}>"
+        searched, f"id {kind}, hash long, base array<{SPAN}>, mentions array<{MENTION}>, words array<{PLACE}>"
     )
 
 
-def disclosing_words(docs: DataFrame, nearby: DataFrame, threshold: float, least_surroundings: int) -> DataFrame:
-    """Pairs of entity and word where the word gives the entity away, with the share ``disclosed``.
+def disclosing_words(docs: DataFrame, found: DataFrame, threshold: float, least_surroundings: int) -> DataFrame:
+    """Words that give away an entity of a document: ``doc`` (id and hash), ``entity``, ``word`` and the share ``disclosed``.
 
-    ``nearby`` has one row per word near an entity. A pair needs at least
-    ``least_surroundings`` different surroundings, so copies of a text are no
-    evidence.
+    Entity and word are counted together once per document. A pair needs at
+    least ``least_surroundings`` different surroundings of the entity, so copies
+    of a text are no evidence: one for each document with both, or those that
+    the word itself stands in.
     """
     total = docs.count()
-
-    def disclosed(with_word: str) -> Column:
-        shared = F.log(F.col("together") * F.lit(float(total)) / (F.col("with_entity") * F.col(with_word)))
-        return shared / F.log(F.lit(float(total)) / F.col("with_entity"))
-
-    in_documents = F.count_distinct("id", "hash")
-    pairs = nearby.groupBy("entity", "word").agg(
-        in_documents.alias("together"), F.count_distinct("around").alias("surroundings")
+    doc = F.struct("id", "hash").alias("doc")
+    mentions = found.select(doc, F.explode("mentions").alias("m")).select("doc", "m.*")
+    entities = (
+        mentions.groupBy("entity")
+        .agg(F.count_distinct("doc").alias("with_entity"), F.count_distinct("around").alias("surroundings"))
+        .where((F.col("surroundings") >= least_surroundings) & (F.col("with_entity") < total))
+        .drop("surroundings")
     )
-    entities = nearby.groupBy("entity").agg(in_documents.alias("with_entity"))
-    near_any = nearby.groupBy("word").agg(in_documents.alias("near_any"))
-    # A word is in at least as many documents as have it near an entity. Pairs that miss the
-    # threshold with that number miss it with the true one, so common words need no counting.
-    pairs = write_intermediate(
-        pairs.where(F.col("surroundings") >= least_surroundings).join(entities, "entity").join(near_any, "word")
-        .where((F.col("with_entity") < total) & (disclosed("near_any") >= threshold)),
-        "disclosure-pairs",
+    holders = write_intermediate(
+        mentions.join(entities, "entity").groupBy("doc", "entity", "with_entity").agg(F.min("around").alias("around")),
+        "entity-holders",
     )
+    # No word is with an entity more often than the entity occurs. A word in more documents than this misses the threshold.
+    most = lambda with_entity: F.lit(float(total) ** (1 - threshold) * (1 + 1e-9)) * F.pow(with_entity, F.lit(threshold))
+    largest = holders.agg(F.max("with_entity")).first()[0] or 0
     words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")
-    with_word = (
-        docs.select(words).join(pairs.select("word").distinct(), "word", "left_semi")
-        .groupBy("word").agg(F.count(F.lit(1)).alias("with_word"))
+    rare = write_intermediate(
+        docs.where(F.lit(largest > 0)).select(words).groupBy("word").agg(F.count(F.lit(1)).alias("with_word"))
+        .where(F.col("with_word") <= most(F.lit(largest))),
+        "rare-words",
+    )
+    said = write_intermediate(
+        found.select(doc, "words").join(holders.select("doc").distinct(), "doc", "left_semi")
+        .select("doc", F.explode(F.array_distinct("words.word")).alias("word")),
+        "words-with-entities",
+    )
+    together = write_intermediate(
+        said.join(rare, "word").join(holders, "doc").where(F.col("with_word") <= most(F.col("with_entity"))),
+        "words-and-entities",
+    )
+    near = (
+        mentions.select("entity", "around", F.explode("near").alias("word"))
+        .groupBy("entity", "word").agg(F.count_distinct("around").alias("near"))
+        .where(F.col("near") >= least_surroundings)
     )
-    return (
-        pairs.join(with_word, "word").select("entity", "word", disclosed("with_word").alias("disclosed"))
+    shared = F.log(F.col("together") * F.lit(float(total)) / (F.col("with_entity") * F.col("with_word")))
+    pairs = (
+        together.groupBy("entity", "word", "with_entity", "with_word")
+        .agg(F.count_distinct("doc").alias("together"), F.count_distinct("around").alias("surroundings"))
+        .join(near, ["entity", "word"], "left")
+        .where((F.col("surroundings") >= least_surroundings) | F.col("near").isNotNull())
+        .select("entity", "word", (shared / F.log(F.lit(float(total)) / F.col("with_entity"))).alias("disclosed"))
         .where(F.col("disclosed") >= threshold)
     )
+    return together.select("doc", "entity", "word").distinct().join(pairs, ["entity", "word"])
 
 
 def private_spans(
@@ -173,11 +207,14 @@ def private_spans(
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     found = write_intermediate(find_in_table(docs), "private-spans")
-    nearby = found.select("id", "hash", F.explode("near").alias("n")).select("id", "hash", "n.*")
-    disclosing = write_intermediate(disclosing_words(docs, nearby, threshold, least_surroundings), "disclosing-words")
+    disclosing = disclosing_words(docs, found, threshold, least_surroundings).select("doc", "word").distinct()
+    disclosing = write_intermediate(disclosing, "disclosing-words")
     terms = (
-        nearby.join(disclosing, ["entity", "word"])
-        .groupBy(F.col("id").alias("_id"), F.col("hash").alias("_hash"))
+        found.select(F.struct("id", "hash").alias("doc"), "words")
+        .join(disclosing.select("doc").distinct(), "doc", "left_semi")
+        .select("doc", F.explode("words").alias("w")).select("doc", "w.*")
+        .join(disclosing, ["doc", "word"])
+        .groupBy(F.col("doc.id").alias("_id"), F.col("doc.hash").alias("_hash"))
         .agg(F.collect_set(F.struct("start", F.lit(TERM).alias("kind"), "end")).alias("terms"))
     )
     same = F.col("id").eqNullSafe(F.col("_id")) & F.col("hash").eqNullSafe(F.col("_hash"))
