@@ -210,9 +210,23 @@ def test_quotations_are_linked_and_taken_out(spark):
     assert quotes.link_quotations(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_whole_passages_are_linked_before_single_lines(spark):
+    # Invented mails that all end in one signature; the fourth breaks the lines it quotes anew.
+    sign = "Kind regards\nThe tea club"
+    mails = [
+        (1, 1, "ann", f"Shall we meet on Monday?\n{sign}"), (1, 2, "ann", f"Bring cups.\n{sign}"),
+        (1, 3, "bob", "Yes.\n> Shall we meet on Monday?\n> Kind regards\n>\n> The tea club"),
+        (1, 4, "cy", "No.\n> Shall we meet\n> on Monday? Kind regards\n> The tea club"),
+    ]
+    found = quotes.link_quotations(spark.createDataFrame(mails, "conv_id long, turn long, role string, text string"))
+    assert {r["turn"]: (r["reply_to"], r["quoted_lines"]) for r in found.collect()} == {1: (None, 0), 2: (None, 0), 3: (1, 3), 4: (1, 3)}
+
+
 def test_one_long_conversation_is_spread_over_ranges(spark):
     # Invented mails: everybody says "hello" and quotes it, so one line of one conversation has all rows.
-    mails = [(1, t, "ann", f"hello\nmail {t}\n> hello" + (f"\n> mail {t - 3}" if t % 5 == 0 and t >= 3 else "")) for t in range(300)]
+    # Some quote all of the mail three before, some its lines in another order.
+    quoted = lambda t: {0: f"> hello\n> mail {t - 3}", 1: f"> mail {t - 3}\n> hello"}.get(t % 5 if t >= 3 else None, "> hello")
+    mails = [(1, t, "ann", f"hello\nmail {t}\n{quoted(t)}") for t in range(300)]
     mails += [(None, 0, "bob", "hello")] * 2
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
     before = spark.conf.get(setting)
@@ -224,8 +238,9 @@ def test_one_long_conversation_is_spread_over_ranges(spark):
     linked = {r["turn"]: r for r in rows if r["conv_id"] == 1}
     parents, threads = {}, {}
     for t in range(300):
-        # "hello" was last said one mail ago; a tie of one line each goes to the later mail.
-        parents[t] = t - 1 if t else None
+        # A mail quoted as a whole is the one answered. Otherwise "hello" was last said one mail ago,
+        # and a tie of one line each goes to the later mail.
+        parents[t] = (t - 3 if t % 5 == 0 else t - 1) if t else None
         threads[t] = 0
     assert {t: r["reply_to"] for t, r in linked.items()} == parents
     assert {t: r["thread"] for t, r in linked.items()} == threads

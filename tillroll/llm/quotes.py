@@ -2,9 +2,10 @@
 
 Mail and forum messages repeat what they answer in lines marked with ``>``,
 once per level. Each run of lines of one level is a quoted passage. Its text
-without marks, case and spacing is hashed line by line and looked up among the
-unquoted lines of earlier messages of the same conversation. The message that
-explains most of the least deeply quoted lines is the one replied to.
+without marks, case and spacing is hashed as a whole and looked up among the
+unquoted passages of earlier messages of the same conversation. Passages that
+nobody wrote as a whole, such as shortened ones, are looked up line by line. The
+message that explains most of the least deeply quoted lines is the one replied to.
 
 All steps are DataFrame operations. Lines meet by conversation and hash, and
 each place of a line is read once, never paired with all others. Where the order
@@ -37,13 +38,32 @@ def normalised(line: Column) -> Column:
     return F.btrim(F.regexp_replace(F.lower(F.regexp_replace(line, MARKS, "")), r"\s+", " "))
 
 
+def _passages(lines: Column) -> Column:
+    """Runs of lines of one level, from an array of lines with ``place``, ``level`` and ``said``."""
+    starts = F.filter(
+        F.sequence(F.lit(0), F.size(lines) - 1),
+        lambda i: (i == 0) | (F.get(lines, i)["level"] != F.get(lines, F.greatest(i - 1, F.lit(0)))["level"]),
+    )
+    ends = F.concat(F.slice(starts, 2, F.size(lines)), F.array(F.size(lines)))
+    return F.transform(F.arrays_zip(starts.alias("start"), ends.alias("end")), lambda run: F.slice(lines, run["start"] + 1, run["end"] - run["start"]))
+
+
 def message_lines(messages: DataFrame) -> DataFrame:
-    """Lines with words of each message: conversation, turn, place, level, hash."""
+    """Lines with words of each message: conversation, turn, place, level, hash, and hash of the whole passage."""
+    lines = F.filter(
+        F.transform(
+            F.split("text", "\r?\n"),
+            lambda line, i: F.struct(i.alias("place"), quote_level(line).alias("level"), normalised(line).alias("said")),
+        ),
+        lambda line: line["said"] != "",
+    )
+    # As the only element of an array, the lines are worked out once and not for each place that reads them.
     return (
-        messages.select("conv", "turn", F.posexplode(F.split("text", "\r?\n")).alias("place", "line"))
-        .select("conv", "turn", "place", quote_level(F.col("line")).alias("level"), normalised(F.col("line")).alias("said"))
-        .where(F.col("said") != "")
-        .select("conv", "turn", "place", "level", F.xxhash64("said").alias("hash"))
+        messages.select("conv", "turn", F.explode(F.array(lines)).alias("lines"))
+        .where(F.size("lines") > 0)
+        .select("conv", "turn", F.explode(_passages(F.col("lines"))).alias("lines"))
+        .select("conv", "turn", F.xxhash64(F.array_join("lines.said", " ")).alias("passage"), F.explode("lines").alias("line"))
+        .select("conv", "turn", "line.place", "line.level", F.xxhash64("line.said").alias("hash"), "passage")
     )
 
 
@@ -74,17 +94,28 @@ def _with_earlier_ranges(
     return ranges.join(F.broadcast(handed_on), (F.col("_part") == F.col("_to")) & same, "left").drop("_to", *there)
 
 
+def _credited(lines: DataFrame, key: str, name: str) -> DataFrame:
+    """Add ``name``: the latest earlier turn of the conversation with an unquoted line of the same ``key``."""
+    said = F.max(F.when(F.col("level") == 0, F.col("turn")))
+    earlier = Window.partitionBy("_part", "conv", key).orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    ranges = _in_ranges(lines, "conv", key, "turn")
+    return (
+        _with_earlier_ranges(ranges, ["conv", key], said, F.max, "_before")
+        .withColumn(name, F.coalesce(said.over(earlier), "_before"))
+        .drop("_part", "_before")
+    )
+
+
 def reply_links(messages: DataFrame) -> DataFrame:
     """The message each one replies to: conv, turn, ``parent`` and the number of ``quoted`` lines found in it."""
     lines = write_intermediate(
         message_lines(messages.where(F.col("conv").isNotNull() & F.col("turn").isNotNull())), "message-lines"
     )
-    # Each line is credited to the latest earlier message that said it.
-    said = F.max(F.when(F.col("level") == 0, F.col("turn")))
-    earlier = Window.partitionBy("_part", "conv", "hash").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    # A passage is credited to the latest earlier message that wrote all of it, or else each line to the latest that said it.
+    by_passage = _credited(lines, "passage", "_wrote")
     credited = (
-        _with_earlier_ranges(_in_ranges(lines, "conv", "hash", "turn"), ["conv", "hash"], said, F.max, "_said")
-        .withColumn("parent", F.coalesce(said.over(earlier), "_said"))
+        _credited(by_passage, "hash", "_said")
+        .withColumn("parent", F.coalesce("_wrote", "_said"))
         .where((F.col("level") > 0) & F.col("parent").isNotNull())
     )
     # The first quote level was written by the message replied to; deeper ones only pass through it.
@@ -118,7 +149,8 @@ def link_quotations(
     ``position`` from 1 in the order of reading: threads by their start, then
     message by message, always after the one replied to.
 
-    A line said more than once is credited to the latest message that said it.
+    A passage written more than once is credited to the latest message that wrote
+    it, and so is a line of a passage that no message wrote as a whole.
     A null or empty text stays and quotes nothing; a message that only quotes
     has an empty text. Rows without a conversation or turn are never linked.
     Repeated rows are kept. Other columns are not read.
