@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontaminate, language, line_dedup, mixing, private_data, quality, simhash, url_filter, vectors
+from tillroll.llm import decontaminate, language, line_dedup, mixing, private_data, quality, simhash, url_filter, vectors, warc
+from tillroll.session import scratch_dir
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -93,3 +94,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit_from_table(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language.language_of(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", "found.*")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What the archives say about every page, after writing all pages and reading them back."""
+    pages, archives = _table(spark, folder, "pages"), scratch_dir(spark, "page-archives")
+    warc.write_archives(pages, archives)
+    number = lambda name: F.col(name).cast(pages.schema["page_id"].dataType).alias(name if name != "page" else "page_id")
+    return warc.read_archives(spark, archives, with_payload=False).select(
+        number("page"), "payload_bytes", "payload_digest", "record_type", number("refers_to"), "url"
+    )
