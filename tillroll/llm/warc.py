@@ -158,8 +158,8 @@ def write_archives(
     Of pages with equal texts of at least ``least_bytes`` bytes, the one with
     the largest id is stored; the others refer to it. Archives hold about
     ``archive_bytes`` of text each, in the order of ids. The dictionary is
-    learned from a passage of each of ``sampled_records`` pages, chosen by a
-    hash; it affects sizes only. Null texts are written as empty ones, pages
+    learned from a passage of each of about ``sampled_records`` pages (never
+    more), chosen by a hash; it affects sizes only. Null texts are written as empty ones, pages
     without an id are always stored, and a page that occurs twice gets two
     records. An empty table gives archives without records. Other columns are
     not read.
@@ -171,16 +171,17 @@ def write_archives(
     again = write_intermediate(revisits(pages, least_bytes), "archive-revisits")
     passage = 16 * dictionary_bytes // 100
     place = F.pmod(F.xxhash64("page", "content"), F.greatest(F.lit(1), F.octet_length("payload") - passage)).cast("int")
+    total, count = pages.agg(F.sum(F.octet_length("payload")), F.count(F.lit(1))).first()
+    chance = F.shiftrightunsigned(F.xxhash64("content", "page"), 11) / F.lit(float(1 << 53))
     sample = (
-        pages.orderBy(F.xxhash64("content", "page"), "page").limit(sampled_records)
+        pages.where(chance * count < sampled_records).limit(sampled_records)
         .select("page", "url", F.substring("payload", place + 1, F.lit(passage)).alias("payload")).toPandas()
     )
     when = (captured or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     dictionary = learn_dictionary(
         [record(str(p), u, bytes(x), None, when) for p, u, x in sample.itertuples(index=False)], dictionary_bytes
     )
-    total = pages.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
-    archives = -(-total // archive_bytes) or 1
+    archives = -(-(total or 0) // archive_bytes) or 1
     # Dealt alike, both sides are joined without another shuffle of the texts.
     rows = (
         pages.repartition(archives, "page", "content")
