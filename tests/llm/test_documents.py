@@ -1,9 +1,11 @@
 """Operators on documents against brute force over small built texts. All texts are made up."""
 
 import random
-from itertools import combinations
+import re
+from itertools import combinations, product
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -53,7 +55,9 @@ def test_fingerprint_is_the_majority_of_shingle_hashes(text):
     assert simhash.text_fingerprint(text, 4) == plain_fingerprint(text)
 
 
-def test_anchor_covering_finds_every_close_pair(spark):
+@pytest.mark.parametrize("parts", [2, 3])
+def test_anchor_covering_finds_every_close_pair(spark, monkeypatch, parts):
+    monkeypatch.setattr(simhash, "search_cost", lambda count, max_bits, tried: tried != parts)
     random.seed(2)
     prints = [random.getrandbits(64) for _ in range(60)]
     for value in prints[:40]:
@@ -66,6 +70,11 @@ def test_anchor_covering_finds_every_close_pair(spark):
     assert {tuple(sorted(r)) for r in found.collect()} == expected and len(expected) > 100
 
 
+def test_comparisons_grow_slower_than_the_square():
+    cost = lambda count: min(count * simhash.search_cost(count, 4, parts) for parts in (2, 3))
+    assert all(cost(10 * count) < 50 * cost(count) for count in (10**5, 10**6, 10**7, 10**8))
+
+
 def test_groups_of_copies_blank_and_null_texts(spark):
     long = words(400, 7)
     docs = table(spark, [(5, long), (3, long.upper()), (9, None), (8, ""), (7, " \n"), (1, words(50, 8)), (1, words(50, 8))])
@@ -149,6 +158,56 @@ def test_decontamination_tolerates_substitutions_and_spares_clean_text(spark):
     assert decontaminate.leaked_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def plain_leaks(docs, items, masks=decontaminate.MASKS, stretch=13):
+    found = set()
+    for doc, text in docs:
+        ours = re.findall(r"\w+", text.lower())
+        for item, other in items:
+            theirs = re.findall(r"\w+", other.lower())
+            width = min(stretch, len(theirs))
+            for (here, a), (there, b) in product(enumerate(ours), enumerate(theirs)):
+                same = [here + i < len(ours) and there + i < len(theirs) and ours[here + i] == theirs[there + i] for i in range(10)]
+                if any(all(same[i] for i, bit in enumerate(mask) if bit == "1") and max(here + len(mask) - len(ours), there + len(mask) - len(theirs)) <= 0 for mask in masks):
+                    for back in range(min(here, there, width - 8) + 1):
+                        pairs = zip(ours[here - back : here - back + width], theirs[there - back : there - back + width])
+                        if sum(x == y for x, y in pairs) >= np.ceil(width * 0.8):
+                            found.add((doc, item))
+    return found
+
+
+@pytest.mark.parametrize("most", [10**6, 0])
+def test_decontamination_matches_brute_force(spark, monkeypatch, most):
+    monkeypatch.setattr(decontaminate, "BROADCAST_SEEDS", most)
+    random.seed(12)
+    items = [(i, words(random.randrange(8, 40), 100 + i)) for i in range(12)]
+    docs = []
+    for i in range(60):
+        passage = random.choice(items)[1].split()
+        start = random.randrange(len(passage) - 7)
+        passage = [w if random.random() < 0.85 else "new" for w in passage[start : start + random.randrange(8, 30)]]
+        docs.append((i, " ".join([words(random.randrange(1, 9), i), *passage, words(random.randrange(1, 9), -i)])))
+    found = decontaminate.leaked_passages(table(spark, docs), spark.createDataFrame(items, "item_id long, text string"))
+    expected = plain_leaks(docs, items)
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected and 10 < len(expected) < 60
+
+
+def test_decontamination_with_long_items(spark):
+    items = [(i, words(2000, i)) for i in range(60)]
+    docs = table(spark, [(i, f"{words(30, -i)} {' '.join(text.split()[900:950])}") for i, text in items])
+    found = decontaminate.leaked_passages(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, i) for i, _ in items}
+
+
+def test_documents_of_equal_size_are_taken_equally_often():
+    rng = np.random.default_rng(9)
+    rows = pd.DataFrame({"id": range(200), "size": [10, 20] * 100, "chance": 0.3})
+    taken = np.zeros(200)
+    for _ in range(1000):
+        settled = mixing._settle_bucket(rows.assign(place=rng.random(200), draw=rng.random(200)))
+        taken[settled["id"]] += settled["chance"]
+    assert np.all(abs(taken / 1000 - 0.3) < 0.07)
+
+
 def test_rounding_keeps_the_weighted_sum_and_is_fair():
     random.seed(4)
     sizes = [random.randrange(0, 90) for _ in range(200)]

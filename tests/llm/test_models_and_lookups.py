@@ -40,6 +40,18 @@ def test_codewords_differ_in_many_bits():
     code = language.codewords(6, 15)
     assert min((code[a] != code[b]).sum() for a in range(6) for b in range(a)) >= 5
     assert (abs(code.sum(0)) < 6).all()
+    for count in (2, 8, 9, 40, 200):
+        code = language.codewords(count, language.code_length(count))
+        assert min((code[:a] != code[a]).sum(1).min() for a in range(1, count)) >= 5
+
+
+def test_every_language_is_learned_however_many_there_are(spark):
+    random.seed(11)
+    sounds = {f"l{i}": "".join(random.sample("abcdefghijklmnopqrstuvwxyz", 6)) for i in range(30)}
+    rows = [(i, text(sounds[lang], 30, i), lang) for i, lang in enumerate(list(sounds) * 8)]
+    model = language.fit_from_table(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most_documents=100)
+    assert model.languages == sorted(sounds)
+    assert np.mean([model.predict(text(s, 40, 1))[0] == lang for lang, s in sounds.items()]) > 0.8
 
 
 def prose(seed):
@@ -110,6 +122,30 @@ def test_urls_are_judged_by_the_longest_rule(spark, monkeypatch):
     assert url_filter.filter_urls(pages.limit(3), rules.limit(0)).select("rule", "verdict").distinct().collect() == [(None, "allow")]
 
 
+@pytest.mark.parametrize("most", [10**6, 1])
+def test_length_of_url_rules_is_counted_in_characters(spark, monkeypatch, most):
+    monkeypatch.setattr(url_filter, "MOST_RULES", most)
+    rules = spark.createDataFrame([("a.b.c/x", "allow"), ("b.c/xéé", "block"), (None, "block")], "rule string, verdict string")
+    pages = spark.createDataFrame([(1, "http://a.b.c/xéé"), (2, "http://b.c/xéé")], "page_id long, url string")
+    assert {r["page_id"]: r["verdict"] for r in url_filter.filter_urls(pages, rules).collect()} == {1: "allow", 2: "block"}
+    with pytest.raises(ValueError, match="no slash"):
+        url_filter.filter_urls(pages, spark.createDataFrame([("b.c", "block")], "rule string, verdict string"))
+
+
+def test_a_dense_pivot_list_is_dealt_over_several_tasks(spark):
+    rows = [(i, 0, 2, 0, [1.0, float(i)]) for i in range(2000)]
+    listed = spark.createDataFrame(rows, "rep long, label int, length int, pivot int, vector array<double>")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert vectors.block_pairs(listed).select(F.spark_partition_id()).distinct().count() > 4
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_vectors_match_brute_force(spark):
     random.seed(6)
     generator = np.random.default_rng(6)

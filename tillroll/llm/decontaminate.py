@@ -7,9 +7,10 @@ benchmark. Around each hit both texts are laid side by side and compared word
 by word: a passage counts as leaked when enough words agree at their places in
 a stretch that contains the hit.
 
-All steps are DataFrame operations. The documents are neither shuffled nor
-sorted: the benchmark is broadcast after its seeds have been counted, and
-joined by shuffling only when it exceeds the bound.
+All steps are DataFrame operations. What is looked up are only the hashes and
+places of the benchmark's seeds, all of one small size, so their number bounds
+what is broadcast. Then the documents are neither shuffled nor sorted. A larger
+benchmark is joined by shuffling hashes and places, without any words.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.columns import unused_names
 from tillroll.session import write_intermediate
 
 MASKS = ("11011011", "1110010011")
@@ -64,31 +66,30 @@ def leaked_passages(
     and empty texts match nothing. Repeated rows count once. Other columns are
     not read.
     """
+    span, reach = min(map(len, masks)), max(map(len, masks)) + stretch
     items = write_intermediate(
         benchmark.select(F.col(item_column).alias("_item"), words_of(F.col(item_text_column)).alias("_theirs"))
-        .where(F.size("_theirs") >= min(map(len, masks)))
-        .distinct(),
+        .where(F.size("_theirs") >= span).distinct()
+        .withColumn("_key", F.xxhash64("_item", "_theirs")),
         "benchmark-items",
     )
-    seeds = write_intermediate(_seeded(items, "_theirs", masks, "_there"), "benchmark-seeds")
-    if seeds.count() <= BROADCAST_SEEDS:
-        seeds = F.broadcast(seeds)
+    seeds = write_intermediate(_seeded(items, "_theirs", masks, "_there").select("_seed", "_key", "_there"), "benchmark-seeds")
     words = docs.select(F.col(id_column).alias("_doc"), words_of(F.col(text_column)).alias("_ours"))
-    hits = _seeded(words, "_ours", masks, "_here").join(seeds, "_seed")
+    placed = _seeded(words, "_ours", masks, "_here")
+    if seeds.count() <= BROADCAST_SEEDS:
+        hits = placed.join(F.broadcast(seeds), "_seed")
+    else:
+        found = placed.select("_seed", "_doc", "_here").join(seeds, "_seed").withColumnRenamed("_doc", "_of")
+        found = write_intermediate(found.drop("_seed"), "benchmark-places")
+        hits = found.join(words, F.col("_of").eqNullSafe(F.col("_doc"))).where(F.col("_here") < F.size("_ours"))
 
-    # Only the words that a comparison can need travel on, not the whole document.
-    span = min(map(len, masks))
+    # Only the words that a comparison can need travel on, not the whole document or item.
     left = F.least("_here", "_there", F.lit(stretch - 1))
-    near = left + max(map(len, masks)) + stretch
-    hits = write_intermediate(
-        hits.select(
-            "_doc", "_item", "_here",
-            left.alias("_left"),
-            F.least(F.lit(stretch), F.size("_theirs")).alias("_width"),
-            F.slice("_ours", F.col("_here") - left + 1, near).alias("_ours"),
-            F.slice("_theirs", F.col("_there") - left + 1, near).alias("_theirs"),
-        ),
-        "benchmark-hits",
+    near = lambda text, at: F.slice(text, F.col(at) - F.col("_left") + 1, F.col("_left") + reach)
+    hits = hits.withColumn("_left", left).select("_doc", "_key", "_here", "_there", "_left", near("_ours", "_here").alias("_ours"))
+    hits = write_intermediate(hits, "benchmark-hits").join(items, "_key").select(
+        "_doc", "_item", "_here", "_left", "_ours",
+        F.least(F.lit(stretch), F.size("_theirs")).alias("_width"), near("_theirs", "_there").alias("_theirs"),
     )
     same = hits.withColumn("_same", F.zip_with("_ours", "_theirs", lambda a, b: F.coalesce(a == b, F.lit(False))))
     starts = F.sequence(F.greatest(F.lit(0), F.col("_left") + span - F.col("_width")), F.col("_left"))
@@ -104,5 +105,6 @@ def leaked_passages(
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
     """The documents that hold no passage of the benchmark, unchanged; options as in ``leaked_passages``."""
     leaks = leaked_passages(docs, benchmark, id_column=id_column, **options)
-    ids = write_intermediate(leaks.select(F.col(id_column).alias("_leaking")).distinct(), "leaking")
-    return docs.join(ids, docs[id_column].eqNullSafe(F.col("_leaking")), "left_anti")
+    (leaking,) = unused_names(docs, "leaking")
+    ids = write_intermediate(leaks.select(F.col(id_column).alias(leaking)).distinct(), "leaking")
+    return docs.join(ids, docs[id_column].eqNullSafe(F.col(leaking)), "left_anti")

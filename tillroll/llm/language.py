@@ -79,12 +79,17 @@ class LanguageModel:
         return self.languages[order[0]], score, len(order) > 1 and bool(fit[order[1]] > 0.8)
 
 
-def fit_languages(texts: list[str], labels: list[str], bits: int = 15) -> LanguageModel:
+def code_length(languages: int) -> int:
+    """Bits of a codeword; enough for any two to differ in five, so that two wrong votes can be corrected."""
+    return 15 if languages <= 8 else 5 + 5 * (languages - 1).bit_length()
+
+
+def fit_languages(texts: list[str], labels: list[str]) -> LanguageModel:
     """Fit one classifier per code bit; with a single language, that one is always predicted."""
     languages = sorted(set(labels))
     if len(languages) < 2:
         return LanguageModel(languages, np.ones((len(languages), 1)), np.zeros((BUCKETS, 1), np.float32), np.ones(1))
-    number = {language: i for i, language in enumerate(languages)}
+    number, bits = {language: i for i, language in enumerate(languages)}, code_length(len(languages))
     shares = np.zeros((len(languages), BUCKETS))
     for text, label in zip(texts, labels):
         codes = sequence_codes(text)
@@ -103,7 +108,7 @@ def fit_languages(texts: list[str], labels: list[str], bits: int = 15) -> Langua
 def fit_from_table(
     docs: DataFrame,
     per_language: int = 400,
-    most_languages: int = 200,
+    most_documents: int = 80_000,
     longest: int = 20_000,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -111,26 +116,23 @@ def fit_from_table(
 ) -> LanguageModel:
     """Fit to a bounded sample of labelled documents.
 
-    At most ``per_language`` documents, chosen by a hash of their ids, of each
-    of the ``most_languages`` commonest languages; documents longer than
+    About ``per_language`` documents of every language, chosen by a hash of
+    their ids, or fewer of each where there are so many languages that the
+    sample would exceed ``most_documents``; documents longer than
     ``longest`` characters, without letters or without a language are not
     learned from.
     """
     known = docs.select(
         F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("lang")
     ).where(F.col("lang").isNotNull() & (F.length("text") <= longest) & F.col("text").rlike(r"\p{L}"))
-    common = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages)
-    sample = []
-    for lang, count in common.collect():
-        # Hash values are uniform, so this share holds about as many documents as wanted, at any table size.
-        share = min(1.0, 1.0 * per_language / count)
-        rank = F.shiftrightunsigned(F.xxhash64("id"), 11) / F.lit(float(1 << 53))
-        sample.append((F.col("lang") == lang) & (rank <= share))
-    if not sample:
+    rank = F.shiftrightunsigned(F.xxhash64("id"), 11) / F.lit(float(1 << 53))
+    counts = known.groupBy("lang").agg(F.count(F.lit(1)), F.min(rank)).collect()
+    if not counts:
         return fit_languages([], [])
-    chosen = sample[0]
-    for condition in sample[1:]:
-        chosen = chosen | condition
+    # Hash values are uniform, so a share holds about as many documents as wanted, at any table size; one at least.
+    wanted = min(per_language, max(1, most_documents // len(counts)))
+    shares = F.create_map(*[F.lit(x) for lang, count, least in counts for x in (lang, max(least, wanted / count))])
+    chosen = rank <= shares[F.col("lang")]
     rows = known.where(chosen).select("id", "text", "lang").toPandas().sort_values(["id", "text"], kind="stable")
     return fit_languages(rows["text"].tolist(), rows["lang"].tolist())
 

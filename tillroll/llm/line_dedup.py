@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillroll.llm.columns import unused_names
 from tillroll.session import write_intermediate
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -133,15 +134,16 @@ def drop_repeated_lines(
     go with the run around them. Rows that repeat id and text count as one
     document. A column of ``docs`` called ``lines_removed`` is replaced.
     """
-    runs = repeated_runs(docs, min_words, id_column, text_column).toDF("_run_id", "_run_text", "_runs")
-    same = docs[id_column].eqNullSafe(F.col("_run_id")) & (F.xxhash64(docs[text_column]) == F.col("_run_text"))
+    of, hashed, found = unused_names(docs, "run_id", "run_text", "runs")
+    runs = repeated_runs(docs, min_words, id_column, text_column).toDF(of, hashed, found)
+    same = docs[id_column].eqNullSafe(F.col(of)) & (F.xxhash64(docs[text_column]) == F.col(hashed))
     lines = F.split(F.col(text_column), "\n")
     kept = F.filter(
         lines,
-        lambda line, i: ~F.exists("_runs", lambda run: (run["first"] <= i) & (run["last"] >= i)),
+        lambda line, i: ~F.exists(found, lambda run: (run["first"] <= i) & (run["last"] >= i)),
     )
-    removed = F.aggregate("_runs", F.lit(0).cast("long"), lambda n, run: n + run["last"] - run["first"] + 1)
-    text = F.when(F.col("_runs").isNull(), F.col(text_column)).otherwise(F.array_join(kept, "\n"))
+    removed = F.aggregate(found, F.lit(0).cast("long"), lambda n, run: n + run["last"] - run["first"] + 1)
+    text = F.when(F.col(found).isNull(), F.col(text_column)).otherwise(F.array_join(kept, "\n"))
     return (
         docs.join(runs, same, "left")
         .withColumn(text_column, text)

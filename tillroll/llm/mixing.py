@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.ordering import sequence_rows
+from tillroll.llm.columns import unused_names
 from tillroll.session import write_intermediate
 
 BUCKET = 512
@@ -83,8 +84,9 @@ def settle(sizes: list[int], chances: list[float], draws: list[float]) -> list[f
 
 
 def _settle_bucket(rows: pd.DataFrame) -> pd.DataFrame:
-    # Largest first: what stays open at the end is then mostly a small document.
-    rows = rows.sort_values(["size", "draw"], ascending=[False, True], kind="stable")
+    # Largest first: what stays open at the end is then mostly a small document. Documents of one size
+    # come in an order of their own: if the draws that move words also placed them, some would be favoured.
+    rows = rows.sort_values(["size", "place"], ascending=[False, True], kind="stable")
     return rows.assign(chance=settle(rows["size"].tolist(), rows["chance"].tolist(), rows["draw"].tolist()))
 
 
@@ -115,7 +117,7 @@ def mix_sources(
     )
     targets = write_intermediate(source_targets(sized, weights, most_copies), "mix-targets")
     wanted = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id", "size"), 11) / F.lit(float(1 << 53))
+    draw = lambda use: F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(use), "id", "size"), 11) / F.lit(float(1 << 53))
     buckets = F.ceil(F.col("docs") / BUCKET)
     rows = (
         sized.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
@@ -123,14 +125,15 @@ def mix_sources(
             "id", "source", "size", "source_size", "target",
             F.floor(wanted + EXACT).alias("whole"),
             F.greatest(F.lit(0.0), wanted - F.floor(wanted + EXACT)).alias("chance"),
-            draw.alias("draw"),
+            draw("place").alias("place"), draw(0).alias("draw"),
             F.pmod(F.xxhash64("id", F.lit(seed)), buckets).alias("bucket"),
         )
     )
     last = targets.agg(F.max(buckets)).first()[0] or 1
     undecided = (F.col("chance") > 0) & (F.col("chance") < 1)
-    settled = None
+    settled, level = None, 0
     while True:
+        level += 1
         rows = write_intermediate(
             rows.groupBy("source", "bucket").applyInPandas(_settle_bucket, rows.schema), "mix-settled"
         )
@@ -138,10 +141,10 @@ def mix_sources(
         settled = done if settled is None else settled.unionByName(done)
         if last == 1:
             break
-        rows = rows.where(undecided).withColumn("bucket", F.floor(F.col("bucket") / BUCKET))
+        rows = rows.where(undecided).withColumns({"bucket": F.floor(F.col("bucket") / BUCKET), "draw": draw(level)})
         last = -(-last // BUCKET)
-    # One document per source may be left over: its own draw decides.
-    extra = F.when(F.col("draw") < F.col("chance"), 1).otherwise(0)
+    # One document per source may be left over: a last draw decides.
+    extra = F.when(draw("last") < F.col("chance"), 1).otherwise(0)
     return settled.select(
         F.col("id").alias(id_column), "source", "size", "source_size", "target",
         F.when(F.col("size") > 0, F.col("whole") + extra).otherwise(0).cast("long").alias("copies"),
@@ -154,13 +157,14 @@ def take_mix(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame
     Options as in ``mix_sources``. Rows that repeat an id share the largest
     number of copies among them. A column of ``docs`` called ``copy`` is replaced.
     """
+    taken, times = unused_names(docs, "taken", "times")
     copies = (
         mix_sources(docs, id_column=id_column, **options)
-        .groupBy(F.col(id_column).alias("_taken")).agg(F.max("copies").cast("int").alias("_copies"))
-        .where(F.col("_copies") > 0)
+        .groupBy(F.col(id_column).alias(taken)).agg(F.max("copies").cast("int").alias(times))
+        .where(F.col(times) > 0)
     )
     return (
-        docs.drop("copy").join(copies, docs[id_column].eqNullSafe(F.col("_taken")))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .drop("_taken", "_copies")
+        docs.drop("copy").join(copies, docs[id_column].eqNullSafe(F.col(taken)))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col(times))))
+        .drop(taken, times)
     )

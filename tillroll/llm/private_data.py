@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.columns import unused_names
 from tillroll.session import write_intermediate
 
 EMAIL, IP, CARD, PHONE, TERM = range(5)
@@ -246,9 +247,10 @@ def redact(text: str | None, spans: list) -> str | None:
 def sanitise(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
     """The documents with personal data replaced and disclosing words removed; options as in ``private_spans``."""
     spans = private_spans(docs, id_column=id_column, text_column=text_column, **options)
+    of, hashed, marked = unused_names(docs, "span_id", "span_hash", "spans")
     spans = spans.where(F.size("spans") > 0).select(
-        F.col(id_column).alias("_id"), F.col("hash").alias("_hash"), F.col("spans").alias("_spans")
-    ).dropDuplicates(["_id", "_hash"])
+        F.col(id_column).alias(of), F.col("hash").alias(hashed), F.col("spans").alias(marked)
+    ).dropDuplicates([of, hashed])
 
     @F.pandas_udf("string")
     def cleaned(texts: pd.Series, found: pd.Series) -> pd.Series:
@@ -256,7 +258,7 @@ def sanitise(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
             t if s is None else redact(t, [(x["start"], x["kind"], x["end"]) for x in s]) for t, s in zip(texts, found)
         ], dtype=object)
 
-    same = docs[id_column].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text_column]) == F.col("_hash"))
+    same = docs[id_column].eqNullSafe(F.col(of)) & (F.xxhash64(docs[text_column]) == F.col(hashed))
     return docs.join(spans, same, "left").withColumn(
-        text_column, cleaned(F.col(text_column), F.col("_spans"))
+        text_column, cleaned(F.col(text_column), F.col(marked))
     ).select(*docs.columns)

@@ -2,8 +2,8 @@
 
 A fingerprint has 64 bits, each the majority vote of the hashes of a text's
 word shingles. To find all pairs within a few differing bits without comparing
-all pairs, the fingerprint is cut into three blocks: two fingerprints that
-differ in d bits differ in at most d // 3 bits of some block. Every block has
+all pairs, the fingerprint is cut into blocks: two fingerprints that differ in
+d bits differ in at most d // 3 bits of one of three blocks. Every block has
 a covering code as its anchors, the 15-bit Hamming code with the remaining
 bits kept as they are: each block value lies within one bit of an anchor.
 
@@ -12,11 +12,16 @@ anchors nearest to each point within the block's threshold. All of these lie
 within covering radius plus threshold, and two close fingerprints always meet
 at one of them, where the full distance is checked. Equal fingerprints are one
 entry, so a text copied a million times is compared once.
+
+Three blocks have few points to look at, but with many fingerprints every
+anchor gets crowded. From some millions on, two longer blocks with more points
+cost less. Both find the same pairs.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -26,11 +31,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from tillroll.llm.components import connected_components
+from tillroll.llm.columns import unused_names
 from tillroll.session import write_intermediate
 
 HASH_SEED = 42
-BLOCKS = ((0, 21), (21, 21), (42, 22))
 CODE_BITS = 15
+BITS = 64
 
 
 def text_fingerprint(text: str | None, shingle_words: int) -> int:
@@ -78,11 +84,24 @@ def _nearest_codewords() -> np.ndarray:
     return np.where(syndrome > 0, values ^ (1 << np.maximum(syndrome - 1, 0)), values)
 
 
-def anchors(prints: np.ndarray, threshold: int) -> list[np.ndarray]:
+def blocks_of(parts: int) -> list[tuple[int, int]]:
+    """Shift and width of each of ``parts`` blocks of a fingerprint."""
+    edges = [BITS * part // parts for part in range(parts + 1)]
+    return [(low, high - low) for low, high in zip(edges, edges[1:])]
+
+
+def search_cost(count: int, max_bits: int, parts: int) -> float:
+    """Expected look-ups and comparisons per fingerprint among ``count`` of them."""
+    around = lambda width: sum(comb(width, flips) for flips in range(max_bits // parts + 1))
+    crowd = lambda width: count * (CODE_BITS + 1) / 2**width
+    return sum(around(width) * (1 + crowd(width)) for _, width in blocks_of(parts))
+
+
+def anchors(prints: np.ndarray, threshold: int, parts: int) -> list[np.ndarray]:
     """Anchors nearest to each point within ``threshold`` bits of each block, per fingerprint."""
     nearest, low = _nearest_codewords(), (1 << CODE_BITS) - 1
     found = []
-    for number, (shift, width) in enumerate(BLOCKS):
+    for number, (shift, width) in enumerate(blocks_of(parts)):
         value = (prints >> np.uint64(shift)).astype(np.int64) & ((1 << width) - 1)
         flips = [sum(1 << b for b in c) for k in range(threshold + 1) for c in combinations(range(width), k)]
         points = value[:, None] ^ np.array(flips, np.int64)[None, :]
@@ -90,12 +109,12 @@ def anchors(prints: np.ndarray, threshold: int) -> list[np.ndarray]:
     return [np.unique(row) for row in np.concatenate(found, axis=1)]
 
 
-def _anchor_column(print_column: str, threshold: int) -> Column:
+def _anchor_column(print_column: str, threshold: int, parts: int) -> Column:
     @F.pandas_udf(ArrayType(LongType()))
     def placed(prints: pd.Series) -> pd.Series:
         values = prints.to_numpy(np.int64).view(np.uint64)
-        parts = [anchors(values[i : i + 2000], threshold) for i in range(0, len(values), 2000)]
-        return pd.Series([row for part in parts for row in part], dtype=object)
+        found = [row for i in range(0, len(values), 2000) for row in anchors(values[i : i + 2000], threshold, parts)]
+        return pd.Series(found, dtype=object)
 
     return F.explode(placed(F.col(print_column)))
 
@@ -106,9 +125,12 @@ def close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     ``prints`` has one row per distinct fingerprint: ``id`` and ``print``, both
     long. A pair may come more than once.
     """
-    home = prints.select(F.col("id").alias("a"), F.col("print").alias("pa"), _anchor_column("print", 0).alias("at"))
+    count = prints.count()
+    parts = min((3, 2), key=lambda parts: search_cost(count, max_bits, parts))
+    home = prints.select(F.col("id").alias("a"), F.col("print").alias("pa"), _anchor_column("print", 0, parts).alias("at"))
     seek = prints.select(
-        F.col("id").alias("b"), F.col("print").alias("pb"), _anchor_column("print", max_bits // len(BLOCKS)).alias("anchor")
+        F.col("id").alias("b"), F.col("print").alias("pb"),
+        _anchor_column("print", max_bits // parts, parts).alias("anchor"),
     )
     near = F.bit_count(F.col("pa").bitwiseXOR(F.col("pb"))) <= max_bits
     return home.join(seek, (F.col("at") == F.col("anchor")) & (F.col("pa") < F.col("pb")) & near).select("a", "b")
@@ -143,5 +165,6 @@ def keep_first_of_group(
 ) -> DataFrame:
     """The documents without near duplicates: the smallest id of every group stays, unchanged."""
     groups = simhash_groups(docs, shingle_words, max_bits, id_column, text_column)
-    kept = groups.where(F.col(id_column).eqNullSafe(F.col("component_id"))).select(F.col(id_column).alias("_kept")).distinct()
-    return docs.join(kept, docs[id_column].eqNullSafe(F.col("_kept")), "left_semi")
+    (first,) = unused_names(docs, "kept")
+    kept = groups.where(F.col(id_column).eqNullSafe(F.col("component_id"))).select(F.col(id_column).alias(first)).distinct()
+    return docs.join(kept, docs[id_column].eqNullSafe(F.col(first)), "left_semi")

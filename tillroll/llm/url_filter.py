@@ -94,7 +94,8 @@ class DigestIndex:
         labels, raw = host.encode("utf-8", "replace").split(b"."), path.encode("utf-8", "replace")
         hosts = [b".".join(labels[i:]) for i in range(len(labels))]
         keys = [h + raw[:n] for h in hosts for n in self.path_lengths if n <= len(raw) and raw[:1] == b"/"]
-        return sorted(keys, key=len, reverse=True)
+        characters = lambda key: len(key) if key.isascii() else len(key.decode("utf-8", "ignore"))
+        return sorted(keys, key=characters, reverse=True)
 
     def look_up(self, hosts: list[str], paths: list[str]) -> list[tuple[str | None, str]]:
         """Longest fitting rule and verdict per address; addresses without a rule are allowed."""
@@ -122,14 +123,16 @@ def filter_urls(pages: DataFrame, rules: DataFrame, id_column: str = "page_id",
     ``verdict`` (``allow`` or ``block``); a rule listed twice with different
     verdicts blocks. Returns one row per page: the id, ``host``, ``path``,
     ``rule`` (null if none fits) and ``verdict``. Addresses without a rule are
-    allowed. Null addresses and those without ``://`` have no host and fit no
-    rule. Of two fitting rules of equal length, the one with the longer host
-    wins. Other columns are not read.
+    allowed. A rule without a slash is an error, null rules are left out. Null
+    addresses and those without ``://`` have no host and fit no rule. Length is counted in characters; of two fitting rules of equal length, the
+    one with the longer host wins. Other columns are not read.
 
     The rules pass through Spark's driver to every executor's disk. Lists of
     more than ``MOST_RULES`` entries are joined by Spark instead.
     """
-    listed = rules.where(F.col("rule").contains("/")).groupBy("rule").agg(F.max("verdict").alias("verdict"))
+    if lame := rules.where(~F.col("rule").contains("/")).select("rule").first():
+        raise ValueError(f"rule {lame['rule']!r} has no slash after its host")
+    listed = rules.where(F.col("rule").isNotNull()).groupBy("rule").agg(F.max("verdict").alias("verdict"))
     addresses = pages.select(
         F.col(id_column).alias("id"), host_of(F.col(url_column)).alias("host"), path_of(F.col(url_column)).alias("path")
     )

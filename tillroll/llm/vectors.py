@@ -26,6 +26,7 @@ from tillroll.llm.components import connected_components
 from tillroll.session import write_intermediate
 
 BLOCK = 256
+LIST = ["label", "length", "pivot"]
 APART = 0.8
 
 
@@ -110,6 +111,18 @@ def link_block(rows: pd.DataFrame, min_cosine: float, shared: int) -> pd.DataFra
     return found[links > 0]
 
 
+def block_pairs(listed: DataFrame) -> DataFrame:
+    """Rows of all pivot lists, each in every pair of blocks (``low``, ``high``) that holds its own."""
+    lists = write_intermediate(listed.groupBy(*LIST).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")), "pivot-list-sizes")
+    return (
+        listed.join(lists, LIST).withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+        # Dealt by block pairs; otherwise all pairs of a dense list could stay in the task of their pivot.
+        .repartition(*LIST, "low", "high")
+    )
+
+
 def link_vectors(
     vectors: DataFrame,
     min_cosine: float = 0.98,
@@ -144,19 +157,9 @@ def link_vectors(
     listed = write_intermediate(
         distinct.withColumn("order", order).withColumn("pivot", F.explode(first(F.col("order")))), "pivot-lists"
     )
-    keys = ["label", "length", "pivot"]
-    listed = listed.withColumn("length", F.size("vector"))
-    lists = write_intermediate(
-        listed.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")), "pivot-list-sizes"
-    )
-    block = F.pmod(F.xxhash64("rep"), F.col("blocks"))
-    paired = (
-        listed.join(lists, keys).withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-    )
+    paired = block_pairs(listed.withColumn("length", F.size("vector")))
     found = write_intermediate(
-        paired.groupBy(*keys, "low", "high").applyInPandas(
+        paired.groupBy(*LIST, "low", "high").applyInPandas(
             lambda group: link_block(group, min_cosine, shared),
             f"rep {distinct.schema['rep'].dataType.simpleString()}, links long, root {distinct.schema['rep'].dataType.simpleString()}",
         ),
