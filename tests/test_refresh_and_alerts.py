@@ -88,6 +88,20 @@ def test_late_lines_are_reported_once_with_their_first_export(spark):
         assert sorted((r["id"], r["delay_days"]) for r in found.collect()) == [(2, 2), (3, 13)]
 
 
+def test_late_lines_do_not_depend_on_the_order_of_files(spark):
+    # The later export of the first two lines is read first; the second is written in other words there.
+    early = [line(tid=1, exported=_at(3, 8)), line(tid=2, exported=_at(3, 8)), line(tid=3, exported=_at(3, 12))]
+    late = [line(tid=1, exported=_at(3, 20)), line(tid=2, time="7:05", exported=_at(3, 20)), line(tid=3, exported=_at(3, 20))]
+    for split in ([late, early], [early, late], [late + early]):
+        root = tempfile.mkdtemp(prefix="tillroll-alerts-")
+        for i, rows in enumerate(split):
+            lines_df(spark, rows).coalesce(1).write.parquet(f"{root}/exports/{i}")
+        found = alerts.alert_late_lines(
+            spark, f"{root}/exports/*/*.parquet", f"{root}/lines", f"{root}/alerts", f"{root}/checkpoint", batch_bytes=1
+        )
+        assert [(r["id"], r["delay_days"]) for r in found.collect()] == [(3, 5)]
+
+
 def test_counted_lines_are_written_one_by_one(spark):
     counted = spark.createDataFrame([("a", 25), ("b", 1), (None, 10)], "reason string, lines long")
     found = runs.one_row_a_line(counted, share=10).groupBy("reason").agg(F.count(F.lit(1))).collect()

@@ -57,5 +57,5 @@ def bought_together(lines: DataFrame) -> DataFrame:
     ratio = lambda a, b: a.cast("double") / b.cast("double")
     return both.select(
         "product_id", "other_id", "orders", ratio(F.col("orders"), F.col("_holding")).alias("confidence"),
-        ratio(F.col("orders") * total, F.col("_holding") * F.col("_other")).alias("lift"),
+        (ratio(F.col("orders"), F.col("_holding")) * ratio(total, F.col("_other"))).alias("lift"),
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.functions import count_matches, regex_label
 from tillroll.operators.quantiles import exact_quantiles
 
 INTEGER_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -160,3 +161,24 @@ def orphan_key_counts(relations: Mapping[str, tuple[DataFrame, str, DataFrame, s
             F.coalesce(F.col("orphan_values"), F.lit(0)).cast(T.LongType()).alias("orphan_values"),
         )
     )
+
+
+TIME_FORMATS = [(r"^[0-9]{1,2}:[0-9]{2}$", "H:mm"), (r"^[0-9]{1,2}:[0-9]{2}:[0-9]{2}$", "H:mm:ss")]
+PRICE_FORMATS = [(r"^[0-9]+,[0-9]+$", "decimal comma"), (r"^[0-9]+[.][0-9]+$", "decimal point"), (r"^[0-9]+$", "whole")]
+
+
+def till_formats(lines: DataFrame) -> DataFrame:
+    """Raw sale lines per store and way of writing times and prices, to find tills that are set up differently.
+
+    ``format`` is the name of a known format, or else the text itself; null
+    texts are left out. ``separators`` counts its colons, commas and points.
+    """
+    written = lambda column, formats, marks: F.struct(
+        F.lit(column).alias("column"), regex_label(column, formats).alias("format"),
+        count_matches(column, marks).cast("long").alias("separators"),
+    )
+    texts = F.array(written("transaction_time", TIME_FORMATS, ":"), written("unit_price", PRICE_FORMATS, "[.,]"))
+    return (
+        lines.select("store_id", F.inline(texts)).where(F.col("format").isNotNull())
+        .groupBy("store_id", "column", "format", "separators").agg(F.count(F.lit(1)).alias("lines"))
+    )

@@ -775,3 +775,71 @@ SELECT channel, staff_id, month, orders, lines, quantity, revenue,
     round(lines / orders, 6) AS avg_lines
 FROM per_staff
 """
+
+PRICE_BEFORE_SALE_SQL = WITH_ALL + """, regular AS (
+    SELECT product_id, store_id, time, max(price) AS regular_price
+    FROM clean_sales WHERE NOT is_promo GROUP BY product_id, store_id, time
+), judged AS (
+    SELECT s.*, r.regular_price
+    FROM clean_sales s ASOF LEFT JOIN regular r
+      ON s.product_id = r.product_id AND s.store_id = r.store_id AND s.time > r.time
+)
+SELECT product_id,
+    CASE WHEN regular_price IS NULL THEN 'none' WHEN price < regular_price THEN 'lower'
+         WHEN price = regular_price THEN 'same' ELSE 'higher' END AS change,
+    count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS quantity,
+    CAST(round(sum(quantity * price), 2) AS DECIMAL(18,2)) AS total,
+    CAST(round(sum(quantity * regular_price), 2) AS DECIMAL(18,2)) AS regular_total
+FROM judged GROUP BY ALL
+"""
+SALES_CUBE_SQL = WITH_ALL + """, placed AS (
+    SELECT s.store_id, c.category, CAST(date_trunc('month', s.time) AS DATE) AS month, s.quantity, s.price, s.customer_id
+    FROM clean_sales s LEFT JOIN (SELECT id, min(category) AS category FROM product_dim GROUP BY id) c ON s.product_id = c.id
+)
+SELECT CASE grouping(store_id, category, month)
+        WHEN 0 THEN 'store_id,category,month' WHEN 1 THEN 'store_id,category' WHEN 2 THEN 'store_id,month' WHEN 3 THEN 'store_id'
+        WHEN 4 THEN 'category,month' WHEN 5 THEN 'category' WHEN 6 THEN 'month' ELSE 'all' END AS selection,
+    store_id, category, month, CAST(sum(quantity) AS BIGINT) AS quantity,
+    CAST(round(sum(quantity * price), 2) AS DECIMAL(18,2)) AS total, count(DISTINCT customer_id) AS customers
+FROM placed GROUP BY CUBE (store_id, category, month)
+"""
+STORE_BUSY_HOURS_SQL = WITH_ALL + """, receipts AS (
+    SELECT DISTINCT time, id, store_id, staff_id, customer_id FROM clean_sales
+), period AS (
+    SELECT store_id, unnest(generate_series(min(CAST(time AS DATE)), max(CAST(time AS DATE)), INTERVAL 1 DAY)) AS day
+    FROM clean_sales GROUP BY store_id
+), dates AS (
+    SELECT store_id, isodow(day) AS weekday, count(*) AS days FROM period GROUP BY ALL
+), hourly AS (
+    SELECT store_id, CAST(time AS DATE) AS day, hour(time) AS hour, count(*) AS orders FROM receipts GROUP BY ALL
+)
+SELECT h.store_id, CAST(isodow(h.day) AS INTEGER) AS weekday, CAST(h.hour AS INTEGER) AS hour,
+    CAST(sum(h.orders) AS BIGINT) AS orders, d.days, CAST(sum(h.orders) AS DOUBLE) / d.days AS mean_orders, max(h.orders) AS most_orders
+FROM hourly h JOIN dates d ON h.store_id = d.store_id AND isodow(h.day) = d.weekday
+GROUP BY h.store_id, isodow(h.day), h.hour, d.days
+"""
+TILL_FORMATS_SQL = """
+SELECT store_id, "column", format, separators, count(*) AS lines
+FROM (
+    SELECT store_id, 'transaction_time' AS "column",
+        CASE length(transaction_time) - length(replace(transaction_time, ':', '')) WHEN 1 THEN 'H:mm' ELSE 'H:mm:ss' END AS format,
+        length(transaction_time) - length(replace(transaction_time, ':', '')) AS separators
+    FROM pos_line WHERE transaction_time IS NOT NULL
+    UNION ALL
+    SELECT store_id, 'unit_price',
+        CASE WHEN contains(unit_price, ',') THEN 'decimal comma' WHEN contains(unit_price, '.') THEN 'decimal point' ELSE 'whole' END,
+        CASE WHEN contains(unit_price, ',') OR contains(unit_price, '.') THEN 1 ELSE 0 END
+    FROM pos_line WHERE unit_price IS NOT NULL
+)
+GROUP BY ALL
+"""
+SILENT_STORES_SQL = """
+WITH signs AS (
+    SELECT DISTINCT store_id, exported_at FROM pos_line WHERE store_id IS NOT NULL
+), following AS (
+    SELECT store_id, exported_at AS last_seen, lead(exported_at) OVER (PARTITION BY store_id ORDER BY exported_at) AS resumed_at
+    FROM signs
+)
+SELECT store_id, last_seen, resumed_at FROM following
+WHERE coalesce(resumed_at, (SELECT max(exported_at) FROM pos_line)) > last_seen + INTERVAL 36 HOUR
+"""

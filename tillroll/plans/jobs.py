@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import baskets, charts, cleaning, comparisons, forecast, insights, profiling, rfm, summaries
+from tillroll.operators import (
+    baskets, charts, cleaning, comparisons, drilldown, forecast, insights, pricing, profiling, rfm, summaries,
+)
 from tillroll.operators.channels import B2C, non_retail_customers, split_channels
 from tillroll.operators.orders import assign_order_ids
 from tillroll.session import write_intermediate
@@ -267,7 +269,11 @@ def product_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of B2C customer and product totals."""
-    return charts.totals_box_stats(b2c_customer_totals(spark, data_dir), b2c_product_totals(spark, data_dir))
+    lines = channel_lines(spark, data_dir)
+    return charts.totals_box_stats(
+        b2c(summaries.total_by_customer(lines, customers(spark, data_dir))),
+        b2c(summaries.total_by_product(lines, products(spark, data_dir))),
+    )
 
 
 def gender_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -468,3 +474,28 @@ def store_basket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def staff_basket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, lines and average basket per channel, staff member and month."""
     return insights.staff_basket_stats(channel_lines(spark, data_dir))
+
+
+# ----------------------------------------------------------------------------
+# Prices, drill-down and tills
+# ----------------------------------------------------------------------------
+
+
+def price_before_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each product sold below, at and above the store's last regular price."""
+    return pricing.price_changes(sales(spark, data_dir))
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity, revenue and buyers for every mix of store, product category and month."""
+    return drilldown.sales_cube(sales(spark, data_dir), products(spark, data_dir))
+
+
+def store_busy_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and highest number of orders per store, weekday and hour."""
+    return drilldown.busy_hours(write_intermediate(sales(spark, data_dir), "clean-sales"))
+
+
+def till_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each store's tills write times and prices."""
+    return profiling.till_formats(read_raw(spark, data_dir, "pos_line"))

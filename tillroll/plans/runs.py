@@ -146,10 +146,15 @@ def rfm_segment_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _result(spark, written)
 
 
+def newest_tables(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Folders of a cleaning run of the present exports and of its segmentation, made now if there are none."""
+    clean_dir = _clean_run(spark, data_dir)
+    return clean_dir, _up_to_date(spark, data_dir, "rfm_segment", clean_dir, rfm_segment_run)
+
+
 def chart_data_run(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Every B2C chart dataset, read from one cleaning run of the present exports and its segmentation."""
-    clean_dir = _clean_run(spark, data_dir)
-    segment_dir = _up_to_date(spark, data_dir, "rfm_segment", clean_dir, rfm_segment_run)
+    clean_dir, segment_dir = newest_tables(spark, data_dir)
 
     def table(folder: str, name: str) -> DataFrame:
         return spark.read.parquet(f"{folder}/{name}")
@@ -220,7 +225,7 @@ def management_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_csv_exports(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Cleaned sale lines of several CSV exports, read as one table."""
     columns = T.StructType([f for f in LINE_SCHEMA.fields if f.name in SALE_COLUMNS])
-    return cleaning.clean_sales(read_csv_exports(spark, paths, columns))
+    return cleaning.clean_sales(read_csv_exports(spark, paths, columns, line_breaks=False))
 
 
 def sales_export_ingest(spark: SparkSession, data_dir: str, line_threshold: int = 1000) -> DataFrame:
@@ -230,8 +235,8 @@ def sales_export_ingest(spark: SparkSession, data_dir: str, line_threshold: int
     summary is read back from the written table, where each (channel, year)
     is its own folder.
     """
-    raw = read_raw(spark, data_dir, "pos_line")
-    lines = assign_order_ids(split_channels(cleaning.clean_sales(raw), line_threshold))
+    sales = write_intermediate(cleaning.clean_sales(read_raw(spark, data_dir, "pos_line")), "clean-sales")
+    lines = assign_order_ids(split_channels(sales, line_threshold))
     run_dir = start_run(spark, data_dir, "sales_lines")
     path = f"{run_dir}/lines"
     dated = lines.withColumn("year", F.year("time"))
@@ -381,3 +386,16 @@ def stream_late_line_alerts(spark: SparkSession, data_dir: str, max_days: int =
     )
     finish_run(spark, run_dir, made_from)
     return result
+
+
+def silent_stores(spark: SparkSession, data_dir: str, max_hours: int = 36) -> DataFrame:
+    """Stream the sale exports and return when stores stopped sending; a stopped run is continued."""
+    from tillroll.streaming.silence import watch_stores
+
+    made_from = f"{file_state(spark, [table_path(data_dir, 'pos_line')])} {max_hours}"
+    run_dir = resume_run(spark, data_dir, "silent_stores", made_from)
+    result = watch_stores(
+        spark, _export_glob(data_dir), f"{run_dir}/signs", f"{run_dir}/reports", f"{run_dir}/checkpoint", max_hours
+    )
+    finish_run(spark, run_dir, made_from)
+    return result

@@ -1,8 +1,10 @@
 """Alerts for sale lines that arrive long after their sale, so that late tills can be chased.
 
-Exports are read in the order in which they were made. A line arrives with the
-first export that has it, however date, time and price are written there; it is
-reported with the micro-batch in which it arrives, and never again.
+A line arrives with the first export that has it, however date, time and price
+are written there, and is reported with the micro-batch that brings it. Files may
+be read in another order than they were exported: when an earlier export of a
+reported line turns up, it is added, and counts from then on. So the result does
+not depend on how files are dealt over batches.
 """
 
 from __future__ import annotations
@@ -27,17 +29,19 @@ def _renamed(accepted: DataFrame) -> DataFrame:
     return accepted.withColumnsRenamed({"transaction_id": "id", "quantity_sold": "quantity"})
 
 
+def _with_delay(lines: DataFrame, *more: str) -> DataFrame:
+    """Each sale with its earliest export and the days until then."""
+    export_day = F.date_from_unix_date(F.floor(F.unix_seconds("exported_at") / 86400).cast("int"))
+    first = lines.groupBy(*SALES_COLUMNS, *more).agg(F.min("exported_at").alias("exported_at"))
+    return first.withColumn("delay_days", F.datediff(export_day, F.to_date("time")))
+
+
 def late_arrivals(arrived: DataFrame, held: DataFrame, max_days: int) -> DataFrame:
     """Lines of ``arrived`` exported more than ``max_days`` after their sale and not among ``held``.
 
     Days are calendar days, those of exports in UTC. Both inputs are accepted lines.
     """
-    export_day = F.date_from_unix_date(F.floor(F.unix_seconds("exported_at") / 86400).cast("int"))
-    late = (
-        _renamed(arrived).groupBy(*SALES_COLUMNS, "sale_month").agg(F.min("exported_at").alias("exported_at"))
-        .withColumn("delay_days", F.datediff(export_day, F.to_date("time")))
-        .where(F.col("delay_days") > max_days)
-    )
+    late = _with_delay(_renamed(arrived), "sale_month").where(F.col("delay_days") > max_days)
     known = _renamed(in_months_of(held, late)).select(*SALES_COLUMNS)
     return late.join(known, SALES_COLUMNS, "left_anti").select(*SALES_COLUMNS, "exported_at", "delay_days")
 
@@ -48,10 +52,13 @@ def alert_batch(batch: DataFrame, batch_id: int, lines_dir: str, alerts_dir: str
     if committed_folder(spark, alerts_dir, batch_id):
         return
     accepted = accept_batch(batch, batch_id, lines_dir) or committed_folder(spark, lines_dir, batch_id)
-    arrived = new_sales(spark.read.schema(ACCEPTED_SCHEMA).option("basePath", accepted).parquet(accepted))
+    arrived = spark.read.schema(ACCEPTED_SCHEMA).option("basePath", accepted).parquet(accepted)
     held = read_committed(spark, lines_dir, ACCEPTED_SCHEMA, before=batch_id)
     folder = new_batch_folder(alerts_dir, batch_id)
-    late_arrivals(arrived, held, max_days).write.mode("errorifexists").parquet(folder)
+    reported = read_committed(spark, alerts_dir, _alert_schema(spark), before=batch_id)
+    again = _with_delay(_renamed(arrived)).join(reported.select(*SALES_COLUMNS).distinct(), SALES_COLUMNS, "left_semi")
+    late = late_arrivals(new_sales(arrived), held, max_days)
+    late.unionByName(again.select(*late.columns)).write.mode("errorifexists").parquet(folder)
     commit(spark, alerts_dir, batch_id, folder)
 
 
@@ -70,4 +77,4 @@ def alert_late_lines(
         lambda df, batch_id: alert_batch(df, batch_id, lines_dir, alerts_dir, max_days),
         checkpoint_dir,
     )
-    return read_committed(spark, alerts_dir, _alert_schema(spark))
+    return _with_delay(read_committed(spark, alerts_dir, _alert_schema(spark))).where(F.col("delay_days") > max_days)
