@@ -4,7 +4,7 @@ import tempfile
 
 import pytest
 
-from tillroll.plans import jobs, merge, refresh, runs
+from tillroll.plans import delivery, jobs, merge, refresh, runs
 from tillroll.sources.raw import RAW_SCHEMAS
 
 JOBS = [
@@ -25,7 +25,9 @@ JOBS = [
     jobs.products_bought_together, jobs.segment_migration, jobs.store_sales_forecast,
     merge.sales_export_merge, runs.sales_export_ingest, runs.raw_sales_validation,
     runs.verified_export, runs.stream_sales_ingest, runs.stream_daily_totals,
-    runs.stream_late_line_alerts, refresh.incremental_refresh_run,
+    runs.stream_late_line_alerts, refresh.incremental_refresh_run, runs.silent_stores,
+    jobs.price_before_sale, jobs.sales_cube, jobs.store_busy_hours, jobs.till_formats,
+    delivery.sorted_delivery_run,
 ]
 
 

@@ -53,7 +53,7 @@ ALL_JOBS = [
     "sales_by_cost_bin", "six_month_store_margin", "monthly_cohort_retention",
     "monthly_new_returning", "store_basket_stats", "staff_q1_commission", "approx_store_buyers",
     "approx_box_stats", "channel_reconciliation", "describe_columns", "distinct_counts",
-    "orphan_key_counts",
+    "orphan_key_counts", "price_before_sale", "sales_cube", "store_busy_hours", "till_formats",
 ]
 
 
