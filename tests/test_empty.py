@@ -4,7 +4,7 @@ import tempfile
 
 import pytest
 
-from tillroll.plans import delivery, jobs, merge, refresh, runs
+from tillroll.plans import books, delivery, jobs, merge, refresh, runs
 from tillroll.sources.raw import RAW_SCHEMAS
 
 JOBS = [
@@ -27,7 +27,8 @@ JOBS = [
     runs.verified_export, runs.stream_sales_ingest, runs.stream_daily_totals,
     runs.stream_late_line_alerts, refresh.incremental_refresh_run, runs.silent_stores,
     jobs.price_before_sale, jobs.sales_cube, jobs.store_busy_hours, jobs.till_formats,
-    delivery.sorted_delivery_run,
+    delivery.sorted_delivery_run, jobs.frequent_baskets, jobs.sales_level_shifts, jobs.expected_purchases,
+    runs.buyers_of_any_period, books.month_close_run,
 ]
 
 

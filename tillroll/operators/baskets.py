@@ -5,6 +5,7 @@ An order is a distinct order key within a channel; its number is not needed.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,3 +60,22 @@ def bought_together(lines: DataFrame) -> DataFrame:
         "product_id", "other_id", "orders", ratio(F.col("orders"), F.col("_holding")).alias("confidence"),
         (ratio(F.col("orders"), F.col("_holding")) * ratio(total, F.col("_other"))).alias("lift"),
     )
+
+
+def frequent_baskets(lines: DataFrame, min_support: float = 0.0001) -> DataFrame:
+    """All sets of three or more products held together by at least two orders and ``min_support`` of all.
+
+    Sets are grown from prefix trees of the baskets, which Spark deals by
+    product, so no set is formed that is not frequent.
+    """
+    baskets = write_intermediate(
+        lines.groupBy(*ORDER_KEY).agg(F.collect_set("product_id").alias("products")).select("products"), "order-products"
+    )
+    total = baskets.count()
+    # The share is set a little low, as it is rounded up to whole orders; the exact bounds follow.
+    share = min(1.0, max(min_support * (1 - 1e-9), 1.5 / max(total, 1)))
+    found = FPGrowth(itemsCol="products", minSupport=share).fit(baskets).freqItemsets
+    support = F.col("freq") / F.lit(float(total))
+    return found.where((F.size("items") >= 3) & (F.col("freq") >= 2) & (support >= min_support)).select(
+        F.array_sort("items").alias("products"), F.col("freq").alias("orders"), support.alias("support")
+    )

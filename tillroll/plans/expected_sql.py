@@ -843,3 +843,27 @@ WITH signs AS (
 SELECT store_id, last_seen, resumed_at FROM following
 WHERE coalesce(resumed_at, (SELECT max(exported_at) FROM pos_line)) > last_seen + INTERVAL 36 HOUR
 """
+SHARED_BUYERS_SQL = WITH_ALL + """,
+buyers AS (
+    SELECT DISTINCT CAST(date_trunc('quarter', time) AS DATE) AS quarter, store_id, customer_id FROM clean_sales
+), stores AS (
+    SELECT quarter, store_id, count(*) AS n FROM buyers GROUP BY ALL
+), shared AS (
+    SELECT a.quarter, a.store_id, b.store_id AS other_store_id, count(*) AS n
+    FROM buyers a JOIN buyers b USING (quarter, customer_id) WHERE a.store_id < b.store_id GROUP BY ALL
+)
+SELECT a.quarter, a.store_id, b.store_id AS other_store_id,
+    a.n + b.n - coalesce(s.n, 0) AS buyers_either, coalesce(s.n, 0) AS buyers_both
+FROM stores a JOIN stores b ON a.quarter = b.quarter AND a.store_id < b.store_id
+LEFT JOIN shared s ON s.quarter = a.quarter AND s.store_id = a.store_id AND s.other_store_id = b.store_id
+"""
+MONTH_CLOSE_SQL = "WITH accepted AS (" + STREAM_SALES_INGEST_SQL + """),
+months AS (
+    SELECT *, CAST(date_trunc('month', time) AS DATE) AS sale_month,
+        CAST(date_trunc('month', exported_at AT TIME ZONE 'UTC' - INTERVAL 24 HOUR) AS DATE) AS open_month
+    FROM accepted
+)
+SELECT greatest(sale_month, open_month) AS booked_month, sale_month, store_id, count(*) AS lines,
+    CAST(sum(quantity) AS BIGINT) AS quantity, CAST(round(sum(quantity * price), 2) AS DECIMAL(18, 2)) AS total
+FROM months GROUP BY ALL
+"""

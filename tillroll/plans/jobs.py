@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import (
-    baskets, charts, cleaning, comparisons, drilldown, forecast, insights, pricing, profiling, rfm, summaries,
+    baskets, charts, cleaning, comparisons, drilldown, forecast, insights, levels, loyalty, pricing, profiling, rfm,
+    summaries,
 )
 from tillroll.operators.channels import B2C, non_retail_customers, split_channels
 from tillroll.operators.orders import assign_order_ids
@@ -381,6 +382,21 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.bought_together(b2c(channel_lines(spark, data_dir)))
 
 
+def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of three or more products that B2C customers often buy in one order."""
+    return baskets.frequent_baskets(b2c(channel_lines(spark, data_dir)))
+
+
+def sales_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Levels of each store's daily revenue, and the dates on which they changed."""
+    return levels.sales_level_shifts(sales(spark, data_dir))
+
+
+def expected_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that each B2C customer is expected to place in the next 90 days, tested on the last 90."""
+    return loyalty.expected_purchases(b2c(channel_lines(spark, data_dir)))
+
+
 def late_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines per export file and sale year, with lateness."""
     return insights.late_export_lines(read_raw(spark, data_dir, "pos_line"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.operators import charts, cleaning, comparisons, insights, rfm, summaries
+from tillroll.operators import buyers, charts, cleaning, comparisons, insights, rfm, summaries
 from tillroll.operators.channels import B2B, B2C, split_channels
 from tillroll.operators.orders import assign_order_ids
 from tillroll.plans import jobs
@@ -399,3 +399,12 @@ def silent_stores(spark: SparkSession, data_dir: str, max_hours: int = 36) -> Da
     )
     finish_run(spark, run_dir, made_from)
     return result
+
+
+def buyers_of_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the buyer summaries of all stores and months; return the buyers that each two stores share per quarter."""
+    run_dir = start_run(spark, data_dir, "monthly_buyers")
+    monthly = buyers.monthly_buyers(cleaning.clean_sales(read_raw(spark, data_dir, "pos_line")))
+    monthly.write.mode("errorifexists").parquet(f"{run_dir}/buyers")
+    finish_run(spark, run_dir)
+    return buyers.shared_buyers(spark.read.schema(monthly.schema).parquet(f"{run_dir}/buyers"))

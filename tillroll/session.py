@@ -59,7 +59,7 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{warehouse_dir(spark)}/scratch/{purpose}/{new_run_id()}"
 
 
-def write_intermediate(df, purpose: str):
+def write_intermediate(df, purpose: str, partition_by: list[str] | None = None):
     """Write ``df`` as Parquet into a fresh folder of the shared checkpoint area
     and return a DataFrame reading it back.
 
@@ -70,5 +70,5 @@ def write_intermediate(df, purpose: str):
     spark = df.sparkSession
     root = checkpoint_root(spark).rstrip("/")
     path = f"{root}/tillroll-intermediate/{purpose}/{new_run_id()}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(path)
