@@ -9,10 +9,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.rows import customer, customers_df, rows
+from tests.rows import customer, customers_df, line, lines_df, product, products_df, rows
 from tests.test_baskets_and_forecast import SALES, sold
-from tillroll.operators import baskets, buyers, levels, loyalty, registrations
+from tillroll.operators import baskets, buyers, cleaning, journeys, levels, loyalty, registrations
 from tillroll.plans import books
+from tillroll.sources.raw import split_by_export
 
 
 def test_double_registrations_are_found_in_spite_of_one_difference(spark):
@@ -56,6 +57,33 @@ def test_frequent_baskets_equal_counting_every_set(spark):
         assert all(r["support"] == r["orders"] / 60 for r in found)
 
 
+def test_purchase_sequences_count_first_purchases(spark):
+    catalogue = cleaning.clean_product(products_df(spark, [product(p, category=c) for p, c in ((1, "Tea"), (2, "Tea"), (3, "Cake"), (4, "Mugs"))]))
+    day = lambda d: dt.datetime(2022, 1, d)
+    bought = {
+        1: [(1, 1), (3, 2), (2, 3), (4, 4)],  # tea, cake, mugs; more tea does not count
+        2: [(2, 1), (3, 5), (3, 6)],  # tea, cake
+        3: [(3, 1), (1, 1), (4, 2)],  # cake and tea at once, then mugs
+        4: [(3, 1), (99, 2)],  # cake, and something not in the catalogue
+        5: [(99, 1)],
+    }
+    lines = [sold(i, p, day=day(d), customer=c) for c, items in bought.items() for i, (p, d) in enumerate(items)]
+    found = sorted(rows(journeys.purchase_sequences(spark.createDataFrame(lines, SALES), catalogue)))
+    assert found == [
+        ("Cake", 1, 4, 1.0, 1.0), ("Cake > Mugs", 2, 2, 0.5, 0.5), ("Mugs", 1, 2, 0.5, 0.5), ("Tea", 1, 3, 0.75, 0.75),
+        ("Tea > Cake", 2, 2, 0.5, 2 / 3), ("Tea > Mugs", 2, 2, 0.5, 2 / 3),
+    ]
+
+
+def test_exports_are_read_one_by_one(spark, capsys):
+    raw = lines_df(spark, [line(tid=i, file=f"sales/{2020 + i % 3}.csv") for i in range(9)])
+    names, lines_of = split_by_export(raw)
+    assert names == ["sales/2020.csv", "sales/2021.csv", "sales/2022.csv"]
+    assert rows(lines_of(names[1])) == rows(raw.where("export_file = 'sales/2021.csv'"))
+    lines_of(names[1]).explain("formatted")
+    assert "PartitionFilters: [(export_file" in capsys.readouterr().out
+
+
 def _cheapest(revenue, shortest):
     """The cheapest of all cuts, by trying each."""
     n = len(revenue)

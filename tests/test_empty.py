@@ -28,7 +28,7 @@ JOBS = [
     runs.stream_late_line_alerts, refresh.incremental_refresh_run, runs.silent_stores,
     jobs.price_before_sale, jobs.sales_cube, jobs.store_busy_hours, jobs.till_formats,
     delivery.sorted_delivery_run, jobs.frequent_baskets, jobs.sales_level_shifts, jobs.expected_purchases,
-    runs.buyers_of_any_period, books.month_close_run,
+    runs.buyers_of_any_period, books.month_close_run, jobs.purchase_sequences,
 ]
 
 

@@ -867,3 +867,25 @@ SELECT greatest(sale_month, open_month) AS booked_month, sale_month, store_id, c
     CAST(sum(quantity) AS BIGINT) AS quantity, CAST(round(sum(quantity * price), 2) AS DECIMAL(18, 2)) AS total
 FROM months GROUP BY ALL
 """
+PURCHASE_SEQUENCES_SQL = WITH_ALL + """, first AS (
+    SELECT s.customer_id, c.category, min(s.time) AS time
+    FROM channel_lines s JOIN (SELECT id, min(category) AS category FROM product_dim GROUP BY id) c ON s.product_id = c.id
+    WHERE s.channel = 'B2C' GROUP BY ALL
+), gone AS (
+    SELECT category AS path, NULL AS before, 1 AS length FROM first
+    UNION ALL
+    SELECT a.category || ' > ' || b.category, a.category, 2
+    FROM first a JOIN first b ON a.customer_id = b.customer_id AND a.time < b.time
+    UNION ALL
+    SELECT a.category || ' > ' || b.category || ' > ' || c.category, a.category || ' > ' || b.category, 3
+    FROM first a JOIN first b ON a.customer_id = b.customer_id AND a.time < b.time
+    JOIN first c ON b.customer_id = c.customer_id AND b.time < c.time
+), counted AS (
+    SELECT path, before, length, count(*) AS customers FROM gone GROUP BY ALL
+), total AS (
+    SELECT count(DISTINCT customer_id) AS customers FROM first
+)
+SELECT p.path, p.length, p.customers, p.customers / t.customers AS support, p.customers / coalesce(b.customers, t.customers) AS continued
+FROM counted p CROSS JOIN total t LEFT JOIN counted b ON p.before = b.path
+WHERE p.customers >= 2 AND p.customers / t.customers >= 0.05
+"""

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import (
-    baskets, charts, cleaning, comparisons, drilldown, forecast, insights, levels, loyalty, pricing, profiling, rfm,
-    summaries,
+    baskets, charts, cleaning, comparisons, drilldown, forecast, insights, journeys, levels, loyalty, pricing, profiling,
+    rfm, summaries,
 )
 from tillroll.operators.channels import B2C, non_retail_customers, split_channels
 from tillroll.operators.orders import assign_order_ids
@@ -387,6 +387,11 @@ def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.frequent_baskets(b2c(channel_lines(spark, data_dir)))
 
 
+def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product categories that B2C customers come to buy one after another."""
+    return journeys.purchase_sequences(b2c(channel_lines(spark, data_dir)), products(spark, data_dir))
+
+
 def sales_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Levels of each store's daily revenue, and the dates on which they changed."""
     return levels.sales_level_shifts(sales(spark, data_dir))

@@ -72,16 +72,16 @@ def retail_clean_run(
     sales = write_intermediate(cleaning.clean_sales(raw["pos_line"]), "clean-sales")
     lines = write_intermediate(assign_order_ids(split_channels(sales, line_threshold)), "numbered-lines")
     orders = write_intermediate(summaries.total_by_order(lines), "order-totals")
-    daily = summaries.order_by_date(orders)
-    monthly = summaries.order_by_month(daily)
+    daily = write_intermediate(summaries.order_by_date(orders), "daily-totals")
+    # Each summary is made once, then split into two tables that are written and compared.
     per_channel = {
         "sales": lines,
         "total_by_order": orders,
         "order_by_date": daily,
-        "order_by_month": monthly,
-        "total_by_product": summaries.total_by_product(lines, product),
-        "total_by_customer": summaries.total_by_customer(lines, customer),
-        "total_by_store": summaries.total_by_store(lines, store),
+        "order_by_month": summaries.order_by_month(daily),
+        "total_by_product": write_intermediate(summaries.total_by_product(lines, product), "product-totals"),
+        "total_by_customer": write_intermediate(summaries.total_by_customer(lines, customer), "customer-totals"),
+        "total_by_store": write_intermediate(summaries.total_by_store(lines, store), "store-totals"),
     }
     b2c_lines = lines.where(F.col("channel") == B2C).drop("channel")
     tables: list[tuple[str, DataFrame]] = [
@@ -91,7 +91,7 @@ def retail_clean_run(
         ("product", product),
         ("non_retail", summaries.non_retail_orders(lines)),
         ("customer_per_store", summaries.customer_per_store(customer, store)),
-        ("rfm", rfm.rfm_metrics(b2c_lines, as_of)),
+        ("rfm", write_intermediate(rfm.rfm_metrics(b2c_lines, as_of), "rfm-metrics")),
     ]
     for prefix, channel in (("b2c", B2C), ("b2b", B2B)):
         for name in CHANNEL_TABLES:

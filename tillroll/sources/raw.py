@@ -7,9 +7,14 @@ changed type fails at read time instead of deep inside a job.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.session import write_intermediate
+
 STORE_SCHEMA = T.StructType(
     [
         T.StructField("store_id", T.LongType()),
@@ -109,6 +114,16 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def split_by_export(raw: DataFrame) -> tuple[list[str], Callable[[str], DataFrame]]:
+    """Names of the export files that ``raw`` came in, in order, and a function that reads one of them.
+
+    The lines are written once into a folder per file, so reading one does not touch the others.
+    """
+    filed = write_intermediate(raw, "lines-by-export", ["export_file"])
+    names = [r[0] for r in filed.select("export_file").distinct().orderBy("export_file").collect()]
+    return names, lambda name: filed.where(F.col("export_file").eqNullSafe(name)).select(*raw.columns)
+
+
 def check_schema(df: DataFrame, expected: T.StructType) -> DataFrame:
     """Fail unless every declared column is present with its declared type.
 
