@@ -75,6 +75,12 @@ def test_comparisons_grow_slower_than_the_square():
     assert all(cost(10 * count) < 50 * cost(count) for count in (10**5, 10**6, 10**7, 10**8))
 
 
+def test_no_side_of_the_fingerprint_search_is_broadcast(spark):
+    prints = spark.range(10).select("id", F.xxhash64("id").alias("print"))
+    plan = simhash.close_fingerprints(prints, 4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_groups_of_copies_blank_and_null_texts(spark):
     long = words(400, 7)
     docs = table(spark, [(5, long), (3, long.upper()), (9, None), (8, ""), (7, " \n"), (1, words(50, 8)), (1, words(50, 8))])

@@ -124,6 +124,10 @@ def close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
 
     ``prints`` has one row per distinct fingerprint: ``id`` and ``print``, both
     long. A pair may come more than once.
+
+    Each fingerprint has dozens of anchors, which Spark does not foresee when it
+    estimates the size of a side; so the join is told to shuffle both, and neither
+    is broadcast.
     """
     count = prints.count()
     parts = min((3, 2), key=lambda parts: search_cost(count, max_bits, parts))
@@ -133,7 +137,7 @@ def close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
         _anchor_column("print", max_bits // parts, parts).alias("anchor"),
     )
     near = F.bit_count(F.col("pa").bitwiseXOR(F.col("pb"))) <= max_bits
-    return home.join(seek, (F.col("at") == F.col("anchor")) & (F.col("pa") < F.col("pb")) & near).select("a", "b")
+    return home.join(seek.hint("merge"), (F.col("at") == F.col("anchor")) & (F.col("pa") < F.col("pb")) & near).select("a", "b")
 
 
 def simhash_groups(
