@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from tests.rows import line, lines_df
 from tillroll.plans import jobs
+from tillroll.plans.runs import validate_sale_lines
 
 JOBS = ["b2c_monthly_totals", "order_ids", "store_totals", "rfm_line_grain", "box_stats",
         "staff_q1_commission", "describe_columns", "monthly_cohort_retention"]
@@ -64,3 +66,8 @@ def test_no_cross_or_nested_loop_join(spark, data_root, name):
     df = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
     nodes = json.loads(df._jdf.queryExecution().sparkPlan().toJSON())
     assert not [n["class"] for n in nodes if "NestedLoop" in n["class"] or "Cartesian" in n["class"]]
+
+
+def test_validation_shuffles_the_lines_twice(spark):
+    plan = plan_text(validate_sale_lines(lines_df(spark, [line()])))
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
