@@ -71,3 +71,11 @@ def test_no_cross_or_nested_loop_join(spark, data_root, name):
 def test_validation_shuffles_the_lines_twice(spark):
     plan = plan_text(validate_sale_lines(lines_df(spark, [line()])))
     assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
+
+
+def test_cube_multiplies_rows_only_where_each_buyer_is_in_one_task(spark, data_root):
+    plan = plan_text(jobs.sales_cube(spark, os.path.join(data_root, "sf0.001")))
+    assert "Expand" not in plan
+    # Above the rows of all selections only their totals are exchanged, and no buyer's id.
+    above = plan[: plan.index("Generate inline")]
+    assert above.count("Exchange") == 1 and "customer_id" not in above[above.index("Exchange"):].splitlines()[0]

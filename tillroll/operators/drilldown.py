@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,24 +18,29 @@ def sales_cube(lines: DataFrame, product: DataFrame) -> DataFrame:
 
     ``selection`` names the selected dimensions (``all`` for none); the others
     are null. Products missing from the catalogue have a null category. Lines
-    are first summed up per buyer and finest mix, so the eight selections
-    multiply those rows and not the lines.
+    are first summed up per buyer, store, product and month. These sums are dealt
+    by buyer, so that each task counts its own buyers once in every combination,
+    and only the combinations' totals are shuffled after that.
     """
     category = product.groupBy(F.col("id").alias("product_id")).agg(F.min("category").alias("category"))
     by_product = lines.groupBy("store_id", "product_id", month_start(F.to_date("time")).alias("month"), "customer_id").agg(
         F.sum("quantity").alias("quantity"), F.sum(line_total()).alias("total")
     )
-    finest = by_product.join(category, "product_id", "left").groupBy(*DIMENSIONS, "customer_id").agg(
-        F.sum("quantity").alias("quantity"), F.sum("total").alias("total")
+    sums = [F.sum("quantity").alias("quantity"), F.sum("total").alias("total")]
+    finest = (
+        by_product.join(category, "product_id", "left").repartition("customer_id")
+        .groupBy(*DIMENSIONS, "customer_id").agg(*sums)
     )
-    named = F.concat_ws(",", *[F.when(F.grouping(d) == 0, d) for d in DIMENSIONS])
+    selections = [chosen for size in range(len(DIMENSIONS) + 1) for chosen in combinations(DIMENSIONS, size)]
+    mixes = F.array(*[
+        F.struct(F.lit(",".join(chosen) or "all").alias("selection"), *[F.when(F.lit(d in chosen), F.col(d)).alias(d) for d in DIMENSIONS])
+        for chosen in selections
+    ])
     return (
-        finest.cube(*DIMENSIONS)
-        .agg(
-            named.alias("selection"), F.sum("quantity").alias("quantity"), round_money(F.sum("total")).alias("total"),
-            F.count_distinct("customer_id").alias("customers"),
-        )
-        .select(F.when(F.col("selection") == "", "all").otherwise(F.col("selection")).alias("selection"), *DIMENSIONS, "quantity", "total", "customers")
+        finest.select("customer_id", "quantity", "total", F.inline(mixes))
+        .groupBy("selection", *DIMENSIONS, "customer_id").agg(*sums)
+        .groupBy("selection", *DIMENSIONS)
+        .agg(F.sum("quantity").alias("quantity"), round_money(F.sum("total")).alias("total"), F.count("customer_id").alias("customers"))
     )
 
 
