@@ -79,3 +79,9 @@ def test_cube_multiplies_rows_only_where_each_buyer_is_in_one_task(spark, data_r
     # Above the rows of all selections only their totals are exchanged, and no buyer's id.
     above = plan[: plan.index("Generate inline")]
     assert above.count("Exchange") == 1 and "customer_id" not in above[above.index("Exchange"):].splitlines()[0]
+
+
+def test_numbering_orders_has_no_window_over_lines(spark, data_root):
+    plan = plan_text(jobs.order_ids(spark, os.path.join(data_root, "sf0.001")))
+    # The one window adds up the orders of each slice.
+    assert plan.count("Window [") == 1
