@@ -55,6 +55,17 @@ def test_segments_follow_changed_exports(spark, data_root):
     assert found["segment"] == spark.read.parquet(f"{before}/rfm").count() + 1
 
 
+def test_runs_whose_tables_were_removed_are_made_again(spark, data_root):
+    folder = tempfile.mkdtemp(prefix="tillroll-removed-")
+    for name in runs.RAW_SCHEMAS:
+        runs.read_raw(spark, os.path.join(data_root, "sf0.001"), name).write.parquet(f"{folder}/{name}.parquet")
+    gone = runs.newest_tables(spark, folder)
+    for path in (run_dir.removeprefix("file:") for run_dir in gone):
+        os.rename(path, path + "-elsewhere")
+    clean_dir, segment_dir = runs.newest_tables(spark, folder)
+    assert clean_dir != gone[0] and segment_dir != gone[1]
+
+
 def test_validation_counts_add_up(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     rows = runs.raw_sales_validation(spark, d).collect()
