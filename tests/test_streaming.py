@@ -120,3 +120,9 @@ def test_daily_totals_follow_late_lines_and_reclassification(spark):
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
     # Customer 1 crosses the threshold in the second night: its first-night day is B2B now.
     assert {r["channel"] for r in got.where(F.col("date") == dt.date(2022, 3, 7)).collect()} == {"B2B", "B2C"}
+
+
+def test_accepted_lines_are_grouped_only_where_times_were_corrected(spark, tmp_path):
+    ingest.accept_batch(lines_df(spark, [line(), line(product=2)]), 0, str(tmp_path))
+    found = ingest.accepted_lines(spark, str(tmp_path))
+    assert "HashAggregate" not in found._jdf.queryExecution().executedPlan().toString() and found.count() == 2
