@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators.cleaning import SALES_COLUMNS, to_clean_sales
+from tillroll.session import write_intermediate
 from tillroll.sources.batches import commit, committed_folder, in_months_of, new_batch_folder, read_committed
 from tillroll.streaming.ingest import ACCEPTED_SCHEMA, BATCH_BYTES, accept_batch, export_stream, new_sales, run_available
 
@@ -41,7 +42,9 @@ def late_arrivals(arrived: DataFrame, held: DataFrame, max_days: int) -> DataFra
 
     Days are calendar days, those of exports in UTC. Both inputs are accepted lines.
     """
-    late = _with_delay(_renamed(arrived), "sale_month").where(F.col("delay_days") > max_days)
+    late = write_intermediate(
+        _with_delay(_renamed(arrived), "sale_month").where(F.col("delay_days") > max_days), "late-lines"
+    )
     known = _renamed(in_months_of(held, late)).select(*SALES_COLUMNS)
     return late.join(known, SALES_COLUMNS, "left_anti").select(*SALES_COLUMNS, "exported_at", "delay_days")
 
@@ -56,9 +59,11 @@ def alert_batch(batch: DataFrame, batch_id: int, lines_dir: str, alerts_dir: str
     held = read_committed(spark, lines_dir, ACCEPTED_SCHEMA, before=batch_id)
     folder = new_batch_folder(alerts_dir, batch_id)
     reported = read_committed(spark, alerts_dir, _alert_schema(spark), before=batch_id)
-    again = _with_delay(_renamed(arrived)).join(reported.select(*SALES_COLUMNS).distinct(), SALES_COLUMNS, "left_semi")
     late = late_arrivals(new_sales(arrived), held, max_days)
-    late.unionByName(again.select(*late.columns)).write.mode("errorifexists").parquet(folder)
+    if not reported.isEmpty():
+        again = _with_delay(_renamed(arrived)).join(reported.select(*SALES_COLUMNS).distinct(), SALES_COLUMNS, "left_semi")
+        late = late.unionByName(again.select(*late.columns))
+    late.write.mode("errorifexists").parquet(folder)
     commit(spark, alerts_dir, batch_id, folder)
 
 
