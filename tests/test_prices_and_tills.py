@@ -70,6 +70,15 @@ def test_sorted_files_hold_rows_in_order(spark):
         assert [r["position"] for r in found] == list(range(1, len(values) + 1))
 
 
+def test_delivered_rows_are_numbered_without_sorting_them_again(spark):
+    folder = tempfile.mkdtemp(prefix="tillroll-delivery-") + "/t"
+    table = spark.range(3000).withColumnRenamed("id", "store")
+    delivery.write_sorted_csv(table.repartition(4), folder, "store")
+    found = delivery.rows_in_file_order(spark, [("t", folder, table.schema, "store")])
+    assert not [f for f in found.inputFiles() if "/sequence/" in f]
+    assert found.where("position != cast(value as long) + 1").isEmpty() and found.count() == 3000
+
+
 def test_one_large_export_is_read_by_many_tasks(spark):
     folder = tempfile.mkdtemp(prefix="tillroll-large-csv-") + "/2020"
     lines = lines_df(spark, [line(tid=i, price="3,95") for i in range(3000)])

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.operators.ordering import sequence_rows
 from tillroll.plans import runs
+from tillroll.session import write_intermediate
 from tillroll.sources.csv import READ_OPTIONS, write_csv
 from tillroll.sources.tables import finish_run, start_run
 
@@ -38,6 +38,8 @@ def rows_in_file_order(spark: SparkSession, tables: list[tuple[str, str, T.Struc
     """Rows of CSV tables (name, path, schema, column) as output, position and the column's value as text.
 
     A large file is read by several tasks, except where text could hold line breaks.
+    Each reads its part from the top, so a row's position is its place in the part
+    after the rows of earlier parts; the rows stay where they are read.
     """
     found = []
     for name, path, schema, column in tables:
@@ -48,8 +50,16 @@ def rows_in_file_order(spark: SparkSession, tables: list[tuple[str, str, T.Struc
             F.col("_metadata.file_name").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_line"),
         ))
-    rows = reduce(DataFrame.unionAll, found)
-    return sequence_rows(rows, ["_file", "_block", "_line"], ["output"], "position").select("output", "position", "value")
+    rows = write_intermediate(reduce(DataFrame.unionAll, found), "delivered-rows")
+    part = ["output", "_file", "_block"]
+    earlier = Window.partitionBy("output").orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (
+        rows.groupBy(*part).agg(F.count(F.lit(1)).alias("_rows"), F.min("_line").alias("_first"))
+        .select(*part, (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    )
+    return rows.join(F.broadcast(shifts), part).select(
+        "output", (F.col("_line") + F.col("_shift")).alias("position"), "value"
+    )
 
 
 def sorted_delivery_run(spark: SparkSession, data_dir: str) -> DataFrame:
