@@ -57,6 +57,22 @@ def test_frequent_baskets_equal_counting_every_set(spark):
         assert all(r["support"] == r["orders"] / 60 for r in found)
 
 
+def test_small_orders_count_but_grow_no_sets(spark, monkeypatch):
+    grown = []
+
+    class Watched(baskets.FPGrowth):
+        def fit(self, orders):
+            grown.extend(len(r["products"]) for r in orders.collect())
+            return super().fit(orders)
+
+    monkeypatch.setattr(baskets, "FPGrowth", Watched)
+    orders = [[1, 2, 3]] * 3 + [[4, 5, 6]] * 2 + [[7]] * 20 + [[1, 2]] * 5
+    lines = spark.createDataFrame([sold(i, p) for i, products in enumerate(orders) for p in products], SALES)
+    found = baskets.frequent_baskets(lines, 0.1).collect()
+    assert [(r["products"], r["orders"], r["support"]) for r in found] == [([1, 2, 3], 3, 0.1)]
+    assert grown == [3] * 5
+
+
 def test_purchase_sequences_count_first_purchases(spark):
     catalogue = cleaning.clean_product(products_df(spark, [product(p, category=c) for p, c in ((1, "Tea"), (2, "Tea"), (3, "Cake"), (4, "Mugs"))]))
     day = lambda d: dt.datetime(2022, 1, d)

@@ -66,14 +66,17 @@ def frequent_baskets(lines: DataFrame, min_support: float = 0.0001) -> DataFrame
     """All sets of three or more products held together by at least two orders and ``min_support`` of all.
 
     Sets are grown from prefix trees of the baskets, which Spark deals by
-    product, so no set is formed that is not frequent.
+    product, so no set is formed that is not frequent. Orders of one or two
+    products count towards the share, but hold no such set and grow no tree.
     """
-    baskets = write_intermediate(
+    orders = write_intermediate(
         lines.groupBy(*ORDER_KEY).agg(F.collect_set("product_id").alias("products")).select("products"), "order-products"
     )
-    total = baskets.count()
+    total = orders.count()
+    baskets = orders.where(F.size("products") >= 3).repartition("products")
     # The share is set a little low, as it is rounded up to whole orders; the exact bounds follow.
-    share = min(1.0, max(min_support * (1 - 1e-9), 1.5 / max(total, 1)))
+    least = max(min_support * total * (1 - 1e-9), 1.5)
+    share = min(1.0, least / max(baskets.count(), 1))
     found = FPGrowth(itemsCol="products", minSupport=share).fit(baskets).freqItemsets
     support = F.col("freq") / F.lit(float(total))
     return found.where((F.size("items") >= 3) & (F.col("freq") >= 2) & (support >= min_support)).select(
