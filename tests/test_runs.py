@@ -28,6 +28,13 @@ def test_csv_round_trip_keeps_text_exactly(spark):
     assert [r["cost"] for r in back.collect() if r["id"] == 6] == [Decimal("3.6000")]
 
 
+def test_report_tables_are_made_once(spark, data_root, monkeypatch):
+    made, write = [], runs.write_verified
+    monkeypatch.setattr(runs, "write_verified", lambda df, path: made.append(df.inputFiles()) or write(df, path))
+    runs.management_report_run(spark, os.path.join(data_root, "sf0.001"))
+    assert len(made) == 8 and all("/report-tables/" in f for files in made for f in files)
+
+
 def test_clean_run_writes_21_verified_tables(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     got = {r["output"]: r["rows"] for r in runs.retail_clean_run(spark, d).collect()}

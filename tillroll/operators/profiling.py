@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tillroll.functions import count_matches, regex_label
 from tillroll.operators.quantiles import exact_quantiles
+from tillroll.session import write_intermediate
 
 INTEGER_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
@@ -136,10 +137,10 @@ def orphan_key_counts(relations: Mapping[str, tuple[DataFrame, str, DataFrame, s
             ).alias("_x")
         ).select("_x.relation", "_x._k")
         refs = long if refs is None else refs.unionByName(long)
-    counted = (
-        refs.where(F.col("_k").isNotNull())
-        .groupBy("relation", "_k")
-        .agg(F.count(F.lit(1)).alias("_n"))
+    # Written, as it is read twice: for the totals and for the orphans.
+    counted = write_intermediate(
+        refs.where(F.col("_k").isNotNull()).groupBy("relation", "_k").agg(F.count(F.lit(1)).alias("_n")),
+        "references",
     )
     keys = None
     for name, (_src, _col, dst, key) in relations.items():
