@@ -81,6 +81,17 @@ def test_no_side_of_the_fingerprint_search_is_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_no_table_as_long_as_the_documents_is_broadcast(spark):
+    docs = table(spark, [(seed, words(20, seed)) for seed in range(30)])
+    # Alone, the fingerprints are in small files, which Spark would broadcast.
+    for found, join in (
+        (simhash.simhash_groups(docs, 4, 4), "SortMergeJoin [print"),
+        (simhash.keep_first_of_group(docs, 4, 4), "ShuffledHashJoin [coalesce(doc_id"),
+    ):
+        assert found.count() == 30
+        assert join in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_groups_of_copies_blank_and_null_texts(spark):
     long = words(400, 7)
     docs = table(spark, [(5, long), (3, long.upper()), (9, None), (8, ""), (7, " \n"), (1, words(50, 8)), (1, words(50, 8))])

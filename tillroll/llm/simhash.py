@@ -150,6 +150,9 @@ def simhash_groups(
     differ in at most ``max_bits`` bits. Null, empty and blank texts have
     fingerprint zero and form one group; a null id is never a group's name
     unless its group has no other. Other columns are not read.
+
+    Both sides of the last join grow with the documents, and their compressed
+    files look small to Spark; so it is told to shuffle them, not to broadcast one.
     """
     hashed = write_intermediate(
         docs.select(F.col(id_column).alias("id"), fingerprint(F.col(text_column), shingle_words).alias("print")),
@@ -161,14 +164,17 @@ def simhash_groups(
     named = prints.join(groups, "id", "left").select(
         "print", F.coalesce("component", "id").alias("component_id")
     )
-    return hashed.join(named, "print").select(F.col("id").alias(id_column), "print", "component_id")
+    return hashed.join(named.hint("merge"), "print").select(F.col("id").alias(id_column), "print", "component_id")
 
 
 def keep_first_of_group(
     docs: DataFrame, shingle_words: int, max_bits: int, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The documents without near duplicates: the smallest id of every group stays, unchanged."""
+    """The documents without near duplicates: the smallest id of every group stays, unchanged.
+
+    The ids that stay are as many as the documents, so they are shuffled and never broadcast.
+    """
     groups = simhash_groups(docs, shingle_words, max_bits, id_column, text_column)
     (first,) = unused_names(docs, "kept")
     kept = groups.where(F.col(id_column).eqNullSafe(F.col("component_id"))).select(F.col(id_column).alias(first)).distinct()
-    return docs.join(kept, docs[id_column].eqNullSafe(F.col(first)), "left_semi")
+    return docs.join(kept.hint("shuffle_hash"), docs[id_column].eqNullSafe(F.col(first)), "left_semi")
