@@ -69,6 +69,14 @@ def test_earliest_export_time_wins_in_any_order(spark):
         assert [r[0] for r in found] == [_at(8).timestamp()]
 
 
+def test_arriving_lines_are_written_once(spark, monkeypatch, tmp_path):
+    copies = []
+    monkeypatch.setattr(ingest, "write_intermediate", lambda df, purpose: copies.append(purpose) or df)
+    ingest.accept_batch(lines_df(spark, [line(), line(), line(product=2)]), 0, str(tmp_path))
+    ingest.accept_batch(lines_df(spark, [line(), line(product=3), line(tid=5, date=None)]), 1, str(tmp_path))
+    assert ingest.accepted_lines(spark, str(tmp_path)).count() == 3 and copies == []
+
+
 def test_only_touched_months_are_read(spark):
     root = tempfile.mkdtemp(prefix="tillroll-months-")
     ingest.accept_batch(lines_df(spark, [line(), line(date="1/7/2022")]), 0, root + "/lines")
